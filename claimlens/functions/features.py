@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from claimlens.config import DIALYSIS_CODES, DIALYSIS_PREFIX
 
-ZERO_MONEY = F.lit(0).cast(T.DecimalType(18, 2))
+
+def zero_money() -> Column:
+    return F.lit(0).cast(T.DecimalType(18, 2))
 
 
 def coverage_months(plan: Column, hospital: Column) -> Column:
@@ -18,7 +20,7 @@ def coverage_months(plan: Column, hospital: Column) -> Column:
 
 def patient_liability(deductible: Column, coinsurance: Column) -> Column:
     """Deductible plus coinsurance, a missing amount counting as 0; never null."""
-    return (F.coalesce(deductible, ZERO_MONEY) + F.coalesce(coinsurance, ZERO_MONEY)).cast(
+    return (F.coalesce(deductible, zero_money()) + F.coalesce(coinsurance, zero_money())).cast(
         T.DecimalType(18, 2)
     )
 

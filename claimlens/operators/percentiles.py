@@ -50,11 +50,11 @@ def _pick(fractions: Mapping[str, float], offset: Column | None = None) -> list[
     lo_rank = F.col("_hi") - F.col("_c")
     out = []
     for name, p in fractions.items():
-        num = (F.col("_n") - F.lit(1)) * F.lit(_micro(p))
+        num = (F.col("_n").cast(T.LongType()) - F.lit(1)) * F.lit(_micro(p)).cast(T.LongType())
         lower = F.floor(num / F.lit(MICRO)).cast(T.LongType())
         frac = (num % F.lit(MICRO)).cast(T.DoubleType()) / F.lit(float(MICRO))
         if offset is not None:
-            lower = lower - offset
+            lower = lower - offset.cast(T.LongType())
         upper = lower + F.lit(1)
         at_lower = F.max(F.when((lo_rank <= lower) & (lower < F.col("_hi")), F.col("_v")))
         at_upper = F.max(F.when((lo_rank <= upper) & (upper < F.col("_hi")), F.col("_v")))
@@ -132,7 +132,7 @@ def global_percentiles(
             if size <= sort_limit or not progressed:
                 break
         ranked = _ranked_counts(subset.withColumn("_g", F.lit(0)), ["_g"], F.col("_x"))
-        ranked = ranked.withColumn("_n", F.lit(n))
+        ranked = ranked.withColumn("_n", F.lit(n).cast(T.LongType()))
         row = ranked.groupBy("_g").agg(*_pick({name: p}, offset=F.lit(below))).first()
         result[name] = row[name]
     return result

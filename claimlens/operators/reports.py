@@ -29,14 +29,15 @@ def _paid_total():
     return F.sum("line_nch_pmt_amt_1").cast(MONEY_TOTAL)
 
 
-FLAGGED = F.col("rule_count") > 0
+def flagged() -> F.Column:
+    return F.col("rule_count") > 0
 
 
 def kpis(scored: DataFrame) -> DataFrame:
     """Claims scored, flagged by any rule, and prioritised, with their shares."""
     totals = scored.agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
-        _n(FLAGGED).alias("flagged"),
+        _n(flagged()).alias("flagged"),
         _n(F.col("is_priority")).alias("priority"),
     )
 
@@ -72,7 +73,7 @@ def state_trends(claims: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
             _paid_total().alias("paid_total"),
-            F.avg(F.when(FLAGGED, 1.0).otherwise(0.0)).alias("flag_rate"),
+            F.avg(F.when(flagged(), 1.0).otherwise(0.0)).alias("flag_rate"),
             _n(F.col("is_priority")).alias("priority_claims"),
         )
     )
@@ -158,7 +159,7 @@ def beneficiary_risk_summary(claims: DataFrame) -> DataFrame:
         .groupBy("bene_id")
         .agg(
             F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
-            _n(FLAGGED).alias("flagged_claims"),
+            _n(flagged()).alias("flagged_claims"),
             _n(F.col("is_priority")).alias("priority_claims"),
             _paid_total().alias("paid_total"),
             F.max("anomaly_score").alias("max_score"),
@@ -173,7 +174,7 @@ def provider_month_trend(claims: DataFrame) -> DataFrame:
         .groupBy("prf_physn_npi_1", month_start(F.col("clm_from_dt")).alias("service_month"))
         .agg(
             F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
-            _n(FLAGGED).alias("flagged_claims"),
+            _n(flagged()).alias("flagged_claims"),
             _paid_total().alias("paid_total"),
         )
     )
