@@ -10,6 +10,8 @@ from claimlens.config import MISSING_MARKERS
 
 # A plain or exponent decimal number written with ASCII digits, e.g. 12, -3.5, .5, 1.2E+2.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An ASCII integer, optionally followed by a decimal point and zeros, e.g. 12, -3, 12.0.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # Exactly eight ASCII digits, the only accepted date text (yyyyMMdd).
 DATE_PATTERN = r"^[0-9]{8}$"
 
@@ -33,8 +35,11 @@ def to_whole(c: Column, dtype: T.DataType) -> Column:
 
     ``'12.0'`` is 12 and ``'1e1'`` is 10; ``'12.5'``, ``'x'`` and out-of-range values are null.
     """
-    d = _number(null_missing(c))
-    return F.when(d == F.floor(d), d.try_cast(dtype))
+    v = null_missing(c)
+    plain = F.substring_index(v, ".", 1).try_cast(dtype)
+    d = _number(v)
+    exact = F.when(d == F.floor(d), d.try_cast(dtype))
+    return F.when(v.rlike(PLAIN_INTEGER_PATTERN), plain).otherwise(exact)
 
 
 def to_money(c: Column) -> Column:

@@ -28,26 +28,31 @@ def row_versions(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
+def versions_of(raw: DataFrame, versions: DataFrame | None) -> DataFrame:
+    """``versions`` when the caller already has :func:`row_versions` of ``raw``, else computed."""
+    return versions if versions is not None else row_versions(raw)
+
+
+def exact_duplicate_rows(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Each raw row delivered more than once: its clm_id and number of copies."""
     return (
-        row_versions(raw).where(F.col("copies") > 1).select("clm_id", F.col("copies").cast("bigint"))
+        versions_of(raw, versions).where(F.col("copies") > 1).select("clm_id", F.col("copies").cast("bigint"))
     )
 
 
-def key_audit(raw: DataFrame) -> DataFrame:
+def key_audit(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """clm_id values a primary key would reject: null, or carried by more than one raw row."""
-    per_key = row_versions(raw).groupBy("clm_id").agg(
+    per_key = versions_of(raw, versions).groupBy("clm_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
     return per_key.where(F.col("clm_id").isNull() | (F.col("rows") > 1))
 
 
-def key_versions(raw: DataFrame) -> DataFrame:
+def key_versions(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Per non-null clm_id: its number of different rows and of raw rows."""
     return (
-        row_versions(raw)
+        versions_of(raw, versions)
         .where(F.col("clm_id").isNotNull())
         .groupBy("clm_id")
         .agg(
@@ -57,23 +62,27 @@ def key_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_keys(raw: DataFrame) -> DataFrame:
+def quarantined_keys(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """clm_ids whose rows disagree: all their rows are set aside."""
-    return key_versions(raw).where(F.col("versions") > 1)
+    return key_versions(raw, versions).where(F.col("versions") > 1)
 
 
-def accepted_claims(raw: DataFrame) -> DataFrame:
-    """One raw row per clm_id whose rows all agree; null keys and conflicting keys left out."""
-    versions = row_versions(raw).where(F.col("clm_id").isNotNull())
-    conflicts = (
-        versions.groupBy("clm_id").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
-    )
-    return versions.join(conflicts.select("clm_id"), "clm_id", "left_anti").select(*RAW_NAMES)
+def accepted_claims(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """One raw row per clm_id whose rows all agree; null keys and conflicting keys left out.
+
+    The conflicting keys are few; with adaptive execution the anti join
+    broadcasts them once their measured size is under the broadcast
+    threshold, and otherwise shuffles both sides by clm_id.
+    """
+    keyed = versions_of(raw, versions).where(F.col("clm_id").isNotNull())
+    conflicts = keyed.groupBy("clm_id").agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    return keyed.join(conflicts.select("clm_id"), "clm_id", "left_anti").select(*RAW_NAMES)
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
+def quarantined_rows(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """The raw rows of conflicting keys, repeats kept."""
-    return raw.join(quarantined_keys(raw).select("clm_id"), "clm_id", "left_semi").select(*RAW_NAMES)
+    keys = quarantined_keys(raw, versions).select("clm_id")
+    return raw.join(keys, "clm_id", "left_semi").select(*RAW_NAMES)
 
 
 def raw_quality_report(stored: DataFrame) -> DataFrame:

@@ -82,14 +82,15 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """clm_id values that are null or carried by more than one raw row."""
-    return quality.key_audit(extract_run(spark, data_dir).raw)
+    run = extract_run(spark, data_dir)
+    return quality.key_audit(run.raw, run.versions)
 
 
 def quarantine_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicting clm_ids set aside (versions and raw rows); accepted claims are written too."""
     run = extract_run(spark, data_dir)
-    run.store.overwrite(quality.quarantined_rows(run.raw), "claims_quarantine")
-    return quality.quarantined_keys(run.raw)
+    run.store.overwrite(quality.quarantined_rows(run.raw, run.versions), "claims_quarantine")
+    return quality.quarantined_keys(run.raw, run.versions)
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def beneficiary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows delivered more than once."""
-    return quality.exact_duplicate_rows(extract_run(spark, data_dir).raw)
+    run = extract_run(spark, data_dir)
+    return quality.exact_duplicate_rows(run.raw, run.versions)
 
 
 # Cleaning and rules ---------------------------------------------------------
@@ -224,11 +226,12 @@ def refresh(spark: SparkSession, extract_path: str, warehouse: str) -> ScoringRu
     """
     store = TableStore(spark, warehouse)
     raw = store.overwrite(raw_source.ingest(spark, extract_path), "claims_raw")
-    store.overwrite(quality.key_audit(raw), "key_audit")
-    store.overwrite(quality.quarantined_rows(raw), "claims_quarantine")
-    accepted = store.overwrite(quality.accepted_claims(raw), "claims_accepted")
+    versions = store.overwrite(quality.row_versions(raw), "raw_versions")
+    store.overwrite(quality.key_audit(raw, versions), "key_audit")
+    store.overwrite(quality.quarantined_rows(raw, versions), "claims_quarantine")
+    accepted = store.overwrite(quality.accepted_claims(raw, versions), "claims_accepted")
     run = ScoringRun(accepted, store)
-    run.raw = raw
+    run.raw, run.versions = raw, versions
     run.publish_all()
     return run
 

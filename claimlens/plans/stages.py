@@ -68,6 +68,8 @@ class ScoringRun:
         self.store = store
         self.config = config
         self.spark = accepted.sparkSession
+        self.raw: DataFrame | None = None
+        self.versions: DataFrame | None = None
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -160,9 +162,10 @@ def extract_run(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFA
     if run is None:
         store = run_store(spark, path, name="extract")
         raw = store.overwrite(raw_source.ingest(spark, path), "claims_raw")
-        accepted = store.overwrite(quality.accepted_claims(raw), "claims_accepted")
+        versions = store.overwrite(quality.row_versions(raw), "raw_versions")
+        accepted = store.overwrite(quality.accepted_claims(raw, versions), "claims_accepted")
         run = ScoringRun(accepted, store, config)
-        run.raw = raw
+        run.raw, run.versions = raw, versions
         _RUNS[key] = run
     return run
 
