@@ -1,11 +1,10 @@
 """Episodes of care: each patient's overlapping claims for one diagnosis merged into one.
 
-A gaps-and-islands pass: within (patient, diagnosis), claims are ordered by
-start day; a claim opens a new episode when it starts after the latest end
-of every claim before it. The running maximum and the running count of
-episode starts are window aggregates over the same ordering, so the whole
-operation is one shuffle by (patient, diagnosis) plus a grouped aggregate on
-the same partitioning.
+A gaps-and-islands pass: within (patient, diagnosis), day ranges are ordered
+by start; a range opens a new episode when it starts after the latest end of
+every range before it. Claims are first counted per distinct (start, end)
+range, combined map-side, so the windows rank only distinct ranges, which
+the calendar bounds however many claims a patient or an unknown patient has.
 """
 
 from __future__ import annotations
@@ -26,20 +25,23 @@ def overlap_episodes(clean: DataFrame) -> DataFrame:
         F.col("clm_from_dt").alias("start"),
         F.greatest(F.col("clm_from_dt"), F.coalesce(F.col("clm_thru_dt"), F.col("clm_from_dt"))).alias("end"),
     )
-    order = Window.partitionBy(*keys).orderBy("start", "end", "clm_id")
+    ranges = claims.groupBy(*keys, "start", "end").agg(
+        F.min("clm_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    order = Window.partitionBy(*keys).orderBy("start", "end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = claims.withColumn("_reach", F.max("end").over(before)).withColumn(
+    marked = ranges.withColumn("_reach", F.max("end").over(before)).withColumn(
         "_new", F.when(F.col("_reach").isNull() | (F.col("start") > F.col("_reach")), 1).otherwise(0)
     )
     numbered = marked.withColumn("_episode", F.sum("_new").over(upto))
     return (
         numbered.groupBy(*keys, "_episode")
         .agg(
-            F.min("clm_id").alias("first_clm_id"),
+            F.min("_first").alias("first_clm_id"),
             F.min("start").alias("episode_start"),
             F.max("end").alias("episode_end"),
-            F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
+            F.sum("_n").cast(T.LongType()).alias("claims"),
         )
         .select(*keys, "first_clm_id", "episode_start", "episode_end", "claims")
     )

@@ -50,6 +50,33 @@ def previous_end(df: DataFrame) -> Column:
     return F.lag("clm_thru_dt").over(order)
 
 
+def with_overlap(clean: DataFrame) -> DataFrame:
+    """``clean`` plus rule_dup, computed so that no (patient, diagnosis) group has to fit one task.
+
+    Within a group, claims sharing a (start, end) pair are adjacent in the
+    claim order and sorted by clm_id, so a claim's predecessor is either the
+    previous claim of the same pair (whose end is the pair's own end) or, for
+    the pair's smallest clm_id, the last claim of the previous pair (whose end
+    is that pair's end). The order therefore only needs ranking over the
+    distinct (start, end) pairs of a group, which the calendar bounds, and the
+    claim counts per pair are combined map-side. Claims without a start date
+    sort last, are never flagged and precede only each other.
+    """
+    keys = ["bene_id", "icd9_dgns_cd_1", "clm_from_dt", "clm_thru_dt"]
+    dated = clean.where(F.col("clm_from_dt").isNotNull())
+    pairs = dated.groupBy(*keys).agg(F.min("clm_id").alias("_first"))
+    order = Window.partitionBy("bene_id", "icd9_dgns_cd_1").orderBy(
+        F.col("clm_from_dt").asc(), F.col("clm_thru_dt").asc_nulls_last()
+    )
+    pairs = pairs.withColumn("_prev_pair_thru", F.lag("clm_thru_dt").over(order)).select(
+        *[F.col(k).alias(f"_p_{k}") for k in keys], "_first", "_prev_pair_thru"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
+    joined = clean.join(pairs, cond[0] & cond[1] & cond[2] & cond[3], "left")
+    prev_thru = F.when(F.col("clm_id") == F.col("_first"), F.col("_prev_pair_thru")).otherwise(F.col("clm_thru_dt"))
+    return joined.withColumn("rule_dup", overlap_rule(prev_thru)).select(*clean.columns, "rule_dup")
+
+
 def overlap_rule(prev_thru: Column) -> Column:
     """The claim starts on or before its predecessor's end (touching dates count)."""
     return F.coalesce(F.col("clm_from_dt") <= prev_thru, F.lit(False))
@@ -95,11 +122,9 @@ def liability_rule(low: str = "0.02", high: str = "0.50") -> Column:
 def with_rules(clean: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """``clean`` plus the five rule flags and rule_count."""
     quartiles = procedure_quartiles_cents(clean)
-    df = clean.join(quartiles, "hcpcs_cd_1", "left")
-    df = df.withColumn("_prev_thru", previous_end(df))
+    df = with_overlap(clean).join(quartiles, "hcpcs_cd_1", "left")
     df = df.withColumns(
         {
-            "rule_dup": overlap_rule(F.col("_prev_thru")),
             "rule_cov": coverage_rule(),
             "rule_mismatch": mismatch_rule(),
             "rule_upcode": upcoding_rule(F.col("q1_c"), F.col("q3_c"), config.upcoding_iqr_multiple),
@@ -107,7 +132,7 @@ def with_rules(clean: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> Data
         }
     )
     count = sum((F.col(r).cast(T.IntegerType()) for r in RULE_NAMES), F.lit(0))
-    return df.withColumn("rule_count", count.cast(T.IntegerType())).drop("_prev_thru", "q1_c", "q3_c")
+    return df.withColumn("rule_count", count.cast(T.IntegerType())).drop("q1_c", "q3_c")
 
 
 def flag_claims(clean: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -327,8 +327,7 @@ def overlap_update(seen: DataFrame, batch: DataFrame) -> DataFrame:
     all_versions = seen.join(claim_keys, "clm_id", "left_semi")
     accepted = quality.accepted_claims(all_versions)
     features = claim_features(_in_groups(accepted, touched))
-    flagged = features.withColumn("rule_dup", rules.overlap_rule(rules.previous_end(features)))
-    current = flagged.select("bene_id", "icd9_dgns_cd_1", "clm_id", "rule_dup")
+    current = rules.with_overlap(features).select("bene_id", "icd9_dgns_cd_1", "clm_id", "rule_dup")
     present = current.select(F.col("bene_id").alias("p_bene"), F.col("icd9_dgns_cd_1").alias("p_dx")).distinct()
     cond = touched["bene_id"].eqNullSafe(present["p_bene"]) & touched["icd9_dgns_cd_1"].eqNullSafe(present["p_dx"])
     emptied = touched.join(present, cond, "left_anti").select(

@@ -125,3 +125,22 @@ def test_audit_sample_is_reproducible_and_near_one_percent(spark):
     for s in range(3):
         k = sum(1 for x in a if x % 3 == s)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_overlap_rule_by_date_pairs_matches_the_claim_window(spark):
+    import datetime as dt
+
+    from claimlens.operators.rules import overlap_rule, previous_end, with_overlap
+
+    rng = random.Random(4)
+    base = dt.date(2009, 1, 1)
+    rows = []
+    for i in range(500):
+        start = None if rng.random() < 0.05 else base + dt.timedelta(days=rng.randint(0, 30))
+        end = None if rng.random() < 0.1 else base + dt.timedelta(days=rng.randint(0, 34))
+        rows.append((rng.randint(0, 10**6) * 1000 + i, rng.choice(["p", "q", None]), rng.choice(["d1", None]), start, end))
+    df = spark.createDataFrame(rows, "clm_id long, bene_id string, icd9_dgns_cd_1 string, clm_from_dt date, clm_thru_dt date")
+    by_window = {r[0]: r[1] for r in df.select("clm_id", overlap_rule(previous_end(df)).alias("d")).collect()}
+    by_pairs = {r[0]: r[1] for r in with_overlap(df).select("clm_id", "rule_dup").collect()}
+    assert by_pairs == by_window
+    assert any(by_window.values())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from claimlens.operators import quality, rules, scoring
 from claimlens.operators.cleaning import clean_claims
 from claimlens.sources.raw import ingest
+from claimlens.sources.tables import TableStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -17,12 +20,15 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def frames(spark, data_root):
+    # Stages are written and read back as in a scoring run, so each plan covers one stage.
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
     raw = ingest(spark, f"{data_root}/sf0.001/claim_extract.parquet")
-    accepted = quality.accepted_claims(raw)
-    clean = clean_claims(accepted)
-    flagged = rules.with_rules(clean)
-    risk = scoring.provider_risk(scoring.provider_profile(flagged))
-    scored = scoring.score_claims(scoring.score_components(flagged, risk))
+    accepted = quality.accepted_claims(store.overwrite(raw, "raw"))
+    clean = clean_claims(store.overwrite(accepted, "accepted"))
+    flagged = rules.with_rules(store.overwrite(clean, "clean"))
+    stored = store.overwrite(flagged, "flagged")
+    risk = scoring.provider_risk(scoring.provider_profile(stored))
+    scored = scoring.score_claims(scoring.score_components(stored, store.overwrite(risk, "risk")))
     return {"raw": raw, "accepted": accepted, "clean": clean, "flagged": flagged, "risk": risk, "scored": scored}
 
 
