@@ -31,18 +31,62 @@ def _micro(p: float) -> int:
     return value
 
 
-def _ranked_counts(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+DISTINCT_PER_TASK = 1_000_000
+VALUE_RANGES = 256
+
+
+def _join_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` with null equal to null (a null group is a group), keeping left's key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_k_{c}" for c in cols])
+
+
+def _ranked_counts(
+    df: DataFrame, keys: Sequence[str], value: Column, max_distinct: int = DISTINCT_PER_TASK
+) -> DataFrame:
+    """Distinct (group, value) pairs with ``_c`` (rows), ``_hi`` (rows up to and with the value), ``_n``.
+
+    A group with more than ``max_distinct`` distinct values is cut into
+    :data:`VALUE_RANGES` value ranges at approximate quantiles of its distinct
+    values. Each range is ranked in its own task and shifted by the rows of
+    the ranges below it, so ranks stay exact while no single task has to sort
+    a huge group. Groups under the limit form one range.
+    """
+    keyed = list(keys) or ["_g"]
+    source = df if keys else df.withColumn("_g", F.lit(0))
     counts = (
-        df.select(*keys, value.cast(T.DoubleType()).alias("_v"))
+        source.select(*keyed, value.cast(T.DoubleType()).alias("_v"))
         .where(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
+        .groupBy(*keyed, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("_hi", F.sum("_c").over(running)).withColumn(
-        "_n", F.sum("_c").over(part)
+    sizes = counts.groupBy(*keyed).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    fractions = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
+    bounds = (
+        _join_keys(counts, sizes.where(F.col("_d") > max_distinct).select(*keyed), keyed, "left_semi")
+        .groupBy(*keyed)
+        .agg(F.array_distinct(F.percentile_approx("_v", fractions, 10_000)).alias("_bounds"))
+    )
+    ranged = _join_keys(counts, bounds, keyed, "left").withColumn(
+        "_r", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v"))), F.lit(0))
+    )
+    below = Window.partitionBy(*keyed).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*keyed, "_r")
+        .agg(F.sum("_c").alias("_rc"))
+        .withColumn("_off", F.coalesce(F.sum("_rc").over(below), F.lit(0)))
+        .drop("_rc")
     )
+    running = Window.partitionBy(*keyed, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _join_keys(
+        _join_keys(ranged.drop("_bounds"), offsets, [*keyed, "_r"]), sizes.select(*keyed, "_n"), keyed
+    ).withColumn("_hi", F.col("_off") + F.sum("_c").over(running))
+    return ranked if keys else ranked.drop("_g")
 
 
 def _pick(fractions: Mapping[str, float], offset: Column | None = None) -> list[Column]:
@@ -66,10 +110,14 @@ def _pick(fractions: Mapping[str, float], offset: Column | None = None) -> list[
 
 
 def grouped_percentiles(
-    df: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    fractions: Mapping[str, float],
+    max_distinct: int = DISTINCT_PER_TASK,
 ) -> DataFrame:
     """One row per group with a non-null value: keys plus one double per named fraction."""
-    ranked = _ranked_counts(df, keys, value)
+    ranked = _ranked_counts(df, keys, value, max_distinct)
     return ranked.groupBy(*keys).agg(*_pick(fractions))
 
 

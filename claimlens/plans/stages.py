@@ -71,16 +71,17 @@ class ScoringRun:
         self.raw: DataFrame | None = None
         self.versions: DataFrame | None = None
 
+    @cached_property
+    def clean(self) -> DataFrame:
+        """The claims_clean table (features and provider baselines), written once."""
+        return self.store.overwrite(clean_claims(self.accepted), "claims_clean")
+
     @cached_property
     def flagged(self) -> DataFrame:
         """Clean claims with the five rule flags and rule_count (internal wide table)."""
-        wide = rules.with_rules(clean_claims(self.accepted), self.config)
+        wide = rules.with_rules(self.clean, self.config)
         return self.store.overwrite(wide.select(*CLEAN_NAMES, *RULE_NAMES, "rule_count"), "claims_flagged")
 
-    @property
-    def clean(self) -> DataFrame:
-        return self.flagged.select(*CLEAN_NAMES)
-
     @property
     def flags(self) -> DataFrame:
         return self.flagged.select(*FLAG_NAMES)
@@ -125,7 +126,7 @@ class ScoringRun:
     # Public stage tables -------------------------------------------------
 
     def publish_clean(self) -> DataFrame:
-        return self.store.overwrite(self.clean, "claims_clean")
+        return self.clean
 
     def publish_flags(self) -> DataFrame:
         return self.store.overwrite(self.flags, "rule_flags")

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import pytest
 
 from claimlens.operators import quality, rules, scoring
 from claimlens.operators.cleaning import clean_claims
 from claimlens.sources.raw import conform
+from claimlens.sources.tables import TableStore
 
 from .conftest import text_delivery
 
@@ -68,14 +70,16 @@ def close(a, b, tol=1e-6):
 
 @pytest.fixture(scope="module")
 def stages(spark):
+    # Each stage is written and read back, as a scoring run does.
+    store = TableStore(spark, tempfile.mkdtemp(prefix="golden-"))
     rows = [dict(zip(COLUMNS, [v or None for v in line.split(",")])) for line in ROWS.splitlines()]
     raw = conform(text_delivery(spark, rows))
-    accepted = quality.accepted_claims(raw)
-    clean = clean_claims(accepted).cache()
-    flagged = rules.with_rules(clean).cache()
-    profile = scoring.provider_profile(flagged)
-    risk = scoring.provider_risk(profile)
-    scored = scoring.score_claims(scoring.score_components(flagged, risk)).cache()
+    accepted = store.overwrite(quality.accepted_claims(raw), "accepted")
+    clean = store.overwrite(clean_claims(accepted), "clean")
+    flagged = store.overwrite(rules.with_rules(clean), "flagged")
+    profile = store.overwrite(scoring.provider_profile(flagged), "profile")
+    risk = store.overwrite(scoring.provider_risk(profile), "risk")
+    scored = store.overwrite(scoring.score_claims(scoring.score_components(flagged, risk)), "scored")
     return {"clean": clean, "flagged": flagged, "profile": profile, "risk": risk, "scored": scored}
 
 

@@ -23,12 +23,14 @@ def brute_percentile(values, p):
     return v[lo] if frac == 0 else v[lo] + (v[lo + 1] - v[lo]) * frac
 
 
-def test_grouped_percentiles_match_brute_force(spark):
+@pytest.mark.parametrize("max_distinct", [1_000_000, 5])
+def test_grouped_percentiles_match_brute_force(spark, max_distinct):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", "c", None]), rng.choice([None, *range(-5, 40)])) for _ in range(600)]
     rows += [("hot", 7)] * 300 + [("single", 11)]
     df = spark.createDataFrame(rows, "k string, v int")
-    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], F.col("v"), {"p25": 0.25, "p95": 0.95, "p50": 0.5}).collect()}
+    fractions = {"p25": 0.25, "p95": 0.95, "p50": 0.5}
+    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], F.col("v"), fractions, max_distinct).collect()}
     groups = {}
     for k, v in rows:
         if v is not None:
