@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,14 +13,15 @@ def latest_late_versions(late: DataFrame) -> DataFrame:
     """Per clm_id of a late delivery: its rows at the latest received_ts, and how many differ.
 
     ``late`` holds the 43 conformed columns and received_ts. Identical rows
-    count once; rows without clm_id are dropped.
+    count once; rows without clm_id are dropped. Aggregates combined map-side
+    and joins on clm_id (split by adaptive execution when one claim is hot)
+    replace a per-claim window, so no claim's rows must fit one task.
     """
     distinct = late.where(F.col("clm_id").isNotNull()).select(*RAW_NAMES, "received_ts").distinct()
-    by_claim = Window.partitionBy("clm_id")
-    latest = distinct.withColumn("_latest", F.max("received_ts").over(by_claim)).where(
-        F.col("received_ts") == F.col("_latest")
-    )
-    return latest.withColumn("versions", F.count(F.lit(1)).over(by_claim)).drop("_latest")
+    latest = distinct.groupBy("clm_id").agg(F.max("received_ts").alias("received_ts"))
+    at_latest = distinct.join(latest, ["clm_id", "received_ts"], "left_semi")
+    versions = at_latest.groupBy("clm_id").agg(F.count(F.lit(1)).alias("versions"))
+    return at_latest.join(versions, "clm_id")
 
 
 def late_conflicts(late: DataFrame) -> DataFrame:
@@ -77,3 +78,17 @@ def priority_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.where(~F.col("before").eqNullSafe(F.col("after"))).select(
         "clm_id", "before", "after", "score_before", "score_after"
     )
+
+
+def risk_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per provider in either provider-risk table: risk before and after, and the change."""
+    b = before.select("prf_physn_npi_1", F.col("risk_score").alias("risk_before"), F.col("claims_cnt").alias("claims_before"))
+    a = after.select("prf_physn_npi_1", F.col("risk_score").alias("risk_after"), F.col("claims_cnt").alias("claims_after"))
+    return b.join(a, "prf_physn_npi_1", "full_outer").select(
+        "prf_physn_npi_1",
+        "claims_before",
+        "claims_after",
+        "risk_before",
+        "risk_after",
+        (F.col("risk_after") - F.col("risk_before")).alias("risk_change"),
+    )

@@ -65,15 +65,17 @@ def _ranked_counts(
         .groupBy(*keyed, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    sizes = counts.groupBy(*keyed).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
     fractions = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
-    bounds = (
-        _join_keys(counts, sizes.where(F.col("_d") > max_distinct).select(*keyed), keyed, "left_semi")
-        .groupBy(*keyed)
-        .agg(F.array_distinct(F.percentile_approx("_v", fractions, 10_000)).alias("_bounds"))
+    sizes = counts.groupBy(*keyed).agg(
+        F.sum("_c").alias("_n"),
+        F.count(F.lit(1)).alias("_d"),
+        F.percentile_approx("_v", fractions, 10_000).alias("_q"),
     )
-    ranged = _join_keys(counts, bounds, keyed, "left").withColumn(
-        "_r", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v"))), F.lit(0))
+    bounds = sizes.select(*keyed, "_n", F.when(F.col("_d") > max_distinct, F.array_distinct("_q")).alias("_bounds"))
+    ranged = (
+        _join_keys(counts, bounds, keyed, "left")
+        .withColumn("_r", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v"))), F.lit(0)))
+        .drop("_bounds")
     )
     below = Window.partitionBy(*keyed).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -83,9 +85,7 @@ def _ranked_counts(
         .drop("_rc")
     )
     running = Window.partitionBy(*keyed, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _join_keys(
-        _join_keys(ranged.drop("_bounds"), offsets, [*keyed, "_r"]), sizes.select(*keyed, "_n"), keyed
-    ).withColumn("_hi", F.col("_off") + F.sum("_c").over(running))
+    ranked = _join_keys(ranged, offsets, [*keyed, "_r"]).withColumn("_hi", F.col("_off") + F.sum("_c").over(running))
     return ranked if keys else ranked.drop("_g")
 
 

@@ -23,13 +23,17 @@ def global_row_number(
     order: Sequence[Column],
     name: str = "row_number",
     descending: bool = True,
+    tiebreak: str | None = None,
     rows_per_range: int = 1_000_000,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """``df`` plus ``name`` = 1, 2, ... in ``order``, whose first key is ``lead`` (numeric).
 
     ``descending`` tells whether ``order`` sorts ``lead`` from high to low.
-    Null ``lead`` values are not supported (callers filter them).
+    ``tiebreak`` names the numeric column that ``order`` sorts next, ascending:
+    a range holding one ``lead`` value tied on more than ``rows_per_range``
+    rows is split again at quantiles of it. Null ``lead`` values are not
+    supported (callers filter them).
     """
     n = df.count()
     ranges = max(1, -(-n // rows_per_range))
@@ -45,15 +49,33 @@ def global_row_number(
         if descending:
             below = F.lit(len(bounds)) - below
         bucketed = df.withColumn("_range", below)
-    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    if tiebreak is not None and ranges > 1:
+        stats = bucketed.groupBy("_range").agg(
+            F.count(F.lit(1)).alias("_size"), F.min(key).alias("_lo"), F.max(key).alias("_hi")
+        )
+        tied = stats.where((F.col("_size") > rows_per_range) & (F.col("_lo") == F.col("_hi"))).select("_range")
+        pieces = F.array(*[F.lit(i / 64) for i in range(1, 64)])
+        tie_bounds = (
+            bucketed.join(tied, "_range", "left_semi")
+            .groupBy("_range")
+            .agg(F.array_distinct(F.percentile_approx(F.col(tiebreak).cast(T.DoubleType()), pieces, accuracy)).alias("_tb"))
+        )
+        tb = F.col(tiebreak).cast(T.DoubleType())
+        bucketed = bucketed.join(tie_bounds, "_range", "left").withColumn(
+            "_sub", F.coalesce(F.size(F.filter(F.col("_tb"), lambda b: b < tb)), F.lit(0))
+        ).drop("_tb")
+    else:
+        bucketed = bucketed.withColumn("_sub", F.lit(0))
+    # One row per (range, sub-range): at most a few rows per million input rows.
+    sizes = bucketed.groupBy("_range", "_sub").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
-        F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    numbered = bucketed.join(F.broadcast(offsets), "_range").withColumn(
+        F.sum("_size").over(Window.orderBy("_range", "_sub").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_range", "_sub", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    numbered = bucketed.join(F.broadcast(offsets), ["_range", "_sub"]).withColumn(
         name,
-        (F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))).cast(
+        (F.col("_offset") + F.row_number().over(Window.partitionBy("_range", "_sub").orderBy(*order))).cast(
             T.LongType()
         ),
     )
-    return numbered.drop("_range", "_offset")
+    return numbered.drop("_range", "_sub", "_offset")

@@ -99,6 +99,7 @@ def priority_queue(claims: DataFrame) -> DataFrame:
         [F.col("anomaly_score").desc(), F.col("clm_id").asc()],
         name="queue_rank",
         descending=True,
+        tiebreak="clm_id",
     )
     return numbered.select(*QUEUE_COLUMNS)
 
@@ -308,3 +309,20 @@ def coverage_gap_by_state(clean: DataFrame) -> DataFrame:
         )
         .withColumn("uncovered_share", (F.col("missing_coverage") + F.col("zero_or_less")) / F.col("claims"))
     )
+
+
+def queue_by_provider(claims: DataFrame) -> DataFrame:
+    """Per provider with priority claims: how many, their share of its claims, paid and top score."""
+    return (
+        claims.where(F.col("prf_physn_npi_1").isNotNull())
+        .groupBy("prf_physn_npi_1")
+        .agg(
+            F.count(F.lit(1)).cast(T.LongType()).alias("claims"),
+            _n(F.col("is_priority")).alias("priority_claims"),
+            F.sum(F.when(F.col("is_priority"), F.col("line_nch_pmt_amt_1"))).cast(MONEY_TOTAL).alias("priority_paid"),
+            F.max(F.when(F.col("is_priority"), F.col("anomaly_score"))).alias("max_score"),
+        )
+        .where(F.col("priority_claims") > 0)
+        .withColumn("priority_share", F.col("priority_claims") / F.col("claims"))
+        .select("prf_physn_npi_1", "claims", "priority_claims", "priority_share", "priority_paid", "max_score")
+    )

@@ -319,6 +319,11 @@ def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.priority_sweep(extract_run(spark, data_dir).scored_wide)
 
 
+def queue_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which providers the review queue draws on, with shares of their claims."""
+    return reports.queue_by_provider(extract_run(spark, data_dir).claims)
+
+
 def overlap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's overlapping claims for one diagnosis merged into episodes."""
     return episodes.overlap_episodes(extract_run(spark, data_dir).clean)
@@ -374,6 +379,12 @@ def priority_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return late.priority_changes(merge.base.calibrated, merge.rescored.calibrated)
 
 
+def provider_risk_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the late delivery moves each provider's risk score."""
+    merge = late_merge(spark, data_dir)
+    return late.risk_changes(merge.base.risk, merge.rescored.risk)
+
+
 def process_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, load, merge and rescore a late delivery; applying it again changes nothing."""
     from claimlens.plans.deliveries import apply_delivery

@@ -441,6 +441,22 @@ SELECT coalesce(b.clm_id, a.clm_id) AS clm_id, b.is_priority AS before, a.is_pri
 FROM before_run b FULL OUTER JOIN calibrated a ON b.clm_id = a.clm_id
 WHERE b.is_priority IS DISTINCT FROM a.is_priority"""
 
+QUEUE_BY_PROVIDER = STAGES + """
+SELECT prf_physn_npi_1, CAST(count(*) AS BIGINT) AS claims, CAST(count(*) FILTER (WHERE is_priority) AS BIGINT) AS priority_claims,
+  count(*) FILTER (WHERE is_priority) / count(*) AS priority_share,
+  CAST(sum(line_nch_pmt_amt_1) FILTER (WHERE is_priority) AS DECIMAL(28,2)) AS priority_paid,
+  max(anomaly_score) FILTER (WHERE is_priority) AS max_score
+FROM wide WHERE prf_physn_npi_1 IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE is_priority) > 0"""
+
+PROVIDER_RISK_CHANGE_AFTER_MERGE = f"""WITH {MERGED_CTES},
+merged_raw AS (SELECT {RAW_COLS} FROM merged),
+{stages_ctes('merged_raw')},
+before_risk AS ({STAGES}SELECT * FROM risk)
+SELECT coalesce(b.prf_physn_npi_1, a.prf_physn_npi_1) AS prf_physn_npi_1, b.claims_cnt AS claims_before,
+  a.claims_cnt AS claims_after, b.risk_score AS risk_before, a.risk_score AS risk_after,
+  a.risk_score - b.risk_score AS risk_change
+FROM before_risk b FULL OUTER JOIN risk a ON b.prf_physn_npi_1 = a.prf_physn_npi_1"""
+
 # Final results of the stream jobs once the whole table has arrived.
 STREAM_RULE_FLAGS = f"""WITH {RAW_CTE}
 SELECT clm_id,
@@ -534,6 +550,8 @@ QUERIES: dict[str, str] = {
     "score_deciles": SCORE_DECILES,
     "priority_sweep": PRIORITY_SWEEP,
     "overlap_episodes": OVERLAP_EPISODES,
+    "queue_by_provider": QUEUE_BY_PROVIDER,
+    "provider_risk_change_after_merge": PROVIDER_RISK_CHANGE_AFTER_MERGE,
     "dialysis_ckd_summary": DIALYSIS_CKD_SUMMARY,
     "county_payment_baseline": COUNTY_PAYMENT_BASELINE,
     "provider_procedure_mix": PROVIDER_PROCEDURE_MIX,

@@ -70,7 +70,7 @@ def test_global_row_number_matches_a_single_sort(spark, per_range):
     rows = [(i, float(rng.choice([0.1, 0.2, 0.25, 0.5, 0.9]) + rng.choice([0, 0, 0.01]))) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, score double")
     numbered = global_row_number(
-        df, "score", [F.col("score").desc(), F.col("id").asc()], name="rk", rows_per_range=per_range
+        df, "score", [F.col("score").desc(), F.col("id").asc()], name="rk", tiebreak="id", rows_per_range=per_range
     )
     got = [(r["rk"], r["id"]) for r in numbered.orderBy("rk").collect()]
     expected = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
