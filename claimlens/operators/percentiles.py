@@ -47,15 +47,17 @@ def _join_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str
 
 
 def _ranked_counts(
-    df: DataFrame, keys: Sequence[str], value: Column, max_distinct: int = DISTINCT_PER_TASK
+    df: DataFrame, keys: Sequence[str], value: Column, max_distinct: int | None = DISTINCT_PER_TASK
 ) -> DataFrame:
     """Distinct (group, value) pairs with ``_c`` (rows), ``_hi`` (rows up to and with the value), ``_n``.
 
-    A group with more than ``max_distinct`` distinct values is cut into
-    :data:`VALUE_RANGES` value ranges at approximate quantiles of its distinct
-    values. Each range is ranked in its own task and shifted by the rows of
-    the ranges below it, so ranks stay exact while no single task has to sort
-    a huge group. Groups under the limit form one range.
+    When some group has more than ``max_distinct`` distinct values (checked
+    with one small aggregate), such groups are cut into :data:`VALUE_RANGES`
+    value ranges at approximate quantiles of their distinct values; each range
+    is ranked in its own task and shifted by the rows of the ranges below it,
+    so ranks stay exact while no single task sorts a huge group. Otherwise
+    each group is ranked by one window over its distinct values.
+    ``max_distinct=None`` skips the check when the caller knows groups are small.
     """
     keyed = list(keys) or ["_g"]
     source = df if keys else df.withColumn("_g", F.lit(0))
@@ -65,13 +67,21 @@ def _ranked_counts(
         .groupBy(*keyed, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    sizes = counts.groupBy(*keyed).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    large = sizes.where(F.col("_d") > max_distinct) if max_distinct is not None else None
+    if large is None or large.limit(1).count() == 0:
+        group = Window.partitionBy(*keyed)
+        running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("_hi", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(group))
+        return ranked if keys else ranked.drop("_g")
+
     fractions = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
-    sizes = counts.groupBy(*keyed).agg(
-        F.sum("_c").alias("_n"),
-        F.count(F.lit(1)).alias("_d"),
-        F.percentile_approx("_v", fractions, 10_000).alias("_q"),
+    sketches = (
+        _join_keys(counts, large.select(*keyed), keyed, "left_semi")
+        .groupBy(*keyed)
+        .agg(F.array_distinct(F.percentile_approx("_v", fractions, 10_000)).alias("_bounds"))
     )
-    bounds = sizes.select(*keyed, "_n", F.when(F.col("_d") > max_distinct, F.array_distinct("_q")).alias("_bounds"))
+    bounds = _join_keys(sizes.select(*keyed, "_n"), sketches, keyed, "left")
     ranged = (
         _join_keys(counts, bounds, keyed, "left")
         .withColumn("_r", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v"))), F.lit(0)))
@@ -114,7 +124,7 @@ def grouped_percentiles(
     keys: Sequence[str],
     value: Column,
     fractions: Mapping[str, float],
-    max_distinct: int = DISTINCT_PER_TASK,
+    max_distinct: int | None = DISTINCT_PER_TASK,
 ) -> DataFrame:
     """One row per group with a non-null value: keys plus one double per named fraction."""
     ranked = _ranked_counts(df, keys, value, max_distinct)
@@ -141,7 +151,7 @@ def global_percentiles(
     if n == 0:
         return {name: None for name in fractions}
     if n <= sort_limit:
-        row = grouped_percentiles(values, [], F.col("_x"), fractions).first()
+        row = grouped_percentiles(values, [], F.col("_x"), fractions, max_distinct=None).first()
         return {name: row[name] for name in fractions}
 
     result: dict[str, float | None] = {}
@@ -179,7 +189,7 @@ def global_percentiles(
             lo_v, hi_v, below, subset, size = a, b, lt_a, new_subset, new_size
             if size <= sort_limit or not progressed:
                 break
-        ranked = _ranked_counts(subset.withColumn("_g", F.lit(0)), ["_g"], F.col("_x"))
+        ranked = _ranked_counts(subset.withColumn("_g", F.lit(0)), ["_g"], F.col("_x"), max_distinct=None)
         ranked = ranked.withColumn("_n", F.lit(n).cast(T.LongType()))
         row = ranked.groupBy("_g").agg(*_pick({name: p}, offset=F.lit(below))).first()
         result[name] = row[name]
