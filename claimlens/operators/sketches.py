@@ -88,20 +88,38 @@ def approx_score_cutoff(scored: DataFrame, q: float = 0.99) -> DataFrame:
     )
 
 
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
+# Below this estimate a group's distinct values are counted exactly: at small
+# cardinalities one register collision in the sketch is already a large
+# relative error, while the exact count there is cheap.
+EXACT_DISTINCT_BELOW = 2000
 
 
 def approx_distinct_per_provider(clean: DataFrame, column: str, name: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``column`` values per provider (never 0 if any)."""
-    est = F.approx_count_distinct(column, DISTINCT_RSD)
-    return (
-        clean.where(F.col("prf_physn_npi_1").isNotNull())
+    """Distinct non-null ``column`` values per provider: HyperLogLog++ for large, exact for small.
+
+    Every provider gets a sketch estimate (a fixed-size buffer per provider,
+    merged map-side). Providers estimated under :data:`EXACT_DISTINCT_BELOW`
+    are recounted exactly from their (provider, value) pairs, which are
+    pre-aggregated before the shuffle.
+    """
+    claims = clean.where(F.col("prf_physn_npi_1").isNotNull())
+    estimates = claims.groupBy("prf_physn_npi_1").agg(F.approx_count_distinct(column, DISTINCT_RSD).alias("_e"))
+    small = estimates.where(F.col("_e") < EXACT_DISTINCT_BELOW).select("prf_physn_npi_1")
+    exact = (
+        claims.where(F.col(column).isNotNull())
+        .join(small, "prf_physn_npi_1", "left_semi")
+        .groupBy("prf_physn_npi_1", column)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("prf_physn_npi_1")
-        .agg(est.alias("_e"), F.max(F.col(column).isNotNull().cast("int")).alias("_any"))
-        .select(
-            "prf_physn_npi_1",
-            F.when(F.col("_any") == 1, F.greatest(F.col("_e"), F.lit(1))).otherwise(F.col("_e")).cast(T.LongType()).alias(name),
-        )
+        .agg(F.count(F.lit(1)).alias("_x"))
+    )
+    return estimates.join(exact, "prf_physn_npi_1", "left").select(
+        "prf_physn_npi_1",
+        F.when(F.col("_e") < EXACT_DISTINCT_BELOW, F.coalesce(F.col("_x"), F.lit(0)))
+        .otherwise(F.col("_e"))
+        .cast(T.LongType())
+        .alias(name),
     )
 
 

@@ -18,7 +18,7 @@ from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import TableStore
 
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def warehouse_for(spark: SparkSession, extract_path: str) -> str:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches
 from claimlens.plans.late_runs import late_merge
 from claimlens.plans.stages import CSV_LINES, EXTRACT, LATE, ScoringRun, extract_run, run_store, table_path
-from claimlens.schema import RAW_NAMES
+from claimlens.schema import RAW_NAMES, STAGE_TABLES
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import TableStore
+from claimlens.sources.tables import TableStore, create_tables
 
 log = logging.getLogger("claimlens")
 
@@ -225,6 +225,7 @@ def refresh(spark: SparkSession, extract_path: str, warehouse: str) -> ScoringRu
     tables.
     """
     store = TableStore(spark, warehouse)
+    create_tables(store, STAGE_TABLES)
     raw = store.overwrite(raw_source.ingest(spark, extract_path), "claims_raw")
     versions = store.overwrite(quality.row_versions(raw), "raw_versions")
     store.overwrite(quality.key_audit(raw, versions), "key_audit")

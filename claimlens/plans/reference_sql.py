@@ -457,6 +457,33 @@ SELECT coalesce(b.prf_physn_npi_1, a.prf_physn_npi_1) AS prf_physn_npi_1, b.clai
   a.risk_score - b.risk_score AS risk_change
 FROM before_risk b FULL OUTER JOIN risk a ON b.prf_physn_npi_1 = a.prf_physn_npi_1"""
 
+def _quality_select(name: str, position: int) -> str:
+    dtype = dict(RAW_COLUMNS)[name.lower()].simpleString()
+    c = f'CAST("{name}" AS VARCHAR)'
+    missing = f"({c} IS NULL OR {c} IN ({MARKERS}))"
+    if name.lower() in ("bene_birth_dt", "bene_death_dt", "clm_from_dt", "clm_thru_dt"):
+        bad = f"(NOT {missing} AND {c} <> '0' AND ({_date(c)}) IS NULL)"
+    elif dtype.startswith("decimal") or dtype in ("int", "bigint"):
+        kind = "money" if dtype.startswith("decimal") else dtype
+        conformed = _conformed_column("x", kind, c).rsplit(" AS x", 1)[0]
+        bad = f"(NOT {missing} AND ({conformed}) IS NULL)"
+    else:
+        bad = "false"
+    return (
+        f"SELECT {position} AS pos, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS missing, "
+        f"CAST(count(*) FILTER (WHERE {bad}) AS BIGINT) AS invalid, "
+        f"CAST(count(DISTINCT CASE WHEN NOT {missing} THEN {c} END) AS BIGINT) AS distinct_values FROM claim_extract"
+    )
+
+
+# The extract's stored column names, upper case as delivered.
+RAW_QUALITY_REPORT = (
+    "SELECT column_name, rows, missing, invalid, distinct_values FROM ("
+    + " UNION ALL ".join(_quality_select(n.upper(), i) for i, n in enumerate(RAW_NAMES))
+    + ") ORDER BY pos"
+)
+
 # Final results of the stream jobs once the whole table has arrived.
 STREAM_RULE_FLAGS = f"""WITH {RAW_CTE}
 SELECT clm_id,
@@ -515,6 +542,7 @@ QUERIES: dict[str, str] = {
     "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
     "beneficiary_conflicts": BENEFICIARY_CONFLICTS,
     "date_anomalies": DATE_ANOMALIES,
+    "raw_quality_report": RAW_QUALITY_REPORT,
     "clean_claims": CLEAN_CLAIMS,
     "provider_baseline": PROVIDER_BASELINE,
     "procedure_quartiles": PROCEDURE_QUARTILES,

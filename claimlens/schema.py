@@ -102,3 +102,31 @@ RISK_NAMES = (
     "risk_score",
 )
 SCORED_NAMES = ("clm_id", "anomaly_score", "rule_count", "is_priority")
+
+
+FLAG_COLUMNS: tuple[tuple[str, T.DataType], ...] = (("clm_id", T.LongType()),) + tuple(
+    (r, T.BooleanType()) for r in RULE_NAMES
+) + (("rule_count", T.IntegerType()),)
+RISK_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
+    ("prf_physn_npi_1", T.LongType()),
+    ("claims_cnt", T.IntegerType()),
+    ("median_payment", T.DoubleType()),
+    ("flag_rate", T.DoubleType()),
+    ("unique_hcpcs_cnt", T.IntegerType()),
+    ("risk_score", T.DoubleType()),
+)
+SCORED_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
+    ("clm_id", T.LongType()),
+    ("anomaly_score", T.DoubleType()),
+    ("rule_count", T.IntegerType()),
+    ("is_priority", T.BooleanType()),
+)
+
+# The five stage tables and their layouts.
+STAGE_TABLES: dict[str, T.StructType] = {
+    "claims_raw": RAW_SCHEMA,
+    "claims_clean": struct_of(CLEAN_COLUMNS),
+    "rule_flags": struct_of(FLAG_COLUMNS),
+    "provider_risk": struct_of(RISK_COLUMNS),
+    "claims_scored": struct_of(SCORED_COLUMNS),
+}

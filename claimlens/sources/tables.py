@@ -136,3 +136,10 @@ class TableStore:
         if not self.fs.exists(path):
             return None
         return json.loads(self.fs.read_text(path))
+
+
+def create_tables(store: TableStore, layouts: dict) -> None:
+    """Declare each named table with its schema (no rows) unless it already has contents."""
+    for name, schema in layouts.items():
+        if not store.exists(name):
+            store.overwrite(store.spark.createDataFrame([], schema), name)

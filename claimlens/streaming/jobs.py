@@ -31,7 +31,7 @@ from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore
 
-STREAM_VERSION = "1"
+STREAM_VERSION = "2"
 
 
 def stream_location(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -31,3 +31,18 @@ def test_markers(spark):
     store.mark("m", {"a": 1})
     store.mark("m", {"a": 2})
     assert store.marker("m") == {"a": 1}
+
+
+def test_create_tables_declares_empty_typed_tables(spark):
+    from claimlens.schema import STAGE_TABLES
+    from claimlens.sources.tables import create_tables
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    create_tables(store, STAGE_TABLES)
+    for name, schema in STAGE_TABLES.items():
+        table = store.read(name)
+        assert table.count() == 0
+        assert [f.name for f in table.schema] == [f.name for f in schema]
+    store.overwrite(spark.createDataFrame([(1, 0.5, 1, True)], STAGE_TABLES["claims_scored"]), "claims_scored")
+    create_tables(store, STAGE_TABLES)
+    assert store.read("claims_scored").count() == 1
