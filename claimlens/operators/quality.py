@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.conform import (
-    NUMBER_PATTERN,
     date_state,
     is_missing,
     parse_yyyymmdd,
@@ -192,18 +191,3 @@ def beneficiary_conflicts(raw: DataFrame) -> DataFrame:
         .where(F.col("distinct_values") >= 2)
     )
     return values.join(rows, "desynpuf_id").select("desynpuf_id", "attribute", "distinct_values", "rows")
-
-
-__all__ = [
-    "NUMBER_PATTERN",
-    "accepted_claims",
-    "beneficiary_conflicts",
-    "date_anomalies",
-    "exact_duplicate_rows",
-    "key_audit",
-    "key_versions",
-    "quarantined_keys",
-    "quarantined_rows",
-    "raw_quality_report",
-    "row_versions",
-]

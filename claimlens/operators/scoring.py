@@ -123,17 +123,24 @@ def claim_residuals(clean: DataFrame) -> DataFrame:
     return clean.select("clm_id", residual_ratio().alias("resid_ratio"))
 
 
-def score_components(flagged: DataFrame, risk: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_components(
+    flagged: DataFrame, risk: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()
+) -> DataFrame:
     """s_resid, s_rules and s_prisk per claim (plus rule_count for scoring).
 
-    ``flagged`` is the clean claims with rule_count; ``risk`` the provider risk table.
+    ``flagged`` is the clean claims with rule_count; ``risk`` the provider
+    risk table. ``keep`` names further columns of ``flagged`` to carry along,
+    so callers that want the scores beside the claim details need no join.
     """
+    extra = [c for c in keep if c not in ("clm_id", "prf_physn_npi_1", "rule_count")]
     base = flagged.select(
-        "clm_id", "prf_physn_npi_1", "rule_count", residual_ratio().alias("resid_ratio")
+        "clm_id", "prf_physn_npi_1", "rule_count", residual_ratio().alias("resid_ratio"), *extra
     ).join(risk.select("prf_physn_npi_1", "risk_score"), "prf_physn_npi_1", "left")
     b = with_bounds(base, ["resid_ratio"])
     cap = config.rule_count_cap
     return b.select(
+        *extra,
+        "prf_physn_npi_1",
         "clm_id",
         scaled("resid_ratio").alias("s_resid"),
         (F.least(F.coalesce(F.col("rule_count"), F.lit(0)), F.lit(cap)) / F.lit(float(cap))).alias("s_rules"),
@@ -142,14 +149,15 @@ def score_components(flagged: DataFrame, risk: DataFrame, config: ScoringConfig
     )
 
 
-def score_claims(components: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Anomaly score in [0, 1] per claim with the fixed-threshold priority flag."""
+def score_claims(components: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
+    """Anomaly score in [0, 1] per claim with the fixed-threshold priority flag (plus ``keep`` columns)."""
     score = (
         F.lit(config.score_weight_residual) * F.coalesce(F.col("s_resid"), F.lit(0.0))
         + F.lit(config.score_weight_rules) * F.coalesce(F.col("s_rules"), F.lit(0.0))
         + F.lit(config.score_weight_provider) * F.coalesce(F.col("s_prisk"), F.lit(0.0))
     )
     return components.select(
+        *[c for c in keep if c not in ("clm_id", "rule_count")],
         "clm_id",
         score.alias("anomaly_score"),
         "rule_count",

@@ -198,7 +198,7 @@ def claim_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three normalised ingredients of each claim's anomaly score."""
     run = extract_run(spark, data_dir)
-    return scoring.score_components(run.flagged, run.risk, run.config).drop("rule_count")
+    return scoring.score_components(run.flagged, run.risk, run.config).select("clm_id", "s_resid", "s_rules", "s_prisk")
 
 
 def score_claims(spark: SparkSession, data_dir: str) -> DataFrame:

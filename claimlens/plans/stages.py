@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT_CONFIG, ScoringConfig
 from claimlens.operators import quality, reports, rules, scoring
 from claimlens.operators.cleaning import clean_claims
-from claimlens.schema import CLEAN_NAMES, FLAG_NAMES, RAW_NAMES, RULE_NAMES, SCORED_NAMES
+from claimlens.schema import CLEAN_NAMES, FLAG_NAMES, RULE_NAMES, SCORED_NAMES
 from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore
@@ -97,9 +97,10 @@ class ScoringRun:
     @cached_property
     def scored_wide(self) -> DataFrame:
         """Flagged claims with anomaly_score and the fixed-threshold flag (internal wide table)."""
-        components = scoring.score_components(self.flagged, self.risk, self.config)
-        scored = scoring.score_claims(components, self.config)
-        wide = self.flagged.join(scored.drop("rule_count"), "clm_id")
+        columns = self.flagged.columns
+        components = scoring.score_components(self.flagged, self.risk, self.config, keep=columns)
+        scored = scoring.score_claims(components, self.config, keep=columns)
+        wide = scored.select(*columns, "anomaly_score", "is_priority")
         return self.store.overwrite(wide, "claims_scored_wide")
 
     @property
@@ -174,6 +175,3 @@ def extract_run(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFA
 def forget_runs() -> None:
     """Drop the session's shared runs (the next job recomputes from the inputs)."""
     _RUNS.clear()
-
-
-__all__ = ["RAW_NAMES", "ScoringRun", "extract_run", "forget_runs", "run_store", "table_path"]
