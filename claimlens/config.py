@@ -37,7 +37,7 @@ DIALYSIS_PREFIX = "dia"
 class ScoringConfig:
     """Weights and thresholds of the rules and scores.
 
-    The defaults reproduce the original method: upcoding fence q3 + 3 * IQR,
+    The defaults define the standard scoring: upcoding fence q3 + 3 * IQR,
     liability band 2%-50%, provider risk weights 0.4/0.4/0.2 on scaled median
     payment, flag rate and procedure variety, claim score weights
     0.50/0.35/0.15 on payment residual, rule count and provider risk, a fixed

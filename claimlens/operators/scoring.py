@@ -88,10 +88,10 @@ def provider_scaled_features(profile: DataFrame) -> DataFrame:
 def provider_risk(profile: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Provider risk 0-100 from scaled median payment, flag rate and procedure variety.
 
-    With ``variety="step"`` (the original method, which divides integers) the
-    variety term is 1 for the providers with the most procedures when the
-    maximum exceeds the minimum, else 0; with ``"continuous"`` it is the
-    fractional scaled value.
+    With ``variety="step"`` (the default, where the scaled variety is a whole
+    number quotient) the variety term is 1 for the providers with the most
+    procedures when the maximum exceeds the minimum, else 0; with
+    ``"continuous"`` it is the fractional scaled value.
     """
     b = with_bounds(profile, PROFILE_MEASURES)
     if config.variety == "step":
