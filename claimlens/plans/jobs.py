@@ -50,7 +50,7 @@ def ingest_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse CSV files kept as text lines into typed raw rows and append them to claims_raw."""
     path = table_path(data_dir, CSV_LINES)
     store = run_store(spark, path, name="csv")
-    parsed = store.overwrite(raw_source.parse_csv_lines(spark.read.parquet(path)), "csv_parsed")
+    parsed = store.overwrite(raw_source.parse_csv_lines(raw_source.spread(spark.read.parquet(path))), "csv_parsed")
     per_file = parsed.groupBy("file_name").count().collect()
     for row in per_file:
         log.info("file %s: %d rows", row["file_name"], row["count"])
@@ -95,7 +95,7 @@ def quarantine_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored column: missing, unconformable and distinct values."""
-    return quality.raw_quality_report(spark.read.parquet(table_path(data_dir, EXTRACT)))
+    return quality.raw_quality_report(raw_source.spread(spark.read.parquet(table_path(data_dir, EXTRACT))))
 
 
 def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

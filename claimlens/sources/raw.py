@@ -40,6 +40,20 @@ def conform(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's parallelism when its scan yields fewer splits.
+
+    A delivery in one unsplittable file (one Parquet row group, a compressed
+    CSV) scans as a single task; conforming 43 columns per row is the heavy
+    part of loading, so such input is spread before it. Input that already
+    has at least as many splits as cores is left as it is: no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivery as stored: Parquet when the name ends in .parquet (any case), else headed CSV text."""
     if path.rstrip("/").lower().endswith(".parquet"):
@@ -55,12 +69,12 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest(spark: SparkSession, path: str) -> DataFrame:
     """Load a claim delivery into the typed 43-column raw layout, repeats kept."""
-    return conform(read_delivery(spark, path))
+    return conform(spread(read_delivery(spark, path)))
 
 
 def ingest_late(spark: SparkSession, path: str) -> DataFrame:
     """Load a late delivery into the raw layout, keeping its batch and receipt time."""
-    df = read_delivery(spark, path)
+    df = spread(read_delivery(spark, path))
     keep = tuple(c for c in ("received_ts", "source_batch") if c in df.columns)
     return conform(df, keep=keep)
 
