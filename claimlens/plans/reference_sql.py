@@ -484,6 +484,28 @@ RAW_QUALITY_REPORT = (
     + ") ORDER BY pos"
 )
 
+# One CSV field followed by its comma: a quoted field (doubled quotes inside) or plain text.
+CSV_FIELD = '("(?:[^"]|"")*"|[^,]*),'
+
+
+def _csv_column(name: str, dtype) -> str:
+    kind = dtype.simpleString()
+    kind = "money" if kind.startswith("decimal") else kind
+    pos = f"list_position(header, '{name}')"
+    return _conformed_column(name, kind, f"CASE WHEN {pos} > 0 THEN fields[{pos}] END")
+
+
+INGEST_CSV_DELIVERY = (
+    "WITH parsed AS (SELECT file_name, line_no, line, list_transform(regexp_extract_all(line || ',', '"
+    + CSV_FIELD.replace("'", "''")
+    + "', 1), lambda f: CASE WHEN f LIKE '\"%' THEN replace(f[2:-2], '\"\"', '\"') ELSE f END) AS fields "
+    "FROM claim_csv_lines), "
+    "headers AS (SELECT file_name, list_transform(fields, lambda x: lower(x)) AS header FROM parsed WHERE line_no = 1), "
+    "data AS (SELECT p.fields, h.header FROM parsed p JOIN headers h ON p.file_name = h.file_name "
+    "WHERE p.line_no > 1 AND p.line <> '') "
+    "SELECT " + ", ".join(_csv_column(n, t) for n, t in RAW_COLUMNS) + " FROM data"
+)
+
 # Final results of the stream jobs once the whole table has arrived.
 STREAM_RULE_FLAGS = f"""WITH {RAW_CTE}
 SELECT clm_id,
@@ -535,6 +557,7 @@ QUERIES: dict[str, str] = {
     "ingest_restart": INGEST_EXTRACT,
     "stream_ingest_extract": INGEST_EXTRACT,
     "ingest_late_delivery": INGEST_LATE_DELIVERY,
+    "ingest_csv_delivery": INGEST_CSV_DELIVERY,
     "header_drift_report": HEADER_DRIFT_REPORT,
     "dataset_preview": DATASET_PREVIEW,
     "key_audit": KEY_AUDIT,
