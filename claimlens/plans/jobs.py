@@ -14,7 +14,8 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches
 from claimlens.plans.late_runs import late_merge
@@ -30,10 +31,14 @@ log = logging.getLogger("claimlens")
 
 
 def load_rows(store: TableStore, df: DataFrame, table: str) -> tuple[DataFrame, int]:
-    """Append ``df`` to ``table`` and return the committed table and the rows loaded."""
-    before = store.read(table).count() if store.exists(table) else 0
-    result = store.append(df, table)
-    loaded = result.count() - before
+    """Append ``df`` to ``table`` and return the committed table and the rows loaded.
+
+    The rows are counted by an observation on the write itself, so the count
+    costs no extra pass over the data.
+    """
+    observation = Observation("load")
+    result = store.append(df.observe(observation, F.count(F.lit(1)).alias("rows")), table)
+    loaded = int(observation.get["rows"])
     log.info("loaded %d rows into %s", loaded, table)
     return result, loaded
 
