@@ -40,18 +40,25 @@ def conform(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 
+# Below this estimated size a single-split input is conformed where it is:
+# spreading it would cost more than the work it shares out.
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the session's parallelism when its scan yields fewer splits.
 
     A delivery in one unsplittable file (one Parquet row group, a compressed
     CSV) scans as a single task; conforming 43 columns per row is the heavy
-    part of loading, so such input is spread before it. Input that already
-    has at least as many splits as cores is left as it is: no shuffle.
+    part of loading, so such input is spread before it when it is larger than
+    :data:`SPREAD_MIN_BYTES`. Input that already has at least as many splits
+    as cores is left as it is: no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
