@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, similarity:
     shared = work.keep(shared_keys(docs.select("text"), _entries(size)).distinct(), "shared")
 
     sizes = rows.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"))
-    enough = (F.col("m") * 100 >= F.col("n") * similarity)
+    enough = F.col("m") * 100 >= F.col("n") * similarity
     likely = shared.groupBy("node").agg(F.count("*").alias("m")).join(sizes, "node").where(enough)
     shared = work.keep(shared.join(likely.select("node", "n"), "node"), "likely")
     work.drop("shared")

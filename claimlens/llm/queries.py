@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import embedding_dedup, jaccard_join, language_id, quality, token_records, toxicity, warc
+from claimlens.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    quality,
+    sentencepiece_codec,
+    token_records,
+    toxicity,
+    warc,
+)
 from claimlens.llm.labelled import remainder
 from claimlens.llm.workspace import Workspace
 
@@ -30,6 +41,27 @@ def _test_rows(modulus: int, value: int) -> Column:
     return F.coalesce(remainder(modulus) == value, F.lit(False))
 
 
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, up to two edits, a line elsewhere."""
+    docs = table(spark, data_dir, "documents")
+    return line_dedup.dedup_lines(docs, Workspace(spark, "lines")).select("doc_id", "removed_lines", "text")
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """docs with the piece ids of their text, their number, and whether decoding gives the text back."""
+    model = sentencepiece_codec.load_model(tokenizer_path("piece_bpe_32k.model"))
+    encoded = sentencepiece_codec.encode(docs, model, Workspace(docs.sparkSession, "pieces"))
+    decoded = sentencepiece_codec.decode(encoded, model)
+    same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
+    return decoded.select(*docs.columns, "ids", F.size("ids").alias("n_tokens"), same)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of all documents, and whether they decode to the same text."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs).select("doc_id", "n_tokens", "round_trip", "ids")
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents, written as binary records and read back: place, number and checksum."""
     docs = table(spark, data_dir, "documents")
@@ -82,3 +114,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document that shares three quarters of its five-word shingles with another."""
     found = jaccard_join.near_duplicates(table(spark, data_dir, "documents"), Workspace(spark, "shingles"))
     return found.select("doc_id", "n_shingles", "component_id", "keep")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and the share of it that they hold."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontamination.find_benchmark_items(docs, benchmark).select("doc_id", "item_id", "covered")
