@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.workspace import Workspace
@@ -54,34 +54,46 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
 
 
 def components_by_keys(
-    keys: DataFrame, verify: Callable[[DataFrame], DataFrame], work: Workspace, name: str
+    keys: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    work: Workspace,
+    name: str,
+    may_link: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """(node, component) for the nodes linked with another one.
 
     ``keys`` has columns key and node; linked nodes share at least one key.
     ``verify`` takes distinct pairs (a, b) and returns those that are linked.
+    With ``may_link``, keys has a third column, detail: nodes are only compared
+    under a key where may_link holds for their details, and the nodes with the
+    smallest details are the first pivots.
     """
+    if may_link is None:
+        keys = keys.withColumn("detail", F.lit(0))
     labels = None
     for turn in range(PIVOT_ROUNDS + 1):
         if labels is None:
-            members = keys.select("key", "node", F.col("node").alias("component"))
+            members = keys.withColumn("component", F.col("node"))
         else:
-            known = F.coalesce("component", "node").alias("component")
-            members = keys.join(labels, "node", "left").select("key", "node", known)
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "component")
+            members = keys.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = members.select("key", "node", "detail", "component")
         spread = [F.min("component").alias("low"), F.max("component").alias("high")]
+        other = [F.col(c).alias(f"other_{c}") for c in ("node", "detail", "component")]
         if turn < PIVOT_ROUNDS:
-            open_keys = members.groupBy("key").agg(*spread, F.min(order).alias("pivot")).where("low < high")
-            found = members.join(open_keys, "key").where(F.col("component") != F.col("pivot.component"))
-            pairs = found.select(F.col("pivot.node").alias("p"), F.col("node").alias("q"))
+            first = [F.col("detail").alias("least")] if turn == 0 else []
+            order = F.struct(*first, F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "detail", "component")
+            pivots = members.groupBy("key").agg(*spread, F.min(order).alias("pivot")).where("low < high")
+            others = pivots.select("key", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("node", "detail", "component")])
+            different = F.col("component") != F.col("other_component")
         else:
             open_keys = members.groupBy("key").agg(*spread).where("low < high").select("key")
-            left = members.join(open_keys, "key")
-            right = left.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-            pairs = left.join(right, "key").where("component < other_component")
-            pairs = pairs.select(F.col("node").alias("p"), F.col("other").alias("q"))
-        pairs = pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
-        linked = work.keep(verify(pairs).select("a", "b"), f"{name}-links-{turn}")
+            members = members.join(open_keys, "key")
+            others = members.select("key", *other)
+            different = F.col("component") < F.col("other_component")
+        possible = may_link(F.col("detail"), F.col("other_detail")) if may_link else F.lit(True)
+        pairs = members.join(others, (members["key"] == others["key"]) & different & possible)
+        pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        linked = work.keep(verify(pairs.distinct()).select("a", "b"), f"{name}-links-{turn}")
         if labels is not None:
             linked = linked.union(labels.select("node", "component").toDF("a", "b"))
         labels = connected_components(linked, work, f"{name}-turn-{turn}")

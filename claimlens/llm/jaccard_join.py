@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import components_by_keys
@@ -32,6 +32,7 @@ from claimlens.llm.workspace import Workspace
 
 # A shingle in more sets than this counts as frequent.
 FREQUENT = 128
+_KEY_COLUMNS = ["key", "node", "n", "private", "most"]
 # Texts hashed at a time.
 _ROWS = 500
 
@@ -75,11 +76,15 @@ def _band(n: int) -> int:
     return int(math.log(n) / math.log(1.34))
 
 
-def index_keys(tokens: np.ndarray, counts: np.ndarray, n: int, similarity: int, frequent: int = FREQUENT) -> np.ndarray:
+def index_keys(
+    tokens: np.ndarray, counts: np.ndarray, n: int, similarity: int, frequent: int = FREQUENT
+) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of a set of n shingles, of which ``tokens`` are shared ones in rare-to-frequent order.
 
     ``counts`` says in how many sets each token is. Any two sets that link have
-    a key in common.
+    a key in common under which neither set's limit is below the size of their
+    intersection. The limit is the second result: the first shingle in common
+    leaves only those after it.
     """
     private = n - len(tokens)
     prefix = n - -(-similarity * n // 100) + 1
@@ -101,8 +106,10 @@ def index_keys(tokens: np.ndarray, counts: np.ndarray, n: int, similarity: int,
             if not same.any():
                 break
             keys.append(mix(mix(often[:-gap][same] + np.uint64(band)) + often[gap:][same]))
-    rare = tokens[:longest][counts[:longest] <= frequent]
-    return np.unique(np.concatenate([mix(rare), *keys]))
+    rare = np.flatnonzero(counts[:longest] <= frequent)
+    pairs = np.unique(np.concatenate(keys))
+    limits = np.concatenate([len(tokens) - rare, np.full(len(pairs), len(tokens))])
+    return np.concatenate([mix(tokens[rare]), pairs]), limits
 
 
 def _index_rows(similarity: int):
@@ -112,8 +119,10 @@ def _index_rows(similarity: int):
                 pairs = ranked.values.flatten()
                 counts = pairs[0].to_numpy(zero_copy_only=False)
                 tokens = pairs[1].to_numpy(zero_copy_only=False).view(np.uint64)
-                keys = index_keys(tokens, counts, n.as_py(), similarity).view(np.int64)
-                yield pa.record_batch([pa.array(keys), pa.array(np.full(len(keys), node.as_py()))], names=["key", "node"])
+                keys, limits = index_keys(tokens, counts, n.as_py(), similarity)
+                same = [np.full(len(keys), x, np.int64) for x in (node.as_py(), n.as_py(), n.as_py() - len(tokens))]
+                columns = [pa.array(x) for x in (keys.view(np.int64), *same, limits.astype(np.int64))]
+                yield pa.record_batch(columns, names=_KEY_COLUMNS)
 
     return run
 
@@ -132,12 +141,12 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, similarity:
         _set_rows(size), "doc_id long, row_key long, n_shingles long, node long"
     )
     rows = work.keep(rows, "rows")
-    shared = work.keep(shared_keys(docs.select("text"), _entries(size)).distinct(), "shared")
+    shared = work.keep(shared_keys(docs.select("text"), _entries(size)), "shared")
 
     sizes = rows.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"))
     enough = F.col("m") * 100 >= F.col("n") * similarity
     likely = shared.groupBy("node").agg(F.count("*").alias("m")).join(sizes, "node").where(enough)
-    shared = work.keep(shared.join(likely.select("node", "n"), "node"), "likely")
+    shared = work.keep(shared.join(likely.select("node", "n"), "node").distinct(), "likely")
     work.drop("shared")
     often = shared.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
     ranked = F.sort_array(F.collect_list(F.struct("count", "key"))).alias("ranked")
@@ -150,7 +159,13 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, similarity:
     classes = sets.groupBy("alike").agg(F.min("node").alias("head"), F.count("*").alias("members"))
     alike = work.keep(sets.select("node", "n", "m", "alike").join(classes, "alike"), "alike")
     heads = work.keep(sets.join(alike.where("node = head").select("node"), "node"), "heads")
-    keys = work.keep(heads.select("node", "n", "ranked").mapInArrow(_index_rows(similarity), "key long, node long"), "keys")
+    keys = heads.select("node", "n", "ranked").mapInArrow(_index_rows(similarity), ", ".join(f"{c} long" for c in _KEY_COLUMNS))
+    # The set with the fewest shingles of its own is the likeliest to link with many others.
+    detail = F.struct("private", "n", "most").alias("detail")
+    keys = work.keep(keys.select("key", "node", detail), "keys")
+
+    def may_link(a: Column, b: Column) -> Column:
+        return F.least(a["most"], b["most"]) * (100 + similarity) >= (a["n"] + b["n"]) * similarity
 
     def verify(pairs: DataFrame) -> DataFrame:
         a = heads.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"), F.col("n").alias("a_n"))
@@ -159,7 +174,7 @@ def near_duplicates(docs: DataFrame, work: Workspace, size: int = 5, similarity:
         both = both.withColumn("common", F.size(F.array_intersect("a_tokens", "b_tokens")))
         return both.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * similarity)
 
-    groups = components_by_keys(keys, verify, work, "join")
+    groups = components_by_keys(keys, verify, work, "join", may_link)
     # Members of a class link with each other if their own shingles are few, or through what the head links with.
     mutual = F.col("m") * 100 >= (F.col("n") * 2 - F.col("m")) * similarity
     linked = alike.join(groups.withColumnRenamed("node", "head"), "head", "left")
