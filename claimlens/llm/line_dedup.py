@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +113,18 @@ def _entries(edits: int, least: int):
     return run
 
 
+def parities(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For 64 classes of byte pairs, whether a line holds an odd number of them, as bits.
+
+    One edit replaces at most two pairs by two others, so it changes at most four bits.
+    """
+    bits = np.zeros(len(data) + 1, np.uint64)
+    pairs = data[:-1].astype(np.uint64) << np.uint64(8) | data[1:]
+    bits[1:-1] = np.uint64(1) << (mix(pairs) >> np.uint64(58))
+    total = np.bitwise_xor.accumulate(bits)
+    return total[end - 1] ^ total[begin]
+
+
 def _candidate_lines(table: np.ndarray, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,8 +133,9 @@ def _candidate_lines(table: np.ndarray, least: int):
                 names, first = np.unique(_names(data, begin, end), return_index=True)
                 wanted = may_hold(table, names)
                 lines = [data[begin[i] : end[i]].tobytes() for i in first[wanted]]
-                columns = [pa.array(names[wanted].view(np.int64)), pa.array(lines, pa.binary())]
-                yield pa.record_batch(columns, names=["node", "line"])
+                bits = parities(data, begin[first[wanted]], end[first[wanted]])
+                columns = [pa.array(names[wanted].view(np.int64)), pa.array(lines, pa.binary()), pa.array(bits.view(np.int64))]
+                yield pa.record_batch(columns, names=["node", "line", "parities"])
 
     return run
 
@@ -136,14 +149,18 @@ def line_groups(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int
     """(node, component) for the lines that have a different line within ``edits`` edits; a node is xxhash64(line)."""
     keys = work.keep(shared_keys(docs.select("text"), _entries(edits, least)).distinct(), "keys")
     table = bit_table(keys.select("node").distinct(), "node")
-    lines = docs.select("text").mapInArrow(_candidate_lines(table, least), "node long, line binary")
-    lines = work.keep(lines.groupBy("node").agg(F.first("line").alias("line")), "lines")
+    lines = docs.select("text").mapInArrow(_candidate_lines(table, least), "node long, line binary, parities long")
+    lines = work.keep(lines.groupBy("node").agg(F.first("line").alias("line"), F.first("parities").alias("detail")), "lines")
+    keys = work.keep(keys.join(lines.select("node", "detail"), "node").select("key", "node", "detail"), "detailed-keys")
+
+    def may_link(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= 4 * edits
 
     def verify(pairs: DataFrame) -> DataFrame:
-        a, b = lines.toDF("a", "a_line"), lines.toDF("b", "b_line")
+        a, b = (lines.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").where(_close("a_line", "b_line", F.lit(edits)))
 
-    return components_by_keys(keys, verify, work, "lines")
+    return components_by_keys(keys, verify, work, "lines", may_link)
 
 
 def dedup_lines(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:
