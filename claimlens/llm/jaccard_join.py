@@ -84,7 +84,7 @@ def index_keys(
     ``counts`` says in how many sets each token is. Any two sets that link have
     a key in common under which neither set's limit is below the size of their
     intersection. The limit is the second result: the first shingle in common
-    leaves only those after it.
+    leaves only those after it, and if it is frequent, only frequent ones.
     """
     private = n - len(tokens)
     prefix = n - -(-similarity * n // 100) + 1
@@ -108,7 +108,7 @@ def index_keys(
             keys.append(mix(mix(often[:-gap][same] + np.uint64(band)) + often[gap:][same]))
     rare = np.flatnonzero(counts[:longest] <= frequent)
     pairs = np.unique(np.concatenate(keys))
-    limits = np.concatenate([len(tokens) - rare, np.full(len(pairs), len(tokens))])
+    limits = np.concatenate([len(tokens) - rare, np.full(len(pairs), np.count_nonzero(counts > frequent))])
     return np.concatenate([mix(tokens[rare]), pairs]), limits
 
 
