@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.hashing import SubstringHasher, lower_case_table, mix, text_bytes
+from claimlens.llm.hashing import SubstringHasher, lower_case_table, mix, text_bytes, text_slices
 from claimlens.llm.membership import bit_table, may_hold
 
 WINDOW = 5
@@ -28,7 +28,6 @@ UNITS = (
     "ounce ounces ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
     "weeks month months year years cent cents dollar dollars euro euros percent degrees watt watts volt volts"
 ).split()
-_ROWS = 300
 
 _WINDOWS = "key long, place int, slots array<long>"
 
@@ -94,8 +93,7 @@ def _window_rows(schema: str, filter_table: np.ndarray | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS)
+            for part in text_slices(batch):
                 key, row, place, slots = windows(part["text"])
                 if filter_table is not None:
                     some = may_hold(filter_table, key)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,10 +44,11 @@ class SubstringHasher:
 
     def __init__(self, data: np.ndarray, fold: np.ndarray | None = None):
         n = len(data) + 1
-        if SubstringHasher._cache is None or len(SubstringHasher._cache[0]) < n:
-            size = max(n, _BLOCK + 1)
-            SubstringHasher._cache = _powers(_BASE, size), _powers(_INVERSE, size)
+        if SubstringHasher._cache is None:
+            SubstringHasher._cache = _powers(_BASE, 2 * _BLOCK), _powers(_INVERSE, 2 * _BLOCK)
         up, self._down = SubstringHasher._cache
+        if len(up) < n:
+            up, self._down = _powers(_BASE, n), _powers(_INVERSE, n)
         codes = mix(np.arange(1, 257, dtype=np.uint64))
         terms = (codes if fold is None else codes[fold])[data]
         terms *= up[: n - 1]
@@ -75,6 +77,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about a megabyte of text, so that long texts don't add up in memory."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    piece = np.maximum.accumulate((np.cumsum(sizes) - sizes // 2) // _BLOCK) if len(sizes) else sizes
+    cuts = np.concatenate([[0], np.flatnonzero(piece[1:] != piece[:-1]) + 1, [len(sizes)]])
+    for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def _blocks(data: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about a megabyte that cut no word, so memory stays bounded for long texts."""
     start = 0

@@ -26,15 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import components_by_keys
-from claimlens.llm.hashing import mix, shingles, word_hashes
+from claimlens.llm.hashing import mix, shingles, text_slices, word_hashes
 from claimlens.llm.shared_keys import shared_keys
 from claimlens.llm.workspace import Workspace
 
 # A shingle in more sets than this counts as frequent.
 FREQUENT = 128
 _KEY_COLUMNS = ["key", "node", "n", "private", "most"]
-# Texts hashed at a time.
-_ROWS = 500
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,15 +44,10 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, n
     return found, sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for start in range(0, batch.num_rows, _ROWS):
-        yield batch.slice(start, _ROWS)
-
-
 def _set_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch):
                 _, sizes, names = shingle_sets(part["text"], size)
                 columns = [part["doc_id"], part["row_key"], pa.array(sizes, pa.int64()), pa.array(names.view(np.int64))]
                 yield pa.record_batch(columns, names=["doc_id", "row_key", "n_shingles", "node"])
@@ -64,7 +57,7 @@ def _set_rows(size: int):
 
 def _entries(size: int):
     def run(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in _slices(batch):
+        for part in text_slices(batch):
             found, sizes, names = shingle_sets(part["text"], size)
             yield found, np.repeat(names, sizes)
 

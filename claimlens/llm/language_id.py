@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.hashing import lower_case_table, text_bytes
+from claimlens.llm.hashing import lower_case_table, text_bytes, text_slices
 
 # Labelled texts that the classifiers are fitted on.
 SAMPLE_ROWS = 10_000
@@ -25,7 +25,6 @@ GRAM = 4
 GRAM_BITS = 16
 MOST_BITS = 31
 UNDETERMINED = "und"
-_ROWS = 300
 
 
 def _fold_table() -> np.ndarray:
@@ -116,8 +115,7 @@ def fit(languages: list[str], counts: np.ndarray) -> LanguageModel:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS):
-            part = batch.slice(start, _ROWS)
+        for part in text_slices(batch):
             numbers, counts = grams(part["text"])
             names = np.repeat(np.array(part["lang"].to_pylist(), object), counts)
             for name in set(part["lang"].to_pylist()):
@@ -148,8 +146,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             names, scores, close = [], [np.zeros(0)], [np.zeros(0, bool)]
-            for start in range(0, len(texts), _ROWS):
-                name, score, near = model.decode(texts.slice(start, _ROWS))
+            for part in text_slices(pa.record_batch([texts], names=["text"])):
+                name, score, near = model.decode(part["text"])
                 names += name
                 scores.append(score)
                 close.append(near)

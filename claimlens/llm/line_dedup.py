@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.llm.components import components_by_keys
-from claimlens.llm.hashing import SubstringHasher, mix, text_bytes
+from claimlens.llm.hashing import SubstringHasher, mix, text_bytes, text_slices
 from claimlens.llm.membership import bit_table, may_hold
 from claimlens.llm.shared_keys import shared_keys
 from claimlens.llm.workspace import Workspace
@@ -29,7 +29,6 @@ from claimlens.llm.workspace import Workspace
 EDITS = 2
 # Shorter lines (headings, list marks, single words) repeat by nature and are left alone.
 LEAST_BYTES = 24
-_ROWS = 300
 # The seed of Spark's xxhash64, so that tasks name lines as SQL does.
 _SEED = 42
 
@@ -104,8 +103,8 @@ def line_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray, edits: int)
 
 def _entries(edits: int, least: int):
     def run(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for start in range(0, batch.num_rows, _ROWS):
-            data, begin, end = line_limits(batch["text"].slice(start, _ROWS), least)
+        for part in text_slices(batch):
+            data, begin, end = line_limits(part["text"], least)
             names, first = np.unique(_names(data, begin, end), return_index=True)
             for keys, lines in line_keys(data, begin[first], end[first], edits):
                 yield keys, names[lines]
@@ -128,8 +127,8 @@ def parities(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray
 def _candidate_lines(table: np.ndarray, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                data, begin, end = line_limits(batch["text"].slice(start, _ROWS), least)
+            for part in text_slices(batch):
+                data, begin, end = line_limits(part["text"], least)
                 names, first = np.unique(_names(data, begin, end), return_index=True)
                 wanted = may_hold(table, names)
                 lines = [data[begin[i] : end[i]].tobytes() for i in first[wanted]]

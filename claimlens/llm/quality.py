@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.hashing import SubstringHasher, lower_case_table, mix, text_bytes
+from claimlens.llm.hashing import SubstringHasher, lower_case_table, mix, text_bytes, text_slices
 from claimlens.llm.labelled import fit_logistic, labelled_sample, probability
 
 # Labelled texts that the model is fitted on.
 SAMPLE_ROWS = 8_000
 FEATURE_BITS = 18
-_ROWS = 300
 
 
 def _character_classes() -> np.ndarray:
@@ -127,8 +126,7 @@ def fit(numbers: np.ndarray, counts: np.ndarray, good: np.ndarray) -> QualityMod
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS):
-            part = batch.slice(start, _ROWS)
+        for part in text_slices(batch):
             numbers, counts = features(part["text"])
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(numbers))
             yield pa.record_batch([part["doc_id"], part["label"], lists], names=["doc_id", "label", "numbers"])
@@ -156,8 +154,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = [np.zeros(0)]
-            for start in range(0, len(texts), _ROWS):
-                values = model.values(*features(texts.slice(start, _ROWS)))
+            for part in text_slices(pa.record_batch([texts], names=["text"])):
+                values = model.values(*features(part["text"]))
                 parts.append(probability(values, model.slope, model.offset))
             yield pa.array(np.concatenate(parts))
 

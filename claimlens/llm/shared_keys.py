@@ -20,7 +20,9 @@ from claimlens.llm.hashing import mix
 from claimlens.llm.workspace import partitions
 
 # Entries a task packs at a time.
-SLICE_ENTRIES = 3_000_000
+SLICE_ENTRIES = 1_000_000
+# Key ranges per shuffle partition; a task resolves one at a time.
+_RANGES = 3
 
 _PACKED = "bucket int, keys binary, nodes binary, runs binary, marks binary, shared_keys binary, shared_nodes binary"
 
@@ -108,7 +110,7 @@ def shared_keys(rows: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
     and their nodes, both unsigned 64-bit. An entry may appear more than once
     in the result, when slices of the input repeat it.
     """
-    buckets = partitions(rows.sparkSession)
+    buckets = _RANGES * partitions(rows.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Entries] = []
