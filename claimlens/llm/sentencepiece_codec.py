@@ -32,7 +32,7 @@ from claimlens.llm.workspace import Workspace, partitions
 CHUNK = 50_000
 _NORMAL, _USER_DEFINED, _UNIGRAM, _BPE = 1, 4, 1, 2
 _UNKNOWN_PENALTY = 10.0
-_BATCH = 500
+_BATCH = 50
 
 
 def load_model(path: str) -> bytes:
@@ -205,9 +205,11 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK) -
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for texts in batches:
-            parts = [texts.slice(i, _BATCH).fill_null("").to_pylist() for i in range(0, len(texts), _BATCH)]
-            found = [pa.array(processor.encode(p, num_threads=1), pa.list_(pa.int32())) for p in parts]
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
+            found = [pa.array([], pa.list_(pa.int32()))]
+            for start in range(0, len(texts), _BATCH):
+                part = texts.slice(start, _BATCH).fill_null("").to_pylist()
+                found.append(pa.array(processor.encode(part, num_threads=1), pa.list_(pa.int32())))
+            yield pa.concat_arrays(found)
 
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
     whole = docs.where(~is_long).withColumn("ids", encode_whole("text"))
@@ -231,7 +233,10 @@ def decode(rows: DataFrame, model: bytes, column: str = "decoded") -> DataFrame:
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for ids in batches:
-            parts = [[x or [] for x in ids.slice(i, _BATCH).to_pylist()] for i in range(0, len(ids), _BATCH)]
-            yield pa.array([text for part in parts for text in processor.decode(part)], pa.string())
+            found = [pa.array([], pa.string())]
+            for start in range(0, len(ids), _BATCH):
+                part = [x or [] for x in ids.slice(start, _BATCH).to_pylist()]
+                found.append(pa.array(processor.decode(part), pa.string()))
+            yield pa.concat_arrays(found)
 
     return rows.withColumn(column, decode_ids("ids"))

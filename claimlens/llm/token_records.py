@@ -32,7 +32,7 @@ from claimlens.llm.files import create_file, open_file
 from claimlens.llm.workspace import Workspace, partitions
 
 _MASK = 0xA282EAD8
-_HEAD, _TAIL = struct.Struct("<QI"), struct.Struct("<I")
+_HEAD_BYTES, _TAIL_BYTES = 12, 4
 # Distinct words whose ids a task remembers.
 _REMEMBERED = 1_000_000
 # New words encoded as one text.
@@ -49,18 +49,18 @@ def masked(checksum: int) -> int:
 
 def frame(ids: bytes) -> bytes:
     size = struct.pack("<Q", len(ids))
-    return size + _TAIL.pack(masked(zlib.crc32(size))) + ids + _TAIL.pack(masked(zlib.crc32(ids)))
+    return size + struct.pack("<I", masked(zlib.crc32(size))) + ids + struct.pack("<I", masked(zlib.crc32(ids)))
 
 
 def unframe(record: bytes) -> bytes:
     """The ids of one record; a ValueError tells of damage."""
-    if len(record) < _HEAD.size + _TAIL.size:
+    if len(record) < _HEAD_BYTES + _TAIL_BYTES:
         raise ValueError("record is cut short")
-    size, check = _HEAD.unpack_from(record)
-    if check != masked(zlib.crc32(record[:8])) or size != len(record) - _HEAD.size - _TAIL.size:
+    size, check = struct.unpack_from("<QI", record)
+    if check != masked(zlib.crc32(record[:8])) or size != len(record) - _HEAD_BYTES - _TAIL_BYTES:
         raise ValueError("record length is damaged")
-    ids = record[_HEAD.size : -_TAIL.size]
-    if _TAIL.unpack(record[-_TAIL.size :])[0] != masked(zlib.crc32(ids)):
+    ids = record[_HEAD_BYTES : -_TAIL_BYTES]
+    if struct.unpack("<I", record[-_TAIL_BYTES :])[0] != masked(zlib.crc32(ids)):
         raise ValueError("record content is damaged")
     return ids
 

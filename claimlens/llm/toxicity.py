@@ -122,9 +122,21 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["stem", "toxic", "clean"])
 
 
-def choose(counts: list[tuple[str, int, int]], toxic: int, clean: int, least: float = 2.5) -> dict[str, float]:
-    """Weights of the beginnings that set toxic texts apart; one that a shorter choice covers is left out."""
+def surprise(t: int, c: int, share: float) -> float:
+    """How unlikely chance makes it that t of t + c texts are toxic, as a negative log, if a share of all are."""
+    rate = t / (t + c)
+    clean = (1 - rate) * math.log((1 - rate) / (1 - share)) if c else 0.0
+    return (t + c) * (rate * math.log(rate / share) + clean)
+
+
+def choose(counts: list[tuple[str, int, int]], toxic: int, clean: int, least: float = 4.0) -> dict[str, float]:
+    """Weights of the beginnings that set toxic texts apart; one that a shorter choice covers is left out.
+
+    With some 100,000 beginnings to choose from, only what chance would give once in a million counts.
+    """
     lexicon: dict[str, float] = {}
+    share = toxic / (toxic + clean) if toxic else 1.0
+    counts = [x for x in counts if surprise(*x[1:], share) >= math.log(1e6)]
     for stem, t, c in sorted(counts, key=lambda x: (len(x[0]), x[0])):
         weight = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
         if weight >= least and not any(stem[:n] in lexicon for n in range(2, len(stem))):
