@@ -9,11 +9,16 @@ from pyspark.sql import types as T
 from claimlens.config import MISSING_MARKERS
 
 # A plain or exponent decimal number written with ASCII digits, e.g. 12, -3.5, .5, 1.2E+2.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Decimal and exponent forms that decimal(38, 18) holds without rounding, so that whole numbers can be told apart.
+EXACT_PATTERN = (
+    r"^[+-]?([0-9]+\.?[0-9]{0,18}0*|\.[0-9]{1,18}0*)([eE]\+?[0-9]+)?\z"
+    r"|^[+-]?([0-9]+\.?[0-9]{0,9}0*|\.[0-9]{1,9}0*)[eE]-0*[0-9]\z"
+)
 # An ASCII integer, optionally followed by a decimal point and zeros, e.g. 12, -3, 12.0.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Exactly eight ASCII digits, the only accepted date text (yyyyMMdd).
-DATE_PATTERN = r"^[0-9]{8}$"
+DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def is_missing(c: Column) -> Column:
@@ -27,13 +32,13 @@ def null_missing(c: Column) -> Column:
 
 
 def _number(c: Column) -> Column:
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(T.DecimalType(38, 18)))
+    return F.when(c.rlike(EXACT_PATTERN), c.try_cast(T.DecimalType(38, 18)))
 
 
 def to_whole(c: Column, dtype: T.DataType) -> Column:
     """Exact whole-number value of the text in the range of ``dtype``, else null.
 
-    ``'12.0'`` is 12 and ``'1e1'`` is 10; ``'12.5'``, ``'x'`` and out-of-range values are null.
+    ``'12.0'`` is 12 and ``'1e1'`` is 10; ``'12.5'``, ``'1e-20'``, ``'x'`` and out-of-range values are null.
     """
     v = null_missing(c)
     plain = F.substring_index(v, ".", 1).try_cast(dtype)

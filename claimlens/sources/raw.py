@@ -114,9 +114,6 @@ def dataset_preview(df: DataFrame) -> DataFrame:
     return layout.crossJoin(F.broadcast(total))
 
 
-CSV_FIELDS = len(RAW_NAMES)
-
-
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Typed raw rows from CSV files kept as text lines (file_name, line_no, line).
 
@@ -126,7 +123,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     fields null. Parsing uses Spark's CSV reader expression, so it runs in the
     JVM and splits by lines across the cluster.
     """
-    width = max(CSV_FIELDS, 64)
+    # No header has more fields than it has commas, plus one; fields beyond the header have no name.
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    width = (lines.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
     struct = ", ".join(f"f{i} string" for i in range(width))
     options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": ""}
     parsed = lines.select(

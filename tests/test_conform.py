@@ -92,3 +92,21 @@ def test_csv_lines(spark):
     assert rows["A1"]["clm_id"] == 5
     assert rows["B2"]["prf_physn_npi_1"] == 1 and rows["B2"]["hcpcs_cd_1"] == "1"
     assert rows["B2"]["line_nch_pmt_amt_1"] is None and rows["B2"]["line_icd9_dgns_cd_1"] is None
+
+
+def test_wide_csv_files_keep_all_columns(spark):
+    extra = [f"note_{i}" for i in range(30)]
+    names = extra + list(RAW_NAMES)
+    # Values made up for the test: the last raw column stands in field 73.
+    lines = [("w.csv", 1, ",".join(names)), ("w.csv", 2, ",".join(["n"] * 30 + ["7"] * len(RAW_NAMES)))]
+    row = parse_csv_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")).first()
+    assert all(row[c] is not None for c in ("clm_id", "prf_physn_npi_1", "line_nch_pmt_amt_1", "line_icd9_dgns_cd_1"))
+
+
+def test_whole_numbers_are_exact(spark):
+    want = {
+        "12.0": 12, "1e1": 10, "1.5E+1": 15, "1200e-2": 12, ".0": 0, "-3.": -3, "12.00000000000000000000": 12,
+        "1e-20": None, "12.0000000000000000001": None, "12\n": None, "1.25e1": None, " 12": None,
+    }
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.n for r in df.select("t", to_whole(F.col("t"), T.LongType()).alias("n")).collect()} == want
