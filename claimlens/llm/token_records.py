@@ -38,7 +38,7 @@ _REMEMBERED = 1_000_000
 # New words encoded as one text.
 _JOINED = 200
 # Texts encoded at a time.
-_ROWS = 3000
+_ROWS = 10_000
 
 _INDEX = "shard int, record int, doc_id long, file string, offset long, length long, id_bytes int"
 
