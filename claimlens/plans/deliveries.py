@@ -1,68 +1,38 @@
-"""Scheduled processing of a late delivery against a warehouse of stage tables.
+"""Scheduled processing of late deliveries against a warehouse of stage tables.
 
-Each step leaves a durable marker in the warehouse. A restart after a stop
-skips the steps already recorded, so the delivery is appended to claims_raw
-once, and a delivery already applied is not applied again: running the job a
-second time returns the same tables.
+Every table names the deliveries that its rows came from, committed together
+with the rows. A restart after a stop therefore skips the steps already done,
+a delivery is never loaded twice, and running the job again returns the same
+tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import late as late_ops
-from claimlens.operators import quality
-from claimlens.plans.stages import ScoringRun, fingerprint
+from claimlens.plans import stages
+from claimlens.plans.late_runs import LATE_ROWS, LateMerge, load_late_rows
 from claimlens.schema import RAW_NAMES
-from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import TableStore
 
-LAYOUT_VERSION = "2"
-
-
-def warehouse_for(spark: SparkSession, extract_path: str) -> str:
-    """The stable warehouse folder for an extract (the same on every run over the same files)."""
-    return f"{work_root(spark)}/claimlens/warehouse-v{LAYOUT_VERSION}-{fingerprint(spark, extract_path)}"
-
-
-def ensure_base(spark: SparkSession, store: TableStore, extract_path: str) -> None:
-    """Load the extract and its accepted claims once, if the warehouse has none yet."""
-    if store.marker("base_loaded") is not None:
-        return
-    raw = store.overwrite(raw_source.ingest(spark, extract_path), "claims_raw")
-    store.overwrite(quality.accepted_claims(raw), "claims_accepted")
-    store.mark("base_loaded", {"extract": extract_path})
-
 
 def apply_delivery(spark: SparkSession, extract_path: str, late_path: str, warehouse: str | None = None) -> DataFrame:
-    """Header check, load, merge and rescore of one late delivery; returns calibrated claims_scored."""
-    store = TableStore(spark, warehouse or warehouse_for(spark, extract_path))
-    ensure_base(spark, store, extract_path)
-    delivery = f"delivery-{fingerprint(spark, late_path)}"
-    if store.marker(f"{delivery}-applied") is not None:
-        return store.read("claims_scored")
-
-    delivered = spark.read.parquet(late_path)
-    store.overwrite(raw_source.header_report(spark, delivered.columns), f"{delivery}-header_check")
-
-    conformed = raw_source.ingest_late(spark, late_path)
-    if store.marker(f"{delivery}-loaded") is None:
-        store.append(conformed.select(*RAW_NAMES), "claims_raw")
-        store.mark(f"{delivery}-loaded", {"delivery": late_path})
-
-    if store.marker(f"{delivery}-merged") is None:
-        late_rows = store.overwrite(conformed, f"{delivery}-conformed")
-        store.overwrite(late_ops.late_conflicts(late_rows), f"{delivery}-quarantine")
-        store.overwrite(late_ops.merge_late_claims(store.read("claims_accepted"), late_rows), "claims_merged")
-        store.mark(f"{delivery}-merged", {"delivery": late_path})
-
-    merged = store.read("claims_merged").select(*RAW_NAMES)
-    run = ScoringRun(merged, TableStore(spark, f"{store.root}/{delivery}-stages"))
-    scored = run.calibrated
-    store.overwrite(run.clean, "claims_clean")
-    store.overwrite(run.flags, "rule_flags")
-    store.overwrite(run.risk, "provider_risk")
-    result = store.overwrite(scored, "claims_scored")
-    store.mark(f"{delivery}-applied", {"delivery": late_path})
+    """Header check, load, merge and rescore of a late delivery; returns calibrated claims_scored.
+
+    The claims are those of the extract with all deliveries applied so far. A
+    claim's latest received row counts, so an older delivery may arrive last.
+    """
+    store = TableStore(spark, warehouse or stages.warehouse(spark, extract_path))
+    base = stages.open_run(spark, extract_path, store)
+    delivered = raw_source.read_delivery(spark, late_path)
+    delivery = stages.fingerprint(spark, late_path)
+    store.append(raw_source.header_report(spark, delivered.columns), "header_checks", delivery)
+    load_late_rows(spark, store, late_path)
+    if delivery not in store.sources("claims_raw"):
+        store.append(store.read(LATE_ROWS, delivery).select(*RAW_NAMES), "claims_raw", delivery)
+
+    merge = LateMerge(base, store.sources(LATE_ROWS), "current")
+    result = merge.rescored.publish_all()
+    merge.store.mark(f"applied-{delivery}", {"delivery": late_path})
     return result

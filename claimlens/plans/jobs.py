@@ -3,10 +3,9 @@
 The folder holds ``claim_extract.parquet`` (the claim extract),
 ``claim_extract_late.parquet`` (a later delivery with a drifted header) and
 ``claim_csv_lines.parquet`` (CSV files kept as text lines). Jobs that score
-claims share one :class:`~claimlens.plans.stages.ScoringRun` per input within
-a session, so a dashboard's reports all come from the same scored run.
-Intermediate and stage tables go to the shared folder named by
-``spark.checkpoint.dir``.
+claims share one :class:`~claimlens.plans.stages.ScoringRun` per extract: its
+tables last in the shared folder named by ``spark.checkpoint.dir``, so a new
+session's reports read the stored run instead of repeating it.
 """
 
 from __future__ import annotations
@@ -19,7 +18,17 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches
 from claimlens.plans.late_runs import late_merge
-from claimlens.plans.stages import CSV_LINES, EXTRACT, LATE, ScoringRun, extract_run, run_store, table_path
+from claimlens.plans.stages import (
+    CSV_LINES,
+    EXTRACT,
+    LATE,
+    ScoringRun,
+    extract_run,
+    fingerprint,
+    open_run,
+    table_path,
+    warehouse,
+)
 from claimlens.schema import RAW_NAMES, STAGE_TABLES
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import TableStore, create_tables
@@ -30,45 +39,49 @@ log = logging.getLogger("claimlens")
 # Loading ------------------------------------------------------------------
 
 
-def load_rows(store: TableStore, df: DataFrame, table: str) -> tuple[DataFrame, int]:
-    """Append ``df`` to ``table`` and return the committed table and the rows loaded.
+def load_rows(store: TableStore, df: DataFrame, table: str, source: str | None = None) -> tuple[DataFrame, int]:
+    """Append ``df`` to ``table``; returns its committed rows and how many were loaded.
 
+    Rows of a ``source`` that the table already holds are not loaded again.
     The rows are counted by an observation on the write itself, so the count
     costs no extra pass over the data.
     """
+    if source is not None and source in store.sources(table):
+        log.info("%s already holds this delivery", table)
+        return store.read(table, source), 0
     observation = Observation("load")
-    result = store.append(df.observe(observation, F.count(F.lit(1)).alias("rows")), table)
+    result = store.append(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, source)
     loaded = int(observation.get["rows"])
     log.info("loaded %d rows into %s", loaded, table)
     return result, loaded
 
 
+def _warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, warehouse(spark, table_path(data_dir, EXTRACT)))
+
+
 def ingest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the claim extract into the typed 43-column claims_raw table, repeats kept."""
+    """Load the claim extract into the typed 43-column claims_raw table, repeats kept; returns its rows."""
     path = table_path(data_dir, EXTRACT)
-    store = run_store(spark, path, name="ingest")
-    table, _ = load_rows(store, raw_source.ingest(spark, path), "claims_raw")
-    return table
+    store = _warehouse(spark, data_dir)
+    return load_rows(store, raw_source.ingest(spark, path), "claims_raw", fingerprint(spark, path))[0]
 
 
 def ingest_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse CSV files kept as text lines into typed raw rows and append them to claims_raw."""
+    """Parse CSV files kept as text lines into typed raw rows and append them to claims_raw; returns them."""
     path = table_path(data_dir, CSV_LINES)
-    store = run_store(spark, path, name="csv")
-    parsed = store.overwrite(raw_source.parse_csv_lines(raw_source.spread(spark.read.parquet(path))), "csv_parsed")
-    per_file = parsed.groupBy("file_name").count().collect()
-    for row in per_file:
-        log.info("file %s: %d rows", row["file_name"], row["count"])
-    table, _ = load_rows(store, parsed.select(*RAW_NAMES), "claims_raw")
-    return table
+    store, source = _warehouse(spark, data_dir), fingerprint(spark, path)
+    parse = lambda: raw_source.parse_csv_lines(raw_source.spread(spark.read.parquet(path)))
+    parsed = store.derive("csv_parsed", source, parse)
+    store.derive("csv_file_rows", source, lambda: parsed.groupBy("file_name").count())
+    return load_rows(store, parsed.select(*RAW_NAMES), "claims_raw", source)[0]
 
 
 def ingest_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a late delivery with a drifted header into the raw layout and append it."""
+    """Load a late delivery with a drifted header into the raw layout and append it; returns its rows."""
     path = table_path(data_dir, LATE)
-    store = run_store(spark, path, name="late")
-    table, _ = load_rows(store, raw_source.ingest(spark, path), "claims_raw")
-    return table
+    store = _warehouse(spark, data_dir)
+    return load_rows(store, raw_source.ingest(spark, path), "claims_raw", fingerprint(spark, path))[0]
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,22 +235,18 @@ def calibrate_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_run(spark, data_dir).publish_scored(calibrated=True)
 
 
-def refresh(spark: SparkSession, extract_path: str, warehouse: str) -> ScoringRun:
-    """Run the whole flow from a raw extract into ``warehouse``, replacing every stage table.
+def refresh(spark: SparkSession, extract_path: str, root: str) -> ScoringRun:
+    """Run the whole flow from a raw extract into the folder ``root``, replacing every stage table.
 
     Each table is replaced atomically, so a reader sees a stage's previous or
     new complete contents; after a stop, running again finishes with the same
     tables.
     """
-    store = TableStore(spark, warehouse)
+    store = TableStore(spark, root, rebuild=True)
     create_tables(store, STAGE_TABLES)
-    raw = store.overwrite(raw_source.ingest(spark, extract_path), "claims_raw")
-    versions = store.overwrite(quality.row_versions(raw), "raw_versions")
-    store.overwrite(quality.key_audit(raw, versions), "key_audit")
-    store.overwrite(quality.quarantined_rows(raw, versions), "claims_quarantine")
-    accepted = store.overwrite(quality.accepted_claims(raw, versions), "claims_accepted")
-    run = ScoringRun(accepted, store)
-    run.raw, run.versions = raw, versions
+    run = open_run(spark, extract_path, store)
+    store.overwrite(quality.key_audit(run.raw, run.versions), "key_audit")
+    store.overwrite(quality.quarantined_rows(run.raw, run.versions), "claims_quarantine")
     run.publish_all()
     return run
 
@@ -245,15 +254,12 @@ def refresh(spark: SparkSession, extract_path: str, warehouse: str) -> ScoringRu
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scoring flow over the extract; returns the calibrated claims_scored table."""
     path = table_path(data_dir, EXTRACT)
-    store = run_store(spark, path, name="warehouse")
-    return refresh(spark, path, store.root).store.read("claims_scored")
+    return refresh(spark, path, warehouse(spark, path)).store.read("claims_scored")
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five dashboard tables from one full refresh; returns the kpis table."""
-    path = table_path(data_dir, EXTRACT)
-    store = run_store(spark, path, name="warehouse")
-    return refresh(spark, path, store.root).publish_reports()
+    """Write the five dashboard tables from the stored scoring run; returns the kpis table."""
+    return extract_run(spark, data_dir).publish_reports()
 
 
 # Reports --------------------------------------------------------------------

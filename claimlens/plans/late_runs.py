@@ -1,62 +1,59 @@
-"""Runs that merge a late delivery into the accepted claims and rescore them."""
+"""Runs that merge late deliveries into the accepted claims and rescore them."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.config import DEFAULT_CONFIG, ScoringConfig
 from claimlens.operators import late as late_ops
-from claimlens.plans.stages import LATE, ScoringRun, extract_run, fingerprint, table_path
+from claimlens.plans.stages import LATE, ScoringRun, digest, extract_run, fingerprint, table_path
 from claimlens.schema import RAW_NAMES
-from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
+from claimlens.sources.tables import TableStore
+
+# Conformed rows of every late delivery so far, with received_ts.
+LATE_ROWS = "late_rows"
+
+
+def load_late_rows(spark: SparkSession, store: TableStore, late_path: str) -> str:
+    """Add a delivery's conformed rows to the late rows, once; returns the delivery's id."""
+    delivery = fingerprint(spark, late_path)
+    if delivery not in store.sources(LATE_ROWS):
+        store.append(raw_source.ingest_late(spark, late_path), LATE_ROWS, delivery)
+    return delivery
 
 
 class LateMerge:
-    """A late delivery merged into a scoring run's accepted claims, and the rescored run."""
+    """Loaded late deliveries merged into a scoring run's accepted claims, and the rescored run.
+
+    All deliveries are merged together: the latest received row of a claim
+    wins, in whatever order they arrived. The tables go to ``folder`` beside
+    the tables of the base run.
+    """
 
-    def __init__(self, base: ScoringRun, late: DataFrame, config: ScoringConfig = DEFAULT_CONFIG):
+    def __init__(self, base: ScoringRun, deliveries: list[str], folder: str):
         self.base = base
-        self.late = late
-        self.config = config
-        self.store = base.store
+        self.late = reduce(DataFrame.unionByName, (base.store.read(LATE_ROWS, d) for d in deliveries))
+        self.source = digest(base.source, *sorted(deliveries))
+        self.store = TableStore(base.spark, f"{base.store.root}/{folder}")
 
     @cached_property
     def merged(self) -> DataFrame:
         """One row per clm_id after the upsert, with received_ts (null for extract rows)."""
-        self.store.overwrite(late_ops.late_conflicts(self.late), "late_quarantine")
-        return self.store.overwrite(late_ops.merge_late_claims(self.base.accepted, self.late), "claims_merged")
+        self.store.derive("late_quarantine", self.source, lambda: late_ops.late_conflicts(self.late))
+        build = lambda: late_ops.merge_late_claims(self.base.accepted, self.late)
+        return self.store.derive("claims_merged", self.source, build)
 
     @cached_property
     def rescored(self) -> ScoringRun:
         """The scoring stages recomputed over the merged claims, in their own tables."""
-        from claimlens.sources.tables import TableStore
-
-        store = TableStore(self.spark, f"{self.store.root}/merged")
-        return ScoringRun(self.merged.select(*RAW_NAMES), store, self.config)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.base.spark
-
-
-_MERGES: dict[tuple, LateMerge] = {}
+        return ScoringRun(self.merged.select(*RAW_NAMES), self.store, self.base.config, self.source)
 
 
 def late_merge(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> LateMerge:
-    """The merge of a folder's late delivery into its extract run, shared within a session."""
+    """What a folder's late delivery alone does to its extract's claims."""
     base = extract_run(spark, data_dir, config)
-    path = table_path(data_dir, LATE)
-    key = (id(spark), work_root(spark), base.store.root, fingerprint(spark, path), config)
-    merge = _MERGES.get(key)
-    if merge is None:
-        late = base.store.overwrite(raw_source.ingest_late(spark, path), "late_conformed")
-        merge = LateMerge(base, late, config)
-        _MERGES[key] = merge
-    return merge
-
-
-def forget_merges() -> None:
-    _MERGES.clear()
+    delivery = load_late_rows(spark, base.store, table_path(data_dir, LATE))
+    return LateMerge(base, [delivery], f"delivery-{delivery}")

@@ -1,4 +1,4 @@
-"""One scoring run: the stage tables computed once, written, and read back.
+"""One scoring run: the stage tables computed once, stored, and read by every later job.
 
 The stages read their inputs more than once (an aggregate and then a join
 back, whole-table bounds, the cutoff), so a single lazy plan would recompute
@@ -35,11 +35,19 @@ EXTRACT = "claim_extract.parquet"
 LATE = "claim_extract_late.parquet"
 CSV_LINES = "claim_csv_lines.parquet"
 
+# Raised when stored tables of an earlier release no longer fit.
+LAYOUT_VERSION = "3"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}"
 
 
+def digest(*parts: object) -> str:
+    """A short name for the given values."""
+    return hashlib.sha1(json.dumps([str(p) for p in parts]).encode()).hexdigest()[:16]
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key for input files: their paths, sizes and modification times."""
     fs = FileSystem(spark)
@@ -51,36 +59,45 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
                 parts.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
         else:
             parts.append((path, -1, -1))
-    return hashlib.sha1(json.dumps(sorted(parts)).encode()).hexdigest()[:16]
+    return digest(*sorted(parts))
 
 
-def run_store(spark: SparkSession, *inputs: str, name: str = "run") -> TableStore:
-    """A fresh table folder for one run over ``inputs``, under the shared work folder."""
-    key = fingerprint(spark, *inputs)
-    return TableStore(spark, f"{work_root(spark)}/claimlens/{name}-{key}-{uuid.uuid4().hex[:8]}")
+def warehouse(spark: SparkSession, extract_path: str) -> str:
+    """The lasting folder of an extract's tables: the same in every session, whatever the extract holds by now."""
+    return f"{work_root(spark)}/claimlens/warehouse-v{LAYOUT_VERSION}-{digest(extract_path)}"
 
 
 class ScoringRun:
-    """The scoring stages over one set of accepted claims (43 raw columns, one row per clm_id)."""
+    """The scoring stages over one set of accepted claims (43 raw columns, one row per clm_id).
 
-    def __init__(self, accepted: DataFrame, store: TableStore, config: ScoringConfig = DEFAULT_CONFIG):
+    ``source`` names what the accepted claims came from. A stage table that was
+    built from the same source and settings is read, any other is replaced, so
+    a new session goes on where an earlier one stopped. Without a source, every
+    table is built anew.
+    """
+
+    def __init__(
+        self, accepted: DataFrame, store: TableStore, config: ScoringConfig = DEFAULT_CONFIG, source: str | None = None
+    ):
         self.accepted = accepted
         self.store = store
         self.config = config
         self.spark = accepted.sparkSession
+        self.source = digest(source or uuid.uuid4(), config)
         self.raw: DataFrame | None = None
         self.versions: DataFrame | None = None
 
     @cached_property
     def clean(self) -> DataFrame:
         """The claims_clean table (features and provider baselines), written once."""
-        return self.store.overwrite(clean_claims(self.accepted), "claims_clean")
+        return self.store.derive("claims_clean", self.source, lambda: clean_claims(self.accepted))
 
     @cached_property
     def flagged(self) -> DataFrame:
         """Clean claims with the five rule flags and rule_count (internal wide table)."""
-        wide = rules.with_rules(self.clean, self.config)
-        return self.store.overwrite(wide.select(*CLEAN_NAMES, *RULE_NAMES, "rule_count"), "claims_flagged")
+        columns = [*CLEAN_NAMES, *RULE_NAMES, "rule_count"]
+        build = lambda: rules.with_rules(self.clean, self.config).select(*columns)
+        return self.store.derive("claims_flagged", self.source, build)
 
     @property
     def flags(self) -> DataFrame:
@@ -88,29 +105,35 @@ class ScoringRun:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self.store.overwrite(scoring.provider_profile(self.flagged), "provider_profile")
+        return self.store.derive("provider_profile", self.source, lambda: scoring.provider_profile(self.flagged))
 
     @cached_property
     def risk(self) -> DataFrame:
-        return self.store.overwrite(scoring.provider_risk(self.profile, self.config), "provider_risk")
+        return self.store.derive("provider_risk", self.source, lambda: scoring.provider_risk(self.profile, self.config))
 
-    @cached_property
-    def scored_wide(self) -> DataFrame:
-        """Flagged claims with anomaly_score and the fixed-threshold flag (internal wide table)."""
+    def _score(self) -> DataFrame:
         columns = self.flagged.columns
         components = scoring.score_components(self.flagged, self.risk, self.config, keep=columns)
         scored = scoring.score_claims(components, self.config, keep=columns)
-        wide = scored.select(*columns, "anomaly_score", "is_priority")
-        return self.store.overwrite(wide, "claims_scored_wide")
+        return scored.select(*columns, "anomaly_score", "is_priority")
+
+    @cached_property
+    def scored_wide(self) -> DataFrame:
+        """Flagged claims with anomaly_score and the fixed-threshold flag (internal wide table)."""
+        return self.store.derive("claims_scored_wide", self.source, self._score)
 
     @property
     def scored(self) -> DataFrame:
         """The claims_scored rows with the fixed 0.85 priority threshold."""
         return self.scored_wide.select(*SCORED_NAMES)
 
+    def _cutoff(self) -> DataFrame:
+        cut = scoring.score_cutoff(self.scored_wide, self.config.priority_quantile)
+        return self.spark.createDataFrame([(cut,)], "p_cut double")
+
     @cached_property
     def p_cut(self) -> float | None:
-        return scoring.score_cutoff(self.scored_wide, self.config.priority_quantile)
+        return self.store.derive("score_cutoff", self.source, self._cutoff).first()["p_cut"]
 
     @property
     def claims(self) -> DataFrame:
@@ -130,11 +153,12 @@ class ScoringRun:
         return self.clean
 
     def publish_flags(self) -> DataFrame:
-        return self.store.overwrite(self.flags, "rule_flags")
+        return self.store.derive("rule_flags", self.source, lambda: self.flags)
 
     def publish_scored(self, calibrated: bool = True) -> DataFrame:
-        frame = self.calibrated if calibrated else self.scored
-        return self.store.overwrite(frame, "claims_scored")
+        """The claims_scored table, with priority at the calibrated cutoff or at the fixed threshold."""
+        source = digest(self.source, "calibrated" if calibrated else "fixed")
+        return self.store.derive("claims_scored", source, lambda: self.calibrated if calibrated else self.scored)
 
     def publish_all(self) -> DataFrame:
         """Write claims_clean, rule_flags, provider_risk and calibrated claims_scored."""
@@ -146,32 +170,38 @@ class ScoringRun:
     def publish_reports(self, high_flag_min_rate: float = 0.90) -> DataFrame:
         """Write the dashboard tables of this run; returns the kpis table."""
         claims = self.claims
-        self.store.overwrite(reports.top_providers(self.risk), "top_providers")
-        self.store.overwrite(reports.state_trends(claims), "state_trends")
-        self.store.overwrite(reports.priority_queue(claims), "priority_queue")
-        self.store.overwrite(reports.high_flag_providers(self.risk, high_flag_min_rate), "high_flag_providers")
-        return self.store.overwrite(reports.kpis(claims), "kpis")
-
-
-_RUNS: dict[tuple, ScoringRun] = {}
+        tables = {
+            "top_providers": reports.top_providers(self.risk),
+            "state_trends": reports.state_trends(claims),
+            "priority_queue": reports.priority_queue(claims),
+            "high_flag_providers": reports.high_flag_providers(self.risk, high_flag_min_rate),
+            "kpis": reports.kpis(claims),
+        }
+        self.store.overwrite_all(tables, self.source)
+        return self.store.read("kpis")
+
+
+def open_run(spark: SparkSession, extract_path: str, store: TableStore, config: ScoringConfig = DEFAULT_CONFIG) -> ScoringRun:
+    """The scoring run over an extract with its tables in ``store``.
+
+    Tables already built from the extract as it is now are read; a changed
+    extract replaces them, and is added to claims_raw.
+    """
+    source = fingerprint(spark, extract_path)
+    if store.rebuild:
+        raw = store.derive("claims_raw", source, lambda: raw_source.ingest(spark, extract_path))
+    elif source in store.sources("claims_raw"):
+        raw = store.read("claims_raw", source)
+    else:
+        raw = store.append(raw_source.ingest(spark, extract_path), "claims_raw", source)
+    versions = store.derive("raw_versions", source, lambda: quality.row_versions(raw))
+    accepted = store.derive("claims_accepted", source, lambda: quality.accepted_claims(raw, versions))
+    run = ScoringRun(accepted, store, config, source)
+    run.raw, run.versions = raw, versions
+    return run
 
 
 def extract_run(spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT_CONFIG) -> ScoringRun:
-    """The scoring run over a folder's claim extract, shared by the jobs of one session."""
+    """The scoring run over a folder's claim extract, shared by all jobs and sessions."""
     path = table_path(data_dir, EXTRACT)
-    key = (id(spark), work_root(spark), fingerprint(spark, path), config)
-    run = _RUNS.get(key)
-    if run is None:
-        store = run_store(spark, path, name="extract")
-        raw = store.overwrite(raw_source.ingest(spark, path), "claims_raw")
-        versions = store.overwrite(quality.row_versions(raw), "raw_versions")
-        accepted = store.overwrite(quality.accepted_claims(raw, versions), "claims_accepted")
-        run = ScoringRun(accepted, store, config)
-        run.raw, run.versions = raw, versions
-        _RUNS[key] = run
-    return run
-
-
-def forget_runs() -> None:
-    """Drop the session's shared runs (the next job recomputes from the inputs)."""
-    _RUNS.clear()
+    return open_run(spark, path, TableStore(spark, warehouse(spark, path)), config)

@@ -14,8 +14,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class FileSystem:
@@ -33,6 +35,10 @@ class FileSystem:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def is_file(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file so that it appears complete or not at all."""
         p, fs = self._path(path)
@@ -66,11 +72,22 @@ class FileSystem:
 
 
 class TableStore:
-    """Named Parquet tables under one root folder, replaced or appended atomically."""
+    """Named Parquet tables under one root folder, replaced or appended atomically.
+
+    Rows can be written under the name of their ``source`` (a delivery, or the
+    inputs a table was built from). It is committed together with the rows, so
+    a restarted job sees what has been done by looking at the table itself.
+    One job at a time may write a table; any number may read it. Replaced data
+    folders stay for readers that still use them; ``replaced`` lists them.
+
+    With ``rebuild``, every derived table is built anew once, even if it is stored.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rebuild: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rebuild = rebuild
+        self._built: set[str] = set()
         self.fs = FileSystem(spark)
 
     def _manifests(self, name: str) -> str:
@@ -87,42 +104,78 @@ class TableStore:
         latest = max(numbers)
         return latest, json.loads(self.fs.read_text(f"{self._manifests(name)}/{latest}.json"))
 
+    def _parts(self, name: str) -> list[dict]:
+        current = self._current(name)
+        return current[1]["parts"] if current else []
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
-    def _commit(self, name: str, folders: list[str], schema_json: str, base: int) -> None:
+    def sources(self, name: str) -> list[str]:
+        """The sources of the table's rows, in the order they were added."""
+        return [part["source"] for part in self._parts(name) if part["source"] is not None]
+
+    def _commit(self, name: str, parts: list[dict], schema_json: str) -> None:
+        current = self._current(name)
         self.fs.mkdirs(self._manifests(name))
-        body = json.dumps({"folders": folders, "schema": schema_json, "committed": time.time()})
-        self.fs.write_text(f"{self._manifests(name)}/{base + 1}.json", body)
+        body = json.dumps({"parts": parts, "schema": schema_json, "committed": time.time()})
+        self.fs.write_text(f"{self._manifests(name)}/{current[0] + 1 if current else 1}.json", body)
 
-    def _write_folder(self, df: DataFrame, name: str) -> str:
+    def _write_part(self, df: DataFrame, name: str, source: str | None) -> dict:
         folder = f"{self.root}/{name}/data-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        return folder
+        return {"folder": folder, "source": source}
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
+    def overwrite(self, df: DataFrame, name: str, source: str | None = None) -> DataFrame:
         """Replace the table's contents with ``df``; returns the committed table."""
-        current = self._current(name)
-        folder = self._write_folder(df, name)
-        self._commit(name, [folder], df.schema.json(), current[0] if current else 0)
+        self.overwrite_all({name: df}, source)
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``df``'s rows to the table; returns the committed table."""
-        current = self._current(name)
-        folder = self._write_folder(df, name)
-        folders = (current[1]["folders"] if current else []) + [folder]
-        self._commit(name, folders, df.schema.json(), current[0] if current else 0)
+    def overwrite_all(self, tables: dict[str, DataFrame], source: str | None = None) -> None:
+        """Replace several tables: all are written first, then committed one right after the other."""
+        parts = {name: self._write_part(df, name, source) for name, df in tables.items()}
+        for name, df in tables.items():
+            self._commit(name, [parts[name]], df.schema.json())
+
+    def append(self, df: DataFrame, name: str, source: str | None = None) -> DataFrame:
+        """Add ``df``'s rows to the table, unless it already has rows of ``source``.
+
+        Returns the rows of that source, or the whole table without one.
+        """
+        if source is None or source not in self.sources(name):
+            part = self._write_part(df, name, source)
+            self._commit(name, [*self._parts(name), part], df.schema.json())
+        return self.read(name, source)
+
+    def derive(self, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table as built from ``source``: read if it is stored, else built and replaced."""
+        outdated = self.rebuild and name not in self._built
+        if outdated or self.sources(name) != [source]:
+            self.overwrite(build(), name, source)
+            self._built.add(name)
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
+    def publish(self, staged: str, name: str) -> DataFrame:
+        """Make the rows of the table ``staged`` the contents of ``name``, in one commit and without a copy."""
+        _, manifest = self._current(staged)
+        if self._parts(name) != manifest["parts"]:
+            self._commit(name, manifest["parts"], manifest["schema"])
+        return self.read(name)
+
+    def read(self, name: str, source: str | None = None) -> DataFrame:
+        """The table's rows, or those of one source."""
         current = self._current(name)
         if current is None:
             raise FileNotFoundError(f"table {name} has no committed contents under {self.root}")
-        from pyspark.sql.types import StructType
-
         schema = StructType.fromJson(json.loads(current[1]["schema"]))
-        return self.spark.read.schema(schema).parquet(*current[1]["folders"])
+        folders = [part["folder"] for part in current[1]["parts"] if source is None or part["source"] == source]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def replaced(self, name: str) -> list[str]:
+        """Data folders of the table that its current contents no longer use, oldest first."""
+        used = {part["folder"].rsplit("/", 1)[1] for part in self._parts(name)}
+        found = (n for n in self.fs.list_names(f"{self.root}/{name}") if n.startswith("data-") and n not in used)
+        return [f"{self.root}/{name}/{n}" for n in sorted(found)]
 
     def mark(self, name: str, payload: dict) -> None:
         """Record a durable marker (e.g. a delivery applied)."""

@@ -26,17 +26,23 @@ from claimlens.functions.features import coverage_months, patient_liability
 from claimlens.operators import quality, rules
 from claimlens.operators.cleaning import claim_features
 from claimlens.operators.scoring import residual_ratio
-from claimlens.plans.stages import EXTRACT, LATE, extract_run, fingerprint, table_path
+from claimlens.plans.stages import EXTRACT, LATE, digest, extract_run, fingerprint, table_path
 from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore
 
-STREAM_VERSION = "2"
+STREAM_VERSION = "3"
 
 
 def stream_location(spark: SparkSession, job: str, *inputs: str) -> str:
-    """The stable folder of a stream job over given inputs: checkpoint and sink live here."""
-    return f"{work_root(spark)}/claimlens/streams/{job}-v{STREAM_VERSION}-{fingerprint(spark, *inputs)}"
+    """The stable folder of a stream job over given inputs: checkpoint and sink live here.
+
+    A landing folder (or pattern) keeps its place however many files arrive in
+    it. A single file that was replaced is another delivery, with a place of its own.
+    """
+    fs = FileSystem(spark)
+    key = digest(*(fingerprint(spark, path) if fs.is_file(path) else path for path in inputs))
+    return f"{work_root(spark)}/claimlens/streams/{job}-v{STREAM_VERSION}-{key}"
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -46,11 +52,7 @@ def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame
     file stream needs a folder or a pattern.
     """
     schema = spark.read.parquet(path).schema
-    fs = FileSystem(spark)
-    p, hfs = fs._path(path)
-    source = path
-    if hfs.exists(p) and hfs.getFileStatus(p).isFile():
-        source = f"{path[:-1]}[{path[-1]}]"
+    source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark).is_file(path) else path
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
@@ -85,11 +87,9 @@ def run_batches(df: DataFrame, location: str, handle: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a partial earlier attempt."""
-    df.withColumn("_batch", F.lit(batch_id).cast(T.LongType())).write.mode("overwrite").parquet(
-        f"{folder}/batch={batch_id}"
-    )
+def write_batch(df: DataFrame, store: TableStore, name: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to a log; a batch that runs again after a stop is not added twice."""
+    store.append(df.withColumn("_batch", F.lit(batch_id).cast(T.LongType())), name, f"batch-{batch_id}")
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,11 +98,11 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_latest", latest).where(F.col("_batch") == F.col("_latest")).drop("_latest", "_batch")
 
 
-def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    fs = FileSystem(spark)
-    if not fs.exists(folder) or not [n for n in fs.list_names(folder) if n.startswith("batch=")]:
-        return spark.createDataFrame([], schema.add("_batch", T.LongType()))
-    return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*").drop("batch")
+def read_log(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
+    """All rows of a log so far; none before its first batch."""
+    if store.exists(name):
+        return store.read(name)
+    return store.spark.createDataFrame([], T.StructType([*schema, T.StructField("_batch", T.LongType())]))
 
 
 # Loading --------------------------------------------------------------------
@@ -115,22 +115,22 @@ def stream_ingest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_sink(raw_source.conform(read_stream(spark, path)), location)
 
 
-def restartable_load(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
-    """Load a delivery into ``claims_raw`` so that it can be stopped and restarted at any point.
+def restartable_load(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Load deliveries into ``claims_raw`` so that the job can be stopped and restarted at any point.
 
-    Progress is the stream checkpoint under the warehouse; a restart resumes
-    after the last committed micro-batch. The finished load is published to
-    the claims_raw table with one atomic manifest commit, so a reader never
-    sees a partial load as complete.
+    Micro-batches collect in a staging table, each committed with its number; a
+    restart resumes after the last one. When all that has arrived is loaded,
+    the staged rows become claims_raw in one commit, so a reader never sees a
+    partial load. Files that arrive later are added by the next run.
     """
-    store = TableStore(spark, warehouse)
-    done = store.marker("raw_load_published")
-    if done is not None:
-        return store.read("claims_raw")
-    staged = run_to_sink(raw_source.conform(read_stream(spark, path)), f"{warehouse}/raw_load")
-    table = store.overwrite(staged, "claims_raw")
-    store.mark("raw_load_published", {"source": path})
-    return table
+    store = TableStore(spark, root)
+    conformed = raw_source.conform(read_stream(spark, path))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, "raw_load", f"batch-{batch_id}")
+
+    run_batches(conformed, f"{root}/raw_load_progress", load, mode="append")
+    return store.publish("raw_load", "claims_raw")
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,19 +170,23 @@ def stream_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen arriving late rows against payment baselines frozen from the last full run.
 
-    The baselines are read once from the batch run's tables and joined to the
-    stream as static tables; they do not move as late rows arrive.
+    The baselines are taken from the batch run's tables when the stream first
+    starts and joined to it as static tables; they do not move as late rows
+    arrive, nor when the stream is restarted.
     """
-    run = extract_run(spark, data_dir)
-    baseline_path = f"{run.store.root}/frozen_baselines"
-    store = TableStore(spark, baseline_path)
-    providers = store.overwrite(
-        run.clean.select("prf_physn_npi_1", "provider_p95").where(F.col("prf_physn_npi_1").isNotNull()).distinct(),
-        "provider_baseline",
-    )
-    quartiles = store.overwrite(rules.procedure_quartiles_cents(run.clean), "procedure_quartiles")
-
     late_path = table_path(data_dir, LATE)
+    location = stream_location(spark, "screen", late_path, table_path(data_dir, EXTRACT))
+    store = TableStore(spark, f"{location}/baselines")
+
+    def provider_baseline() -> DataFrame:
+        claims = extract_run(spark, data_dir).clean
+        return claims.select("prf_physn_npi_1", "provider_p95").where(F.col("prf_physn_npi_1").isNotNull()).distinct()
+
+    def procedure_quartiles() -> DataFrame:
+        return rules.procedure_quartiles_cents(extract_run(spark, data_dir).clean)
+
+    providers = store.derive("provider_baseline", "frozen", provider_baseline)
+    quartiles = store.derive("procedure_quartiles", "frozen", procedure_quartiles)
     conformed = raw_source.conform(read_stream(spark, late_path), keep=("received_ts",))
     rows = conformed.where(F.col("clm_id").isNotNull()).withColumns(
         {
@@ -201,7 +205,6 @@ def stream_score_against_baseline(spark: SparkSession, data_dir: str) -> DataFra
         rules.mismatch_rule().alias("rule_mismatch"),
         rules.liability_rule().alias("rule_liability"),
     )
-    location = stream_location(spark, "screen", late_path, table_path(data_dir, EXTRACT))
     return run_to_sink(screened, location)
 
 
@@ -244,9 +247,9 @@ def stream_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("line_nch_pmt_amt_1").cast(T.DecimalType(28, 2)).alias("paid_total"),
         )
     )
-    log = f"{location}/updates"
-    run_batches(totals, location, lambda batch, batch_id: write_batch(batch, log, batch_id))
-    return latest_per_key(read_log(spark, log, PROVIDER_TOTALS), ["prf_physn_npi_1"])
+    store = TableStore(spark, location)
+    run_batches(totals, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id))
+    return latest_per_key(read_log(store, "updates", PROVIDER_TOTALS), ["prf_physn_npi_1"])
 
 
 DAILY_CLAIMS = T.StructType(
@@ -278,9 +281,9 @@ def stream_received_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select(day.alias("received_day"), "clm_id", "rows", "paid_total")
     )
-    log = f"{location}/updates"
-    run_batches(per_claim, location, lambda batch, batch_id: write_batch(batch, log, batch_id))
-    current = latest_per_key(read_log(spark, log, DAILY_CLAIMS), ["received_day", "clm_id"])
+    store = TableStore(spark, location)
+    run_batches(per_claim, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id))
+    current = latest_per_key(read_log(store, "updates", DAILY_CLAIMS), ["received_day", "clm_id"])
     return current.groupBy("received_day").agg(
         F.sum("rows").cast(T.LongType()).alias("rows"),
         F.count("clm_id").cast(T.LongType()).alias("distinct_claims"),
@@ -349,17 +352,15 @@ def stream_overlap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = table_path(data_dir, EXTRACT)
     location = stream_location(spark, "overlap", path)
-    seen_log = f"{location}/seen"
-    update_log = f"{location}/updates"
-    schema = raw_source.conform(spark.read.parquet(path)).schema
+    store = TableStore(spark, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, seen_log, batch_id)
-        seen = read_log(spark, seen_log, schema).where(F.col("_batch") <= batch_id).drop("_batch")
-        this_batch = seen.sparkSession.read.parquet(f"{seen_log}/batch={batch_id}").drop("_batch")
-        write_batch(overlap_update(seen, this_batch), update_log, batch_id)
+        write_batch(batch, store, "seen", batch_id)
+        seen = store.read("seen").drop("_batch")
+        this_batch = store.read("seen", f"batch-{batch_id}").drop("_batch")
+        write_batch(overlap_update(seen, this_batch), store, "updates", batch_id)
 
     run_batches(raw_source.conform(read_stream(spark, path)), location, handle, mode="append")
-    updates = read_log(spark, update_log, OVERLAP_RESULT)
+    updates = read_log(store, "updates", OVERLAP_RESULT)
     current = latest_per_key(updates, ["bene_id", "icd9_dgns_cd_1"])
     return current.where(F.col("clm_id").isNotNull()).select("clm_id", "rule_dup")

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from claimlens.sources import raw as raw_source
+from claimlens.streaming import jobs
 from claimlens.streaming.jobs import read_stream, restartable_load, run_to_sink
 
 
@@ -35,3 +36,37 @@ def test_restartable_load_resumes_and_publishes_once(spark, data_root):
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
     again = restartable_load(spark, f"{landing}/*", warehouse)
     assert again.count() == expected.count()
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_go_on_when_files_arrive(spark, data_root):
+    """Three files, the last of them after a restart: every stream ends like one run over all rows."""
+    folder, whole = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="whole-")
+    names = ("claim_extract.parquet", "claim_extract_late.parquet")
+    pieces = {name: split_delivery(spark, f"{data_root}/sf0.001/{name}", 3)[1] for name in names}
+    streams = [
+        jobs.ingest_restart,
+        jobs.stream_ingest_extract,
+        jobs.stream_rule_flags,
+        jobs.stream_provider_totals,
+        jobs.stream_received_daily,
+        jobs.stream_dedup_deliveries,
+        jobs.stream_overlap_alerts,
+    ]
+    for name in names:
+        for piece in pieces[name][:2]:
+            piece.coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+        spark.read.parquet(f"{data_root}/sf0.001/{name}").coalesce(1).write.parquet(f"{whole}/{name}")
+    for stream in streams:
+        stream(spark, folder)
+    screened = jobs.stream_score_against_baseline(spark, folder).collect()
+    for name in names:
+        pieces[name][2].coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+    for stream in streams:
+        assert same_rows(stream(spark, folder), stream(spark, whole)), stream.__name__
+    again = jobs.stream_score_against_baseline(spark, folder).collect()
+    assert not set(screened) - set(again), "baselines stay frozen, so earlier rows keep their results"
+    assert len(again) > len(screened)
