@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding, with very long documents split over tasks.
 
-The best segmentation of a text is the path of pieces with the highest total
-score. A piece may reach across the border of two chunks, so a chunk is
-summed up by a matrix: the best score from each possible entry (characters
-already taken by the piece before) to each possible exit (characters taken
-from the next chunk). Matrices combine associatively under maximum and plus.
-Once the state at every border is known, each chunk is segmented on its own.
-
-Piece files of the unigram type are used as they are. In a BPE file the scores
-only give the order of merges; its pieces are taken as a unigram model in
-which scores fall with the logarithm of that order. Ids and decoding are those
-of the file either way.
+A BPE model merges neighbouring pieces, and every merge makes a piece of the
+model. Where no piece holds the two characters beside each other, no merge
+reaches across, so a text cut there has the ids of its parts in a row. A
+stretch without such a place, however long, stays in one chunk.
+
+In a unigram model the best segmentation of a text is the path of pieces with
+the highest total score. A piece may reach across the border of two chunks, so
+a chunk is summed up by a matrix: the best score from each possible entry
+(characters already taken by the piece before) to each possible exit
+(characters taken from the next chunk). Matrices combine associatively under
+maximum and plus. Once the state at every border is known, each chunk is
+segmented on its own.
 """
 
 from __future__ import annotations
@@ -30,22 +31,19 @@ from claimlens.llm.workspace import Workspace, partitions
 
 # Characters of a chunk; longer documents are split.
 CHUNK = 50_000
-_NORMAL, _USER_DEFINED, _UNIGRAM, _BPE = 1, 4, 1, 2
+_NORMAL, _USER_DEFINED, _UNUSED, _BPE = 1, 4, 5, 2
 _UNKNOWN_PENALTY = 10.0
 _BATCH = 50
 
 
 def load_model(path: str) -> bytes:
-    """The piece file at path as a unigram model."""
-    model = model_file_format.ModelProto()
+    """The piece file at path."""
     with open(path, "rb") as source:
-        model.ParseFromString(source.read())
-    if model.trainer_spec.model_type == _BPE:
-        model.trainer_spec.model_type = _UNIGRAM
-        for rank, piece in enumerate(model.pieces):
-            if piece.type == _NORMAL:
-                piece.score = -math.log(rank + 1)
-    return model.SerializeToString()
+        return source.read()
+
+
+def is_bpe(model: bytes) -> bool:
+    return model_file_format.ModelProto.FromString(model).trainer_spec.model_type == _BPE
 
 
 def _without_normaliser(model: bytes) -> SentencePieceProcessor:
@@ -140,9 +138,55 @@ def border_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
+class MergeLimits:
+    """Finds the places of a text that no merge of a BPE model reaches across."""
+
+    def __init__(self, model: bytes):
+        pieces = model_file_format.ModelProto.FromString(model).pieces
+        pieces = [p.piece for p in pieces if p.type in (_NORMAL, _USER_DEFINED, _UNUSED)]
+        self._joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+        self._known = {p for p in pieces if len(p) == 1}
+
+    def _parts(self, pair: str) -> bool:
+        # Unknown characters in a row may share one id, so they stay together.
+        return pair not in self._joined and (pair[0] in self._known or pair[1] in self._known)
+
+    def starts(self, text: str, chunk: int) -> list[int]:
+        """Where the chunks of text begin; each has at least ``chunk`` characters, but for the last one."""
+        found, place = [0] if text else [], chunk
+        while place < len(text):
+            if self._parts(text[place - 1 : place + 1]):
+                found.append(place)
+                place += chunk
+            else:
+                place += 1
+        return found
+
+
 _CHUNKS = "row_key long, chunk int, size int, body string"
 
 
+def _merge_chunks(model: bytes, chunk: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor, limits = SentencePieceProcessor(model_proto=model), MergeLimits(model)
+        for batch in batches:
+            for key, text in zip(batch["row_key"], batch["text"]):
+                text = processor.normalize(text.as_py())
+                starts = limits.starts(text, chunk)
+                bodies = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
+                yield pa.record_batch(
+                    [
+                        pa.array([key.as_py()] * len(starts), pa.int64()),
+                        pa.array(range(len(starts)), pa.int32()),
+                        pa.array(map(len, bodies), pa.int32()),
+                        pa.array(bodies, pa.string()),
+                    ],
+                    names=[c.split()[0] for c in _CHUNKS.split(", ")],
+                )
+
+    return run
+
+
 def _chunks(model: bytes, chunk: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, reach = SentencePieceProcessor(model_proto=model), Lattice(model).reach
@@ -197,8 +241,9 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK) -
     """All columns of docs and ``ids``, the piece ids of the text (an array of int).
 
     Null and empty texts have no ids. Documents of more than ``chunk``
-    characters are segmented in chunks, with the same total score; where two
-    segmentations tie at a border, either may be taken.
+    characters are segmented in chunks. Their ids are those of the whole text;
+    only where two segmentations of a unigram model tie at a border, either
+    may be taken.
     """
 
     @F.arrow_udf("array<int>")
@@ -216,10 +261,16 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK) -
     longer = docs.where(is_long).withColumn("_row_key", F.xxhash64("text"))
     texts = longer.select(F.col("_row_key").alias("row_key"), "text").dropDuplicates(["row_key"])
     spread = partitions(docs.sparkSession)
-    chunks = work.keep(texts.mapInArrow(_chunks(model, chunk), _CHUNKS).repartition(spread, "row_key", "chunk"), "chunks")
-    matrices = chunks.mapInArrow(_transfers(model), "row_key long, chunk int, matrix binary")
-    borders = matrices.groupBy("row_key").applyInArrow(_borders, "row_key long, chunk int, entry int, exit int")
-    segments = chunks.join(borders, ["row_key", "chunk"]).mapInArrow(_segments(model), "row_key long, chunk int, ids array<int>")
+    merges = is_bpe(model)
+    cut = _merge_chunks(model, chunk) if merges else _chunks(model, chunk)
+    chunks = work.keep(texts.mapInArrow(cut, _CHUNKS).repartition(spread, "row_key", "chunk"), "chunks")
+    if merges:
+        bordered = chunks.withColumns({"entry": F.lit(0), "exit": F.lit(0)})
+    else:
+        matrices = chunks.mapInArrow(_transfers(model), "row_key long, chunk int, matrix binary")
+        borders = matrices.groupBy("row_key").applyInArrow(_borders, "row_key long, chunk int, entry int, exit int")
+        bordered = chunks.join(borders, ["row_key", "chunk"])
+    segments = bordered.mapInArrow(_segments(model), "row_key long, chunk int, ids array<int>")
     parts = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = segments.groupBy("row_key").agg(F.flatten(parts["ids"]).alias("_ids")).withColumnRenamed("row_key", "_row_key")
     longer = longer.join(joined, "_row_key").select(*[longer[c] for c in docs.columns], F.col("_ids").alias("ids"))

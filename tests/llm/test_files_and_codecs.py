@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import zlib
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from sentencepiece import sentencepiece_model_pb2 as model_file_format
 from tokenizers import Tokenizer
 
 from claimlens.llm import sentencepiece_codec, token_records, warc
@@ -83,13 +85,49 @@ def test_gzip_magic_inside_a_payload_is_no_record(spark, tmp_path):
         assert sorted(r.page_id for r in found) == [1, 2]
 
 
+PIECE_TEXTS = [t for t in TEXTS if t != ""] + ["The quick brown fox, " * 40 + "漢字" * 30, "nospaceatall" * 60]
+
+
+@pytest.fixture(scope="module")
+def piece_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 @pytest.fixture(scope="module")
-def model():
-    return sentencepiece_codec.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def model(piece_file):
+    """A unigram model over the pieces of the file; its scores are made up for the test."""
+    with open(piece_file, "rb") as source:
+        made = model_file_format.ModelProto.FromString(source.read())
+    made.trainer_spec.model_type = 1
+    for rank, piece in enumerate(made.pieces):
+        if piece.type == 1:
+            piece.score = -math.log(rank + 1)
+    return made.SerializeToString()
+
+
+def test_merged_pieces_equal_the_library_with_the_unchanged_file(spark, piece_file):
+    texts = [*PIECE_TEXTS, "漢字かな交じり文、" * 50, "wide    gaps   " * 40, "ab\u0378\u0379" * 90]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    processor = SentencePieceProcessor(model_file=piece_file)
+    model = sentencepiece_codec.load_model(piece_file)
+    for chunk in (7, 120, 50_000):
+        encoded = sentencepiece_codec.encode(docs, model, Workspace(spark, "test"), chunk)
+        rows = sentencepiece_codec.decode(encoded, model).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            assert row.ids == processor.encode(row.text or "")
+            assert row.decoded == (row.text or "")
+
+
+def test_long_texts_are_cut_between_words(piece_file):
+    limits = sentencepiece_codec.MergeLimits(sentencepiece_codec.load_model(piece_file))
+    text = "▁some▁words" * 100
+    starts = limits.starts(text, 50)
+    assert len(starts) > 15 and all(text[s] == "▁" for s in starts)
 
 
 def test_pieces_equal_the_library_and_decode(spark, model):
-    texts = [t for t in TEXTS if t != ""] + ["The quick brown fox, " * 40 + "漢字" * 30, "nospaceatall" * 60]
+    texts = PIECE_TEXTS
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, chunk string")
     processor = SentencePieceProcessor(model_proto=model)
     score = lambda ids: sum(processor.get_score(i) for i in ids if not processor.is_byte(i))
