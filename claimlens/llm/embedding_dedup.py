@@ -1,20 +1,16 @@
-"""Near-duplicate vectors by cosine, through a product-quantised inverted index.
+"""Near-duplicate vectors by cosine, comparing every pair of equally long vectors.
 
-Vectors are dealt into cells around coarse centroids; the difference to the
-centroid is stored as one small code per subspace. A query looks into every
-cell whose border is near it, sums table entries for the codes there, and
-compares the exact cosine of those that can be close enough: the stored code
-error bounds how far the estimate may be off, so the codes lose no link.
-
-Centroids and codes are fitted on a bounded sample; every vector is indexed
-and every vector is a query.
+At the usual thresholds nearly every part of a space of many dimensions lies
+near the border of every other one, so an index that may lose no link would
+have to look into most of its cells. Vectors are dealt into blocks instead,
+and each pair of blocks is compared with one matrix product. The work grows
+with the square of the number of vectors of a length.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,105 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.workspace import Workspace
-
-# Vectors that the centroids and codes are fitted on.
-SAMPLE_VECTORS = 20_000
-SUBSPACES = 8
-CODES = 64
-# Vectors and queries of a cell that one task compares at a time.
-BLOCK = 2_048
-# How far beyond a cell's border queries look, in standard deviations of a random difference at the threshold.
-PROBE_DEVIATIONS = 3.5
-
-
-def unit_vectors(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows scaled to length one and padded to dims, and which rows have a direction at all."""
-    out, good = np.zeros((len(column), dims)), np.zeros(len(column), bool)
-    for i, values in enumerate(column):
-        if values.is_valid and values.values.null_count == 0 and len(values.values):
-            vector = values.values.to_numpy(zero_copy_only=False).astype(float)
-            top = np.abs(vector).max()
-            if 0 < top < np.inf:
-                vector = vector / top
-                out[i, : len(vector)] = vector / np.linalg.norm(vector)
-                good[i] = True
-    return out, good
-
-
-def nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    half = (centroids**2).sum(1) / 2
-    return np.concatenate(
-        [np.zeros(0, int), *(np.argmax(vectors[i : i + BLOCK] @ centroids.T - half, 1) for i in range(0, len(vectors), BLOCK))]
-    )
+from claimlens.llm.workspace import Workspace, partitions
+
+# Vectors in a block at most, on average.
+BLOCK = 8_192
+# Vectors of a block that are compared with another block at a time.
+_ROWS = 256
 
 
-def fit_centroids(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
-    """k-means from k evenly spread rows."""
-    centroids = vectors[np.linspace(0, len(vectors) - 1, min(k, len(vectors))).astype(int)].copy()
-    for _ in range(rounds):
-        cell = nearest(vectors, centroids)
-        order = np.argsort(cell, kind="stable")
-        present, starts = np.unique(cell[order], return_index=True)
-        sums = np.add.reduceat(vectors[order], starts)
-        centroids[present] = sums / np.diff(np.append(starts, len(vectors)))[:, None]
-    return centroids
-
-
-@dataclass
-class Quantiser:
-    """Coarse centroids, one code book per subspace of the residual, and the cosine to find."""
-
-    centroids: np.ndarray
-    books: list[np.ndarray]
-    threshold: float
-
-    @property
-    def dims(self) -> int:
-        return self.centroids.shape[1]
-
-    @property
-    def radius(self) -> float:
-        """Distance of two unit vectors at the threshold."""
-        return math.sqrt(max(0.0, 2 - 2 * self.threshold))
-
-    def parts(self, rows: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(rows, len(self.books), axis=1)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cell, codes and code error of every vector."""
-        cell = nearest(vectors, self.centroids)
-        parts = self.parts(vectors - self.centroids[cell])
-        codes = np.stack([nearest(p, book) for p, book in zip(parts, self.books)], 1)
-        error = sum(((p - book[codes[:, i]]) ** 2).sum(1) for i, (p, book) in enumerate(zip(parts, self.books)))
-        return cell, codes.astype(np.uint8), np.sqrt(error)
-
-    def probes(self, vectors: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
-        """The cells each vector looks into: its own and those whose border is near."""
-        norms = (self.centroids**2).sum(1)
-        margin = self.radius * min(1.0, PROBE_DEVIATIONS / math.sqrt(self.dims))
-        found = []
-        for v, c in zip(vectors, cell):
-            gaps = norms - 2 * (self.centroids @ v)
-            apart = np.sqrt(np.maximum(norms + norms[c] - 2 * (self.centroids @ self.centroids[c]), 0))
-            found.append(np.flatnonzero(gaps - gaps[c] <= 2 * margin * apart + 1e-12))
-        return found
-
-    def close(self, queries: np.ndarray, cell: int, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
-        """Matrix of the (query, vector) pairs of a cell that may reach the threshold, by table lookup."""
-        total = np.zeros((len(queries), len(codes)))
-        for i, (part, book) in enumerate(zip(self.parts(queries - self.centroids[cell]), self.books)):
-            table = (part**2).sum(1)[:, None] + (book**2).sum(1) - 2 * part @ book.T
-            total += table[:, codes[:, i]]
-        return np.sqrt(np.maximum(total, 0)) <= self.radius + error + 1e-9
-
-
-def fit(vectors: np.ndarray, cells: int, threshold: float) -> Quantiser:
-    centroids = fit_centroids(vectors, cells)
-    coarse = Quantiser(centroids, [np.zeros((1, 1))] * min(SUBSPACES, vectors.shape[1]), threshold)
-    residuals = vectors - centroids[nearest(vectors, centroids)]
-    coarse.books = [fit_centroids(np.ascontiguousarray(p), CODES) for p in coarse.parts(residuals)]
-    return coarse
+def unit_vector(values: pa.ListScalar) -> np.ndarray | None:
+    """The vector scaled to length one, or None if it has no direction."""
+    if values.is_valid and values.values.null_count == 0 and len(values.values):
+        vector = values.values.to_numpy(zero_copy_only=False).astype(float)
+        top = np.abs(vector).max()
+        if 0 < top < np.inf:
+            vector = vector / top
+            return vector / np.linalg.norm(vector)
+    return None
 
 
 def local_groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -137,57 +51,39 @@ def local_groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-_INDEXED = "cell int, node long, weight long, length int, vector binary, codes binary, error double, is_query boolean"
+_UNITS = "node long, weight long, length int, vector binary"
 _FOUND = "node long, links long, root long"
 
 
-def _index(quantiser: Quantiser):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, good = unit_vectors(batch["embedding"], quantiser.dims)
-            rows = np.flatnonzero(good)
-            cell, codes, error = quantiser.encode(vectors[rows])
-            out = []
-            for i, row in enumerate(rows):
-                node, weight = batch["node"][row].as_py(), batch["weight"][row].as_py()
-                length = len(batch["embedding"][row].values)
-                vector = vectors[row].tobytes()
-                out.append((int(cell[i]), node, weight, length, vector, codes[i].tobytes(), float(error[i]), False))
-                for probe in quantiser.probes(vectors[row][None], cell[i : i + 1])[0]:
-                    out.append((int(probe), node, weight, length, vector, None, None, True))
-            columns = list(zip(*out)) or [()] * 8
-            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.float64(), pa.bool_()]
-            names = [c.split()[0] for c in _INDEXED.split(", ")]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-    return run
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [unit_vector(v) for v in batch["embedding"]]
+        good = pa.array([v is not None for v in found], pa.bool_())
+        vectors = pa.array([v.tobytes() for v in found if v is not None], pa.binary())
+        columns = [batch[c].filter(good) for c in ("node", "weight", "length")]
+        yield pa.record_batch([*columns, vectors], names=["node", "weight", "length", "vector"])
 
 
-def _search(quantiser: Quantiser):
+def _compare(threshold: float):
     def run(rows: pa.Table) -> pa.Table:
-        is_query = rows["is_query"].to_numpy()
-        queries, items = rows.filter(pa.array(is_query)), rows.filter(pa.array(~is_query))
-        if not len(queries) or not len(items):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("node", "links", "root")})
-        as_matrix = lambda t, c, kind: np.stack([np.frombuffer(x.as_buffer(), kind) for x in t[c]])
-        q, x = as_matrix(queries, "vector", float), as_matrix(items, "vector", float)
-        q_node, x_node = queries["node"].to_numpy(), items["node"].to_numpy()
-        codes, error = as_matrix(items, "codes", np.uint8), items["error"].to_numpy()
-        a, b = np.nonzero(quantiser.close(q, items["cell"][0].as_py(), codes, error))
-        other = (q_node[a] != x_node[b]) & (queries["length"].to_numpy()[a] == items["length"].to_numpy()[b])
-        a, b = a[other], b[other]
-        step = 1 << 18
-        cosine = [np.einsum("ij,ij->i", q[a[i : i + step]], x[b[i : i + step]]) for i in range(0, len(a), step)]
-        near = np.concatenate([np.zeros(0), *cosine]) >= quantiser.threshold
-        a, b = a[near], b[near]
-        links = np.bincount(a, items["weight"].to_numpy()[b], len(q)).astype(np.int64)
-        names, place = np.unique(np.concatenate([q_node, x_node]), return_inverse=True)
-        root = names[local_groups(len(names), place[: len(q)][a], place[len(q) :][b])]
-        total = np.zeros(len(names), np.int64)
-        total[place[: len(q)]] = links
-        used = np.zeros(len(names), bool)
-        used[place[: len(q)][a]] = used[place[len(q) :][b]] = True
-        return pa.table({"node": names[used], "links": total[used], "root": root[used]})
+        node, weight, own = (rows[c].to_numpy() for c in ("node", "weight", "own"))
+        first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
+        vectors = np.stack([np.frombuffer(v.as_buffer()) for v in rows["vector"]])
+        left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
+        others = vectors[right].T
+        links, label = np.zeros(len(node)), np.arange(len(node))
+        for start in range(0, len(left), _ROWS):
+            part = left[start : start + _ROWS]
+            a, b = np.nonzero(vectors[part] @ others >= threshold)
+            a, b = part[a], right[b]
+            if first == second:
+                a, b = a[a < b], b[a < b]
+            if len(a):
+                links += np.bincount(a, weight[b], len(node)) + np.bincount(b, weight[a], len(node))
+                every = np.arange(len(node))
+                label = local_groups(len(node), np.concatenate([a, every]), np.concatenate([b, label]))
+        used = links > 0
+        return pa.table({"node": node[used], "links": links[used].astype(np.int64), "root": node[label[used]]})
 
     return run
 
@@ -206,32 +102,20 @@ def near_duplicate_vectors(vectors: DataFrame, work: Workspace, threshold: float
     distinct = rows.groupBy("node").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("weight"), F.max(F.size("embedding")).alias("length")
     )
-    distinct = work.keep(distinct, "distinct")
-    count, dims = distinct.agg(F.count("*"), F.max("length")).first()
-    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS).select("embedding").toArrow()
-    sample, good = unit_vectors(sample["embedding"].combine_chunks(), max(dims or 1, 1))
-    sample = sample[good] if good.any() else np.zeros((1, max(dims or 1, 1)))
-    quantiser = fit(sample, max(1, round(2 * math.sqrt(count))), threshold)
-
-    indexed = work.keep(distinct.select("node", "weight", "embedding").mapInArrow(_index(quantiser), _INDEXED), "indexed")
-    # Each cell is cut into blocks of vectors and of queries; every pair of blocks is one group.
-    blocks = lambda role: F.greatest(F.lit(1), F.ceil(F.count_if(role) / BLOCK)).cast("int")
-    cuts = indexed.groupBy("cell").agg(
-        blocks(~F.col("is_query")).alias("item_blocks"), blocks(F.col("is_query")).alias("query_blocks")
-    )
-    own = lambda n: F.array(F.pmod(F.xxhash64("node"), n).cast("int"))
-    every = lambda n: F.sequence(F.lit(0), n - 1)
-    dealt = indexed.join(cuts, "cell")
-    is_query, item_blocks, query_blocks = F.col("is_query"), F.col("item_blocks"), F.col("query_blocks")
-    dealt = dealt.withColumn("i", F.explode(F.when(is_query, every(item_blocks)).otherwise(own(item_blocks))))
-    dealt = dealt.withColumn("q", F.explode(F.when(is_query, own(query_blocks)).otherwise(every(query_blocks))))
-    dealt = dealt.drop("item_blocks", "query_blocks")
-    found = work.keep(dealt.groupBy("cell", "i", "q").applyInArrow(_search(quantiser), _FOUND), "found")
+    units = work.keep(distinct.select("node", "weight", "length", "embedding").mapInArrow(_units, _UNITS), "units")
+    # Every pair of blocks is one group; there are enough of them for all tasks.
+    least = math.ceil(math.sqrt(2 * partitions(vectors.sparkSession)))
+    blocks = F.greatest(F.lit(least), F.ceil(F.count("*") / BLOCK)).cast("int").alias("blocks")
+    dealt = units.join(F.broadcast(units.groupBy("length").agg(blocks)), "length")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pair = F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")
+    dealt = dealt.select("length", *pair, "own", "node", "weight", "vector")
+    found = work.keep(dealt.groupBy("length", "first", "second").applyInArrow(_compare(threshold), _FOUND), "found")
 
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), work, "groups")
     links = found.groupBy("node").agg(F.sum("links").alias("others"))
-    valid = indexed.where("is_query = false").select("node", "weight")
-    nodes = valid.join(links, "node", "left").join(groups, "node", "left")
+    nodes = units.select("node", "weight").join(links, "node", "left").join(groups, "node", "left")
     nodes = nodes.withColumn("n_links", F.coalesce("others", F.lit(0)) + F.col("weight") - 1)
     labelled = rows.select("vec_id", "node").join(nodes.select("node", "n_links", "component"), "node", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n_links") > 0, F.coalesce("component", "node")))

@@ -104,6 +104,21 @@ def test_vectors_equal_brute_force(spark):
     assert [r.kept for r in found] == [r.component_id == r.vec_id for r in found]
 
 
+def test_large_group_that_differs_in_few_directions_keeps_its_links(spark):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(1200, 256))
+    vectors[:500] = vectors[0]
+    vectors[:500, :8] += draw.normal(size=(500, 8)) * 1.2
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(len(vectors), [1.0] * 1536)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(table, Workspace(spark, "test")).orderBy("vec_id").collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert near.sum() > 100_000
+    assert sum(r.n_links for r in found) == near.sum()
+    assert [r.n_links for r in found] == [*near.tolist(), 0]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
