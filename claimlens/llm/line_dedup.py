@@ -27,7 +27,7 @@ from claimlens.llm.shared_keys import shared_keys
 from claimlens.llm.workspace import Workspace
 
 EDITS = 2
-# Shorter lines (headings, list marks, single words) repeat by nature and are left alone.
+# Shorter lines (headings, single words) only repeat equal ones: two edits can turn a short line into another.
 LEAST_BYTES = 24
 # The seed of Spark's xxhash64, so that tasks name lines as SQL does.
 _SEED = 42
@@ -168,13 +168,14 @@ def dedup_lines(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int
     Of all lines that are equal or linked by steps of at most ``edits`` edits,
     the first one stays: the one of the smallest doc_id (nulls last), then the
     earliest in its text. Rows equal in doc_id and text count as one document.
-    Lines shorter than ``least`` bytes stay. Null texts stay null; a text may
+    Lines shorter than ``least`` bytes are only compared for equality, and
+    stay if they are blank. Null texts stay null; a text may
     become empty.
     """
     groups = line_groups(docs, work, edits, least)
     row_key = F.xxhash64("doc_id", "text")
     lines = docs.select("doc_id", row_key.alias("row_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.octet_length("line") >= least)
+    lines = lines.where((F.octet_length("line") >= least) | F.col("line").rlike(r"\S"))
     lines = work.keep(lines.select("doc_id", "row_key", "place", F.xxhash64("line").alias("node")), "places")
     labelled = lines.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "place")

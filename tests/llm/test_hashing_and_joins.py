@@ -156,11 +156,12 @@ def test_lines_equal_brute_force(spark):
     draw = random.Random(4)
     bases = ["".join(draw.choices("abcdefgh ", k=draw.randint(26, 60))).strip() or "x" for _ in range(15)]
     lines = lambda: [edited(draw, draw.choice(bases), draw.randint(0, 3)) for _ in range(draw.randint(1, 4))]
-    texts = ["\n".join(lines() + ["short"]) for _ in range(25)] + [None, "", "\n\n", "short", "short"]
+    texts = ["\n".join(lines() + ["short", " "]) for _ in range(25)] + [None, "", "\n\n", "short", "shore\nshort"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, place string")
     found = line_dedup.dedup_lines(docs, Workspace(spark, "test"), edits=2).orderBy("doc_id").collect()
-    all_lines = [(d, p, x) for d, t in enumerate(texts) for p, x in enumerate((t or "").split("\n")) if len(x.encode()) >= 24]
-    close = [(i, j) for i in range(len(all_lines)) for j in range(i) if distance(all_lines[i][2], all_lines[j][2]) <= 2]
+    all_lines = [(d, p, x) for d, t in enumerate(texts) for p, x in enumerate((t or "").split("\n")) if x.strip()]
+    linked = lambda a, b: a == b or min(len(a.encode()), len(b.encode())) >= 24 and distance(a, b) <= 2
+    close = [(i, j) for i in range(len(all_lines)) for j in range(i) if linked(all_lines[i][2], all_lines[j][2])]
     label = components(range(len(all_lines)), close)
     gone = {all_lines[i][:2] for i in range(len(label)) if label[i] != i}
     for row, text in zip(found, texts):
