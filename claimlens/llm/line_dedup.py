@@ -6,7 +6,7 @@ indexed under its own segments, and looks for the segments that a line of the
 same or a slightly smaller length would have. Lines that meet are compared
 with a bit-parallel edit distance that follows a band around the diagonal.
 
-Distances count bytes of UTF-8, so an accented letter may count as two.
+Segments and distances count characters (code points), in any script.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ LEAST_BYTES = 24
 _SEED = 42
 
 
-def within(a: bytes, b: bytes, limit: int) -> bool:
+def within(a: str, b: str, limit: int) -> bool:
     """Whether the edit distance of a and b is at most limit."""
     if abs(len(a) - len(b)) > limit:
         return False
@@ -45,14 +45,14 @@ def within(a: bytes, b: bytes, limit: int) -> bool:
         start += 1
     a, b = a[start:], b[start:]
     size, width = len(a), 2 * limit + 1
-    places: dict[int, int] = {}
-    for row, byte in enumerate(a, 1):
-        places[byte] = places.get(byte, 0) | 1 << (row + limit)
+    places: dict[str, int] = {}
+    for row, character in enumerate(a, 1):
+        places[character] = places.get(character, 0) | 1 << (row + limit)
     # Bit k of a column stands for row column - limit + k; up and down tell where the distance rises or falls there.
     full = (1 << width) - 1
     up, down, distance = full << limit & full, 0, min(size, limit)
-    for column, byte in enumerate(b, 1):
-        match = places.get(byte, 0) >> column & full
+    for column, character in enumerate(b, 1):
+        match = places.get(character, 0) >> column & full
         level = ((match & up) + up ^ up | match | down) & full
         right = down | ~(level | up) & full
         left = level & up
@@ -75,6 +75,11 @@ def line_limits(column: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, n
     return data, begin[used], end[used]
 
 
+def character_limits(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 bytes starts, and the end of the last one."""
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def _names(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     view = memoryview(data)
     return np.fromiter((xxhash.xxh64_intdigest(view[a:b], _SEED) for a, b in zip(begin.tolist(), end.tolist())), np.uint64, len(begin))
@@ -89,7 +94,9 @@ def segment(length: np.ndarray, number: int, edits: int) -> tuple[np.ndarray, np
 
 def line_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys of the lines and the positions of their lines; lines within edits of each other share one."""
-    hasher, length = SubstringHasher(data), end - begin
+    hasher, limits = SubstringHasher(data), character_limits(data)
+    begin, end = np.searchsorted(limits, begin), np.searchsorted(limits, end)
+    length = end - begin
     for shorter in range(edits + 1):
         for number in range(edits + 1):
             place, size = segment(length - shorter, number, edits)
@@ -98,7 +105,7 @@ def line_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray, edits: int)
                 fits = np.flatnonzero((start >= 0) & (start + size <= length) & (size > 0))
                 first = begin[fits] + start[fits]
                 label = ((length - shorter) * (edits + 1) + number).astype(np.uint64)
-                yield mix(hasher(first, first + size[fits]) + mix(label[fits])), fits
+                yield mix(hasher(limits[first], limits[first + size[fits]]) + mix(label[fits])), fits
 
 
 def _entries(edits: int, least: int):
@@ -113,12 +120,19 @@ def _entries(edits: int, least: int):
 
 
 def parities(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """For 64 classes of byte pairs, whether a line holds an odd number of them, as bits.
+    """For 64 classes of character pairs, whether a line holds an odd number of them, as bits.
 
     One edit replaces at most two pairs by two others, so it changes at most four bits.
     """
-    bits = np.zeros(len(data) + 1, np.uint64)
-    pairs = data[:-1].astype(np.uint64) << np.uint64(8) | data[1:]
+    limits = character_limits(data)
+    starts, sizes = limits[:-1], np.diff(limits)
+    codes = data[starts].astype(np.uint64)
+    for i in range(1, 4):
+        longer = np.flatnonzero(sizes > i)
+        codes[longer] = codes[longer] << np.uint64(8) | data[starts[longer] + i]
+    begin, end = np.searchsorted(limits, begin), np.searchsorted(limits, end)
+    bits = np.zeros(len(codes) + 1, np.uint64)
+    pairs = codes[:-1] << np.uint64(32) | codes[1:]
     bits[1:-1] = np.uint64(1) << (mix(pairs) >> np.uint64(58))
     total = np.bitwise_xor.accumulate(bits)
     return total[end - 1] ^ total[begin]
@@ -141,7 +155,8 @@ def _candidate_lines(table: np.ndarray, least: int):
 
 @F.arrow_udf(T.BooleanType())
 def _close(a: pa.Array, b: pa.Array, limit: pa.Array) -> pa.Array:
-    return pa.array([within(x, y, n) for x, y, n in zip(a.to_pylist(), b.to_pylist(), limit.to_pylist())], pa.bool_())
+    first, second = ([x.decode(errors="surrogateescape") for x in lines.to_pylist()] for lines in (a, b))
+    return pa.array([within(x, y, n) for x, y, n in zip(first, second, limit.to_pylist())], pa.bool_())
 
 
 def line_groups(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:

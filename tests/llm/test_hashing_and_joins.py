@@ -139,24 +139,28 @@ def edited(draw, line, edits):
 def test_banded_distance_and_shared_keys():
     draw = random.Random(2)
     for _ in range(3000):
-        a = "".join(draw.choices("ab c", k=draw.randint(4, 14)))
+        a = "".join(draw.choices(draw.choice(["ab c", "aé漢🙂"]), k=draw.randint(4, 14)))
         b = edited(draw, a, draw.randint(0, 4))
-        a, b, limit = a.encode(), b.encode(), draw.randint(0, 3)
+        limit = draw.randint(0, 3)
         assert line_dedup.within(a, b, limit) == (distance(a, b) <= limit)
         if b and distance(a, b) <= limit < min(len(a), len(b)):
-            keys = []
+            keys, bits = [], []
             for line in (a, b):
-                data = np.frombuffer(line, np.uint8)
-                found = line_dedup.line_keys(data, np.array([0]), np.array([len(line)]), limit)
+                data = np.frombuffer(line.encode(), np.uint8)
+                found = line_dedup.line_keys(data, np.array([0]), np.array([len(data)]), limit)
                 keys.append({k for part, _ in found for k in part.tolist()})
+                bits.append(int(line_dedup.parities(data, np.array([0]), np.array([len(data)]))[0]))
             assert keys[0] & keys[1]
+            assert (bits[0] ^ bits[1]).bit_count() <= 4 * limit
 
 
 def test_lines_equal_brute_force(spark):
     draw = random.Random(4)
     bases = ["".join(draw.choices("abcdefgh ", k=draw.randint(26, 60))).strip() or "x" for _ in range(15)]
+    bases += ["".join(draw.choices(letters, k=30)) for letters in ("éèüñçaeo ", "漢字仮名交文章行") for _ in range(5)]
     lines = lambda: [edited(draw, draw.choice(bases), draw.randint(0, 3)) for _ in range(draw.randint(1, 4))]
     texts = ["\n".join(lines() + ["short", " "]) for _ in range(25)] + [None, "", "\n\n", "short", "shore\nshort"]
+    texts += ["le café du village est fermé", "le cafe du village est ferme", "一二三四五六七八九十百千", "一二三四〇六七八九〇百千"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, place string")
     found = line_dedup.dedup_lines(docs, Workspace(spark, "test"), edits=2).orderBy("doc_id").collect()
     all_lines = [(d, p, x) for d, t in enumerate(texts) for p, x in enumerate((t or "").split("\n")) if x.strip()]
