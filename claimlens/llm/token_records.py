@@ -71,12 +71,12 @@ class WordEncoder:
     Byte-level tokenizers split a text before the space that starts a word, so
     its ids are those of its words in order. Only between two spaces, or a
     space and other white space, may a token reach across; texts with such
-    gaps are encoded whole.
+    gaps are encoded whole, and so are texts that hold an added token.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         starts = {i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")}
         self._starts_word = np.isin(np.arange(tokenizer.get_vocab_size()), list(starts))
         self._forget()
@@ -114,7 +114,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has (null counts as empty)."""
         texts = texts.fill_null("").cast(pa.large_string())
-        split = pc.split_pattern(texts, " ")
+        marked = np.zeros(len(texts), bool)
+        for token in self._added:
+            marked |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(pc.if_else(pa.array(marked), "", texts), " ")
         limits = split.offsets.to_numpy() - split.offsets[0].as_py()
         words = split.flatten().dictionary_encode()
         place = words.indices.to_numpy()
@@ -127,7 +130,7 @@ class WordEncoder:
         empty = np.array([not w for w in words], bool)[place]
         wide = np.zeros(len(place), bool)
         wide[1:] = opens[1:] & closes[:-1] & ~(first[:-1] & empty[:-1]) & ~first[1:]
-        whole = np.flatnonzero(np.add.reduceat(wide, limits[:-1])) if len(texts) else []
+        whole = np.flatnonzero(np.add.reduceat(wide, limits[:-1]) | marked) if len(texts) else []
 
         alone = [words[i] for i in place[limits[:-1]]]
         known = self._places([" " + w for w in words] + alone)

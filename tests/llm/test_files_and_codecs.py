@@ -25,7 +25,6 @@ def test_token_records_equal_the_tokenizer(spark):
     docs = spark.createDataFrame([(i * 3 % 10, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, shard string")
     index = token_records.write_token_records(docs, Workspace(spark, "test"), path, 2)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     start, by_id = 0, dict(zip([i * 3 % 10 for i in range(10)], TEXTS))
     ids = {r.doc_id: r.ids for r in token_records.read_token_records(index.orderBy("length")).collect()}
     for row in token_records.token_digests(index).orderBy("doc_id").collect():
