@@ -103,12 +103,12 @@ def _blocks(data: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> Iterato
         start = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased (A-Z) words of every row, in order, and the number of words per row."""
+def word_hashes(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of every row, in order, and the number of words per row; A-Z are lower-cased unless told otherwise."""
     data, offsets = text_bytes(column)
     space = np.zeros(256, bool)
     space[list(WHITE_SPACE)] = True
-    fold = lower_case_table()
+    fold = lower_case_table() if fold_case else None
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for lo, hi in _blocks(data, offsets, space):
         part = data[lo:hi]

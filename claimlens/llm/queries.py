@@ -18,6 +18,7 @@ from claimlens.llm import (
     language_id,
     line_dedup,
     quality,
+    quality_rules,
     sentencepiece_codec,
     token_records,
     toxicity,
@@ -105,6 +106,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled_scores(quality.score_quality(docs, quality.train_quality(docs, labels)), 0.7)
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure of every document, and whether they keep it."""
+    report = [
+        quality_rules.n_words,
+        quality_rules.word_chars,
+        quality_rules.n_symbols,
+        quality_rules.n_dup_lines,
+        quality_rules.n_repeat_words,
+    ]
+    found = quality_rules.apply_rules(table(spark, data_dir, "documents"), report=report)
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return found.select("doc_id", *[m.__name__ for m in report], base_failed.alias("base_failed"), "kept")
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, group and survivor of every embedding at a cosine of at least 0.95."""
     return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"), Workspace(spark, "vectors"))
