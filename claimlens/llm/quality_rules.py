@@ -122,6 +122,13 @@ def n_dup_lines(texts: Texts) -> np.ndarray:
     return np.bincount(again, minlength=len(texts))
 
 
+def n_stutters(texts: Texts) -> np.ndarray:
+    """Words that equal the word before them."""
+    hashes, counts = texts.words
+    rows = np.repeat(np.arange(len(texts)), counts)
+    return np.bincount(rows[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])], minlength=len(texts))
+
+
 def n_repeat_words(texts: Texts) -> np.ndarray:
     """Words within a window of eight words that occurs again in the text, its first occurrence included."""
     hashes, counts = texts.words
@@ -156,7 +163,8 @@ RULES = (
     Rule("few words", lambda t: t(n_words) < 20),
     Rule("repeated passages", lambda t: 100 * t(n_repeat_words) > 30 * t(n_words)),
     Rule("symbols", lambda t: 10 * t(n_symbols) > t(n_words)),
-    Rule("repeated lines", lambda t: 10 * t(n_dup_lines) > 3 * t(n_lines)),
+    Rule("repeated lines", lambda t: (t(n_dup_lines) >= 3) & (10 * t(n_dup_lines) > 3 * t(n_lines))),
+    Rule("repeated words", lambda t: 5 * t(n_stutters) > t(n_words)),
     Rule("word length", lambda t: (t(word_chars) < 2 * t(n_words)) | (t(word_chars) > 15 * t(n_words))),
     Rule("few letters", lambda t: 10 * t(n_letters) < 6 * t(word_chars)),
 )

@@ -25,11 +25,12 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
         sum(c in "#*$%&|<>" for c in text),
         len(lines),
         len(lines) - len(set(lines)),
+        sum(a == b for a, b in zip(words, words[1:])),
         len(again),
     )
 
 
-MEASURES = [q.n_words, q.word_chars, q.n_letters, q.n_symbols, q.n_lines, q.n_dup_lines, q.n_repeat_words]
+MEASURES = [q.n_words, q.word_chars, q.n_letters, q.n_symbols, q.n_lines, q.n_dup_lines, q.n_stutters, q.n_repeat_words]
 
 
 def texts() -> list[str | None]:
