@@ -10,11 +10,6 @@ from claimlens.config import MISSING_MARKERS
 
 # A plain or exponent decimal number written with ASCII digits, e.g. 12, -3.5, .5, 1.2E+2.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Decimal and exponent forms that decimal(38, 18) holds without rounding, so that whole numbers can be told apart.
-EXACT_PATTERN = (
-    r"^[+-]?([0-9]+\.?[0-9]{0,18}0*|\.[0-9]{1,18}0*)([eE]\+?[0-9]+)?\z"
-    r"|^[+-]?([0-9]+\.?[0-9]{0,9}0*|\.[0-9]{1,9}0*)[eE]-0*[0-9]\z"
-)
 # An ASCII integer, optionally followed by a decimal point and zeros, e.g. 12, -3, 12.0.
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Exactly eight ASCII digits, the only accepted date text (yyyyMMdd).
@@ -31,20 +26,27 @@ def null_missing(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_MARKERS), c)
 
 
-def _number(c: Column) -> Column:
-    return F.when(c.rlike(EXACT_PATTERN), c.try_cast(T.DecimalType(38, 18)))
+def _exact_whole(v: Column, dtype: T.DataType) -> Column:
+    """The value of decimal or exponent text if it is whole, from the digits themselves, so that nothing is rounded."""
+    mantissa = F.substring_index(F.lower(v), "e", 1)
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
+    exponent = F.coalesce(F.regexp_extract(v, "[eE](.*)", 1).try_cast("int"), F.lit(0))
+    kept = F.rtrim(digits, F.lit("0"))
+    # The number is kept, followed by this many zeros; below 0 it has a fraction.
+    zeros = F.length(digits) - F.length(kept) - decimals + exponent
+    text = F.concat(kept, F.repeat(F.lit("0"), F.least(zeros, F.lit(20))))
+    return F.when(kept.isin("", "+", "-"), F.lit(0).cast(dtype)).when(zeros >= 0, text.try_cast(dtype))
 
 
 def to_whole(c: Column, dtype: T.DataType) -> Column:
     """Exact whole-number value of the text in the range of ``dtype``, else null.
 
-    ``'12.0'`` is 12 and ``'1e1'`` is 10; ``'12.5'``, ``'1e-20'``, ``'x'`` and out-of-range values are null.
+    ``'12.0'`` is 12, ``'1e1'`` is 10 and ``'5000e-3'`` is 5; ``'12.5'``, ``'1e-20'``, ``'x'`` and out-of-range values are null.
     """
     v = null_missing(c)
     plain = F.substring_index(v, ".", 1).try_cast(dtype)
-    d = _number(v)
-    exact = F.when(d == F.floor(d), d.try_cast(dtype))
-    return F.when(v.rlike(PLAIN_INTEGER_PATTERN), plain).otherwise(exact)
+    return F.when(v.rlike(PLAIN_INTEGER_PATTERN), plain).when(v.rlike(NUMBER_PATTERN), _exact_whole(v, dtype))
 
 
 def to_money(c: Column) -> Column:

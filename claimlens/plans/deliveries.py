@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import stages
-from claimlens.plans.late_runs import LATE_ROWS, LateMerge, load_late_rows
-from claimlens.schema import RAW_NAMES
+from claimlens.plans.late_runs import LATE_ROWS, LateMerge, load_late_batches, load_late_rows
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import TableStore
+from claimlens.sources.tables import TableStore, fingerprint
 
 
 def apply_delivery(spark: SparkSession, extract_path: str, late_path: str, warehouse: str | None = None) -> DataFrame:
@@ -26,11 +25,10 @@ def apply_delivery(spark: SparkSession, extract_path: str, late_path: str, wareh
     store = TableStore(spark, warehouse or stages.warehouse(spark, extract_path))
     base = stages.open_run(spark, extract_path, store)
     delivered = raw_source.read_delivery(spark, late_path)
-    delivery = stages.fingerprint(spark, late_path)
+    delivery = fingerprint(spark, late_path)
     store.append(raw_source.header_report(spark, delivered.columns), "header_checks", delivery)
     load_late_rows(spark, store, late_path)
-    if delivery not in store.sources("claims_raw"):
-        store.append(store.read(LATE_ROWS, delivery).select(*RAW_NAMES), "claims_raw", delivery)
+    load_late_batches(store, late_path)
 
     merge = LateMerge(base, store.sources(LATE_ROWS), "current")
     result = merge.rescored.publish_all()

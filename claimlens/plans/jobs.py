@@ -10,52 +10,35 @@ session's reports read the stored run instead of repeating it.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches
-from claimlens.plans.late_runs import late_merge
+from claimlens.plans.late_runs import late_merge, load_late_batches
 from claimlens.plans.stages import (
     CSV_LINES,
+    CSV_SOURCE,
     EXTRACT,
+    EXTRACT_SOURCE,
     LATE,
+    LATE_SOURCE,
     ScoringRun,
     extract_run,
-    fingerprint,
     open_run,
     table_path,
     warehouse,
 )
-from claimlens.schema import RAW_NAMES, STAGE_TABLES
+from claimlens.schema import STAGE_TABLES
+from claimlens.sources import csv_files
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import TableStore, create_tables
-
-log = logging.getLogger("claimlens")
-
+from claimlens.sources.raw_claims import RawClaims, delivery_accounts
+from claimlens.sources.tables import TableStore, create_tables, digest, fingerprint
 
 # Loading ------------------------------------------------------------------
 
 
-def load_rows(store: TableStore, df: DataFrame, table: str, source: str | None = None) -> tuple[DataFrame, int]:
-    """Append ``df`` to ``table``; returns its committed rows and how many were loaded.
-
-    Rows of a ``source`` that the table already holds are not loaded again.
-    The rows are counted by an observation on the write itself, so the count
-    costs no extra pass over the data.
-    """
-    if source is not None and source in store.sources(table):
-        log.info("%s already holds this delivery", table)
-        return store.read(table, source), 0
-    observation = Observation("load")
-    result = store.append(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, source)
-    loaded = int(observation.get["rows"])
-    log.info("loaded %d rows into %s", loaded, table)
-    return result, loaded
-
-
 def _warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, warehouse(spark, table_path(data_dir, EXTRACT)))
 
@@ -63,25 +46,47 @@ def _warehouse(spark: SparkSession, data_dir: str) -> TableStore:
 def ingest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the claim extract into the typed 43-column claims_raw table, repeats kept; returns its rows."""
     path = table_path(data_dir, EXTRACT)
-    store = _warehouse(spark, data_dir)
-    return load_rows(store, raw_source.ingest(spark, path), "claims_raw", fingerprint(spark, path))[0]
+    claims = RawClaims(_warehouse(spark, data_dir))
+    return claims.load_whole(lambda: raw_source.ingest(spark, path), EXTRACT_SOURCE, fingerprint(spark, path))
 
 
-def ingest_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse CSV files kept as text lines into typed raw rows and append them to claims_raw; returns them."""
+def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of CSV files kept as text lines, stored once."""
     path = table_path(data_dir, CSV_LINES)
-    store, source = _warehouse(spark, data_dir), fingerprint(spark, path)
-    parse = lambda: raw_source.parse_csv_lines(raw_source.spread(spark.read.parquet(path)))
-    parsed = store.derive("csv_parsed", source, parse)
-    store.derive("csv_file_rows", source, lambda: parsed.groupBy("file_name").count())
-    return load_rows(store, parsed.select(*RAW_NAMES), "claims_raw", source)[0]
+    build = lambda: csv_files.record_pieces(csv_files.lines_in_blocks(spark.read.parquet(path)))
+    return csv_files.records(_warehouse(spark, data_dir).derive("csv_records", fingerprint(spark, path), build))
+
+
+def csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of delivered CSV files: records, missing values, inferred type and first five values."""
+    return csv_files.preview(_csv_records(spark, data_dir))
+
+
+def ingest_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV files kept as text lines into claims_raw, each file once; returns their typed rows."""
+    store, found = _warehouse(spark, data_dir), _csv_records(spark, data_dir)
+    rows = raw_source.conform(csv_files.read_table(found, "csv_file"), keep=("csv_file",))
+    files = spark.read.parquet(table_path(data_dir, CSV_LINES)).select("file_name")
+    loaded = RawClaims(store).load_new(rows, CSV_SOURCE, F.col("csv_file"), files)
+    counts = lambda: RawClaims(store).with_origin().where(F.col("source") == CSV_SOURCE).groupBy("delivery").count()
+    store.derive("csv_file_rows", digest(*RawClaims(store).deliveries(CSV_SOURCE)), counts)
+    return loaded
 
 
 def ingest_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a late delivery with a drifted header into the raw layout and append it; returns its rows."""
-    path = table_path(data_dir, LATE)
-    store = _warehouse(spark, data_dir)
-    return load_rows(store, raw_source.ingest(spark, path), "claims_raw", fingerprint(spark, path))[0]
+    """Load the batches of a late delivery with a drifted header into claims_raw, each once; returns their rows."""
+    return load_late_batches(_warehouse(spark, data_dir), table_path(data_dir, LATE))
+
+
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery so far into claims_raw, each exactly once, and account for each."""
+    ingest_extract(spark, data_dir)
+    ingest_csv_delivery(spark, data_dir)
+    ingest_late_delivery(spark, data_dir)
+    claims = RawClaims(_warehouse(spark, data_dir))
+    order = [EXTRACT_SOURCE, CSV_SOURCE, LATE_SOURCE]
+    received = sorted(claims.deliveries(), key=lambda d: (order.index(d[0]), d[1]))
+    return delivery_accounts(claims.with_origin(), received)
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

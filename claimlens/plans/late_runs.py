@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT_CONFIG, ScoringConfig
 from claimlens.operators import late as late_ops
-from claimlens.plans.stages import LATE, ScoringRun, digest, extract_run, fingerprint, table_path
+from claimlens.plans.stages import LATE, LATE_SOURCE, ScoringRun, extract_run, table_path
 from claimlens.schema import RAW_NAMES
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import TableStore
+from claimlens.sources.raw_claims import RawClaims
+from claimlens.sources.tables import TableStore, digest, fingerprint
 
 # Conformed rows of every late delivery so far, with received_ts.
 LATE_ROWS = "late_rows"
@@ -25,6 +27,18 @@ def load_late_rows(spark: SparkSession, store: TableStore, late_path: str) -> st
     return delivery
 
 
+def load_late_batches(store: TableStore, late_path: str) -> DataFrame:
+    """Add a late delivery's batches to claims_raw, each once; returns the raw claims of all late batches.
+
+    Rows that name no batch belong to one that is called as the file is.
+    """
+    rows = raw_source.ingest_late(store.spark, late_path)
+    batch = F.lit(late_path.rstrip("/").rpartition("/")[2])
+    if "source_batch" in rows.columns:
+        batch = F.coalesce("source_batch", batch)
+    return RawClaims(store).load_new(rows, LATE_SOURCE, batch, rows.select(batch))
+
+
 class LateMerge:
     """Loaded late deliveries merged into a scoring run's accepted claims, and the rescored run.
 

@@ -15,8 +15,6 @@ projections of them, written on request.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 from functools import cached_property
 
@@ -29,39 +27,23 @@ from claimlens.operators.cleaning import clean_claims
 from claimlens.schema import CLEAN_NAMES, FLAG_NAMES, RULE_NAMES, SCORED_NAMES
 from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import FileSystem, TableStore
+from claimlens.sources.raw_claims import RawClaims
+from claimlens.sources.tables import TableStore, digest, fingerprint
 
 EXTRACT = "claim_extract.parquet"
 LATE = "claim_extract_late.parquet"
 CSV_LINES = "claim_csv_lines.parquet"
+# What the ledger of claims_raw calls the extract, CSV files and late batches.
+EXTRACT_SOURCE, CSV_SOURCE, LATE_SOURCE = "claim_extract", "claim_csv_lines", "claim_extract_late"
 
 # Raised when stored tables of an earlier release no longer fit.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}"
 
 
-def digest(*parts: object) -> str:
-    """A short name for the given values."""
-    return hashlib.sha1(json.dumps([str(p) for p in parts]).encode()).hexdigest()[:16]
-
-
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short key for input files: their paths, sizes and modification times."""
-    fs = FileSystem(spark)
-    parts = []
-    for path in paths:
-        p, hfs = fs._path(path)
-        if hfs.exists(p):
-            for status in hfs.listStatus(p):
-                parts.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-        else:
-            parts.append((path, -1, -1))
-    return digest(*sorted(parts))
-
-
 def warehouse(spark: SparkSession, extract_path: str) -> str:
     """The lasting folder of an extract's tables: the same in every session, whatever the extract holds by now."""
     return f"{work_root(spark)}/claimlens/warehouse-v{LAYOUT_VERSION}-{digest(extract_path)}"
@@ -184,16 +166,13 @@ class ScoringRun:
 def open_run(spark: SparkSession, extract_path: str, store: TableStore, config: ScoringConfig = DEFAULT_CONFIG) -> ScoringRun:
     """The scoring run over an extract with its tables in ``store``.
 
-    Tables already built from the extract as it is now are read; a changed
-    extract replaces them, and is added to claims_raw.
+    Tables already built from the extract as it is now are read. A changed
+    extract replaces them, and its own rows in claims_raw; rows of other
+    deliveries stay there.
     """
     source = fingerprint(spark, extract_path)
-    if store.rebuild:
-        raw = store.derive("claims_raw", source, lambda: raw_source.ingest(spark, extract_path))
-    elif source in store.sources("claims_raw"):
-        raw = store.read("claims_raw", source)
-    else:
-        raw = store.append(raw_source.ingest(spark, extract_path), "claims_raw", source)
+    read = lambda: raw_source.ingest(spark, extract_path)
+    raw = RawClaims(store).load_whole(read, EXTRACT_SOURCE, source, again=store.rebuild)
     versions = store.derive("raw_versions", source, lambda: quality.row_versions(raw))
     accepted = store.derive("claims_accepted", source, lambda: quality.accepted_claims(raw, versions))
     run = ScoringRun(accepted, store, config, source)

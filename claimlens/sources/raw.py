@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from claimlens.functions.conform import conform_value
 from claimlens.schema import RAW_COLUMNS, RAW_NAMES
+from claimlens.sources import csv_files
 
 
 def match_columns(delivered: list[str]) -> dict[str, str | None]:
@@ -62,26 +63,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """A delivery as stored: Parquet when the name ends in .parquet (any case), else headed CSV text."""
+    """A delivery as stored: Parquet when the name ends in .parquet (any case), else CSV files with headers, as text."""
     if path.rstrip("/").lower().endswith(".parquet"):
-        return spark.read.parquet(path)
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("nullValue", None)
-        .csv(path)
-    )
+        return spread(spark.read.parquet(path))
+    return csv_files.read_files(spark, path)
 
 
 def ingest(spark: SparkSession, path: str) -> DataFrame:
     """Load a claim delivery into the typed 43-column raw layout, repeats kept."""
-    return conform(spread(read_delivery(spark, path)))
+    return conform(read_delivery(spark, path))
 
 
 def ingest_late(spark: SparkSession, path: str) -> DataFrame:
     """Load a late delivery into the raw layout, keeping its batch and receipt time."""
-    df = spread(read_delivery(spark, path))
+    df = read_delivery(spark, path)
     keep = tuple(c for c in ("received_ts", "source_batch") if c in df.columns)
     return conform(df, keep=keep)
 
@@ -112,39 +107,3 @@ def dataset_preview(df: DataFrame) -> DataFrame:
     layout = spark.createDataFrame(fields, "position int, column_name string, data_type string")
     total = df.select(F.count(F.lit(1)).alias("rows"))
     return layout.crossJoin(F.broadcast(total))
-
-
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Typed raw rows from CSV files kept as text lines (file_name, line_no, line).
-
-    Line 1 of each file is its header; fields are matched to the raw columns by
-    lower-cased header name, per file. Quoted fields may hold commas and doubled
-    quotes. Blank lines are skipped; short lines have their missing trailing
-    fields null. Parsing uses Spark's CSV reader expression, so it runs in the
-    JVM and splits by lines across the cluster.
-    """
-    # No header has more fields than it has commas, plus one; fields beyond the header have no name.
-    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
-    width = (lines.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
-    struct = ", ".join(f"f{i} string" for i in range(width))
-    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": ""}
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        F.from_csv(F.col("line"), struct, options).alias("p"),
-        F.col("line"),
-    )
-    fields = F.array(*[F.col(f"p.f{i}") for i in range(width)])
-    headers = parsed.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(fields, lambda x: F.lower(x)).alias("header")
-    )
-    data = parsed.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", fields.alias("fields")
-    )
-    joined = data.join(headers, "file_name", "inner")
-    cols = []
-    for name, dtype in RAW_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-        cols.append(conform_value(text, dtype).alias(name))
-    return joined.select("file_name", "line_no", *cols)

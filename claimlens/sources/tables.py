@@ -11,6 +11,7 @@ FileSystem API, so the same code runs on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -71,6 +72,25 @@ class FileSystem:
         fs.mkdirs(p)
 
 
+def digest(*parts: object) -> str:
+    """A short name for the given values."""
+    return hashlib.sha1(json.dumps([str(p) for p in parts]).encode()).hexdigest()[:16]
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short key for input files: their paths, sizes and modification times."""
+    fs = FileSystem(spark)
+    parts = []
+    for path in paths:
+        p, hfs = fs._path(path)
+        if hfs.exists(p):
+            for status in hfs.listStatus(p):
+                parts.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        else:
+            parts.append((path, -1, -1))
+    return digest(*sorted(parts))
+
+
 class TableStore:
     """Named Parquet tables under one root folder, replaced or appended atomically.
 
@@ -104,7 +124,8 @@ class TableStore:
         latest = max(numbers)
         return latest, json.loads(self.fs.read_text(f"{self._manifests(name)}/{latest}.json"))
 
-    def _parts(self, name: str) -> list[dict]:
+    def parts(self, name: str) -> list[dict]:
+        """What was committed with the table's rows: a folder and its source for each write, and notes of the writer."""
         current = self._current(name)
         return current[1]["parts"] if current else []
 
@@ -113,7 +134,7 @@ class TableStore:
 
     def sources(self, name: str) -> list[str]:
         """The sources of the table's rows, in the order they were added."""
-        return [part["source"] for part in self._parts(name) if part["source"] is not None]
+        return [part["source"] for part in self.parts(name) if part["source"] is not None]
 
     def _commit(self, name: str, parts: list[dict], schema_json: str) -> None:
         current = self._current(name)
@@ -144,9 +165,20 @@ class TableStore:
         """
         if source is None or source not in self.sources(name):
             part = self._write_part(df, name, source)
-            self._commit(name, [*self._parts(name), part], df.schema.json())
+            self._commit(name, [*self.parts(name), part], df.schema.json())
         return self.read(name, source)
 
+    def add(
+        self, df: DataFrame, name: str, source: str, columns: StructType, notes: dict, version: str | None = None, replace: bool = False
+    ) -> None:
+        """Add rows with ``notes`` about them in one commit; with ``replace``, they take the place of the source's earlier rows.
+
+        ``columns`` are those that the table shows. ``df`` may hold more, which a reader has to ask for.
+        """
+        part = self._write_part(df, name, source) | notes | {"version": version}
+        kept = [p for p in self.parts(name) if not (replace and p["source"] == source)]
+        self._commit(name, [*kept, part], columns.json())
+
     def derive(self, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table as built from ``source``: read if it is stored, else built and replaced."""
         outdated = self.rebuild and name not in self._built
@@ -158,22 +190,24 @@ class TableStore:
     def publish(self, staged: str, name: str) -> DataFrame:
         """Make the rows of the table ``staged`` the contents of ``name``, in one commit and without a copy."""
         _, manifest = self._current(staged)
-        if self._parts(name) != manifest["parts"]:
+        if self.parts(name) != manifest["parts"]:
             self._commit(name, manifest["parts"], manifest["schema"])
         return self.read(name)
 
-    def read(self, name: str, source: str | None = None) -> DataFrame:
-        """The table's rows, or those of one source."""
+    def read(self, name: str, source: str | None = None, columns: StructType | None = None) -> DataFrame:
+        """The table's rows, or those of one source; with ``columns``, these instead of the table's own, and no rows if there is no table."""
         current = self._current(name)
-        if current is None:
+        if current is None and not columns:
             raise FileNotFoundError(f"table {name} has no committed contents under {self.root}")
-        schema = StructType.fromJson(json.loads(current[1]["schema"]))
-        folders = [part["folder"] for part in current[1]["parts"] if source is None or part["source"] == source]
+        schema = columns or StructType.fromJson(json.loads(current[1]["schema"]))
+        folders = [part["folder"] for part in self.parts(name) if source is None or part["source"] == source]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def replaced(self, name: str) -> list[str]:
         """Data folders of the table that its current contents no longer use, oldest first."""
-        used = {part["folder"].rsplit("/", 1)[1] for part in self._parts(name)}
+        used = {part["folder"].rsplit("/", 1)[1] for part in self.parts(name)}
         found = (n for n in self.fs.list_names(f"{self.root}/{name}") if n.startswith("data-") and n not in used)
         return [f"{self.root}/{name}/{n}" for n in sorted(found)]
 

@@ -26,10 +26,10 @@ from claimlens.functions.features import coverage_months, patient_liability
 from claimlens.operators import quality, rules
 from claimlens.operators.cleaning import claim_features
 from claimlens.operators.scoring import residual_ratio
-from claimlens.plans.stages import EXTRACT, LATE, digest, extract_run, fingerprint, table_path
+from claimlens.plans.stages import EXTRACT, LATE, extract_run, table_path
 from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
-from claimlens.sources.tables import FileSystem, TableStore
+from claimlens.sources.tables import FileSystem, TableStore, digest, fingerprint
 
 STREAM_VERSION = "3"
 

@@ -12,7 +12,8 @@ from claimlens.config import MISSING_MARKERS
 from claimlens.functions.conform import parse_yyyymmdd, to_money, to_whole
 from claimlens.functions.features import completed_years
 from claimlens.schema import RAW_NAMES
-from claimlens.sources.raw import conform, header_report, parse_csv_lines
+from claimlens.sources import csv_files
+from claimlens.sources.raw import conform, header_report
 
 
 def values(spark, texts, expr):
@@ -78,6 +79,10 @@ def test_header_matching_by_lower_case_name(spark):
     assert report["clm_id"]["delivered_as"] == "CLM_ID"
 
 
+def parse_csv_lines(lines):
+    return conform(csv_files.read_table(csv_files.records(csv_files.record_pieces(csv_files.lines_in_blocks(lines)))))
+
+
 def test_csv_lines(spark):
     header = ",".join(n.upper() for n in RAW_NAMES)
     full = ["A1"] + [""] * 31 + ["5"] + [""] * 8 + ['"rebill, see ""prior"" claim"', "V70"]
@@ -106,7 +111,8 @@ def test_wide_csv_files_keep_all_columns(spark):
 def test_whole_numbers_are_exact(spark):
     want = {
         "12.0": 12, "1e1": 10, "1.5E+1": 15, "1200e-2": 12, ".0": 0, "-3.": -3, "12.00000000000000000000": 12,
-        "1e-20": None, "12.0000000000000000001": None, "12\n": None, "1.25e1": None, " 12": None,
+        "5000000000000e-12": 5, "-1000000000000000000000e-20": -10, "0e-20": 0, "0.00e7": 0, ".0012e4": 12, "92233720368547758070e-1": 2**63 - 1,
+        "1e-20": None, "1e19": None, "1e400": None, "120e-2": None, "12.0000000000000000001": None, "12\n": None, "1.25e1": None, " 12": None,
     }
     df = spark.createDataFrame([(t,) for t in want], "t string")
     assert {r.t: r.n for r in df.select("t", to_whole(F.col("t"), T.LongType()).alias("n")).collect()} == want
