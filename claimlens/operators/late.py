@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,43 @@ def merge_late_claims(accepted: DataFrame, late: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
+def version_conflicts(late: DataFrame) -> DataFrame:
+    """The different late rows that one claim has at the same received_ts: none of them can be said to follow the other."""
+    rows = late.where(F.col("clm_id").isNotNull()).select(*RAW_NAMES, "received_ts").distinct()
+    several = rows.groupBy("clm_id", "received_ts").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(several, ["clm_id", "received_ts"], "left_semi").select(*RAW_NAMES, "received_ts")
+
+
+def claim_versions(accepted: DataFrame, late: DataFrame) -> DataFrame:
+    """Every version of each claim with the time it was in force: the raw columns, version, valid_from, valid_to, is_current.
+
+    The accepted row comes first, valid from null on; late rows follow by
+    received_ts. A row that changes nothing but bene_esrd_ind, which late
+    deliveries lack, makes no new version. Claims with
+    :func:`version_conflicts` have no rows. Only claims that a late delivery
+    touches are put in order; all others have the one version they came with.
+    """
+    rows = late.where(F.col("clm_id").isNotNull()).select(*RAW_NAMES, "received_ts").distinct()
+    touched, unclear = rows.select("clm_id").distinct(), version_conflicts(late).select("clm_id").distinct()
+    first = accepted.select(*RAW_NAMES, F.lit(None).cast(T.TimestampType()).alias("received_ts"))
+    changed = first.join(touched, "clm_id", "left_semi").unionByName(rows).join(unclear, "clm_id", "left_anti")
+
+    order = Window.partitionBy("clm_id").orderBy(F.col("received_ts").asc_nulls_first())
+    content = F.struct(*[c for c in RAW_NAMES if c != "bene_esrd_ind"])
+    repeats = content.eqNullSafe(F.lag(content).over(order))
+    versions = changed.withColumn("repeats", repeats).where(~F.col("repeats"))
+    versions = versions.select(
+        *RAW_NAMES,
+        F.row_number().over(order).alias("version"),
+        F.col("received_ts").alias("valid_from"),
+        F.lead("received_ts").over(order).alias("valid_to"),
+    )
+    never = F.lit(None).cast(T.TimestampType())
+    single = accepted.join(touched, "clm_id", "left_anti")
+    single = single.select(*RAW_NAMES, F.lit(1).alias("version"), never.alias("valid_from"), never.alias("valid_to"))
+    return versions.unionByName(single).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def late_correction_diff(accepted: DataFrame, merged: DataFrame) -> DataFrame:
     """For each accepted claim replaced by a late row: old and new payment and changed columns."""
     compared = [c for c in RAW_NAMES if c != "bene_esrd_ind"]

@@ -5,23 +5,26 @@ position p * (n - 1), interpolating between the two neighbouring values. The
 position is computed in integer arithmetic (p in millionths), so the rank is
 exact.
 
-Grouped percentiles first count each (group, value) pair. That aggregation is
-combined map-side and shuffles by the pair, so a hot group is spread over
-many tasks; only its distinct values reach the window that accumulates ranks,
-and that window sorts with spill instead of holding a hash map. Global
-percentiles bracket the wanted ranks with an approximate quantile, verify
-the bracket by counting, and sort only the values inside it.
+The values of each group are counted first, combined map-side, so a hot group
+is spread over many tasks. Counts per value bucket then tell in which buckets
+the wanted ranks lie, for all fractions at once, and only the values of those
+buckets are sorted. It is one plan for groups of any size: nothing runs while
+it is built.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MICRO = 1_000_000
+# Buckets per e-fold of the values: a cutoff score shares its bucket with values at most 1/8192 away.
+_BUCKETS = 8192
 
 
 def _micro(p: float) -> int:
@@ -31,166 +34,57 @@ def _micro(p: float) -> int:
     return value
 
 
-DISTINCT_PER_TASK = 1_000_000
-VALUE_RANGES = 256
+def value_bucket(value: Column) -> Column:
+    """A whole number that never falls as the value grows; a few hundred thousand cover all usual amounts."""
+    size = F.floor(F.log1p(F.abs(value)) * F.lit(_BUCKETS))
+    return F.when(value < 0, -size).otherwise(size)
 
 
-def _join_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` with null equal to null (a null group is a group), keeping left's key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_k_{c}" for c in cols])
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` with null equal to null (a null group is a group), keeping left's key columns."""
+    renamed = right.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys))
+    return left.join(renamed, same).drop(*[f"_k_{k}" for k in keys])
 
 
-def _ranked_counts(
-    df: DataFrame, keys: Sequence[str], value: Column, max_distinct: int | None = DISTINCT_PER_TASK
-) -> DataFrame:
-    """Distinct (group, value) pairs with ``_c`` (rows), ``_hi`` (rows up to and with the value), ``_n``.
+def _rank(p: float) -> tuple[Column, Column]:
+    """The position of the value below the percentile among ``_n``, and how far the percentile lies above it, 0 to 1."""
+    position = (F.col("_n") - 1) * F.lit(_micro(p)).cast(T.LongType())
+    return F.call_function("div", position, F.lit(MICRO)), (position % MICRO) / F.lit(float(MICRO))
 
-    When some group has more than ``max_distinct`` distinct values (checked
-    with one small aggregate), such groups are cut into :data:`VALUE_RANGES`
-    value ranges at approximate quantiles of their distinct values; each range
-    is ranked in its own task and shifted by the rows of the ranges below it,
-    so ranks stay exact while no single task sorts a huge group. Otherwise
-    each group is ranked by one window over its distinct values.
-    ``max_distinct=None`` skips the check when the caller knows groups are small.
-    """
-    keyed = list(keys) or ["_g"]
-    source = df if keys else df.withColumn("_g", F.lit(0))
-    counts = (
-        source.select(*keyed, value.cast(T.DoubleType()).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*keyed, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    sizes = counts.groupBy(*keyed).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
-    large = sizes.where(F.col("_d") > max_distinct) if max_distinct is not None else None
-    if large is None or large.limit(1).count() == 0:
-        group = Window.partitionBy(*keyed)
-        running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("_hi", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(group))
-        return ranked if keys else ranked.drop("_g")
-
-    fractions = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
-    sketches = (
-        _join_keys(counts, large.select(*keyed), keyed, "left_semi")
-        .groupBy(*keyed)
-        .agg(F.array_distinct(F.percentile_approx("_v", fractions, 10_000)).alias("_bounds"))
-    )
-    bounds = _join_keys(sizes.select(*keyed, "_n"), sketches, keyed, "left")
-    ranged = (
-        _join_keys(counts, bounds, keyed, "left")
-        .withColumn("_r", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v"))), F.lit(0)))
-        .drop("_bounds")
-    )
-    below = Window.partitionBy(*keyed).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*keyed, "_r")
-        .agg(F.sum("_c").alias("_rc"))
-        .withColumn("_off", F.coalesce(F.sum("_rc").over(below), F.lit(0)))
-        .drop("_rc")
-    )
-    running = Window.partitionBy(*keyed, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _join_keys(ranged, offsets, [*keyed, "_r"]).withColumn("_hi", F.col("_off") + F.sum("_c").over(running))
-    return ranked if keys else ranked.drop("_g")
-
-
-def _pick(fractions: Mapping[str, float], offset: Column | None = None) -> list[Column]:
-    """Aggregates that select and interpolate the order statistics of each fraction."""
-    lo_rank = F.col("_hi") - F.col("_c")
-    out = []
-    for name, p in fractions.items():
-        num = (F.col("_n").cast(T.LongType()) - F.lit(1)) * F.lit(_micro(p)).cast(T.LongType())
-        lower = F.floor(num / F.lit(MICRO)).cast(T.LongType())
-        frac = (num % F.lit(MICRO)).cast(T.DoubleType()) / F.lit(float(MICRO))
-        if offset is not None:
-            lower = lower - offset.cast(T.LongType())
-        upper = lower + F.lit(1)
-        at_lower = F.max(F.when((lo_rank <= lower) & (lower < F.col("_hi")), F.col("_v")))
-        at_upper = F.max(F.when((lo_rank <= upper) & (upper < F.col("_hi")), F.col("_v")))
-        f = F.max(frac)
-        out.append(
-            F.when(f == 0, at_lower).otherwise(at_lower + (at_upper - at_lower) * f).alias(name)
-        )
-    return out
-
-
-def grouped_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    fractions: Mapping[str, float],
-    max_distinct: int | None = DISTINCT_PER_TASK,
-) -> DataFrame:
-    """One row per group with a non-null value: keys plus one double per named fraction."""
-    ranked = _ranked_counts(df, keys, value, max_distinct)
-    return ranked.groupBy(*keys).agg(*_pick(fractions))
-
-
-def global_percentiles(
-    df: DataFrame,
-    value: Column,
-    fractions: Mapping[str, float],
-    sort_limit: int = 2_000_000,
-    accuracy: int = 10_000,
-) -> dict[str, float | None]:
-    """Exact percentiles of a whole column, returned to the caller as numbers.
-
-    When at most ``sort_limit`` values are present they are ranked directly.
-    Otherwise each fraction's two order statistics are bracketed by an
-    approximate quantile, the bracket is checked by exact counts (and widened
-    when the check fails), and only the values inside the bracket are ranked.
-    The bracket is narrowed again while it holds more than ``sort_limit`` values.
+
+def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per group with a non-null value: keys plus one double per named fraction.
+
+    Without keys, the whole table is one group, and an empty one gives a row of nulls.
     """
-    values = df.select(value.cast(T.DoubleType()).alias("_x")).where(F.col("_x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return {name: None for name in fractions}
-    if n <= sort_limit:
-        row = grouped_percentiles(values, [], F.col("_x"), fractions, max_distinct=None).first()
-        return {name: row[name] for name in fractions}
-
-    result: dict[str, float | None] = {}
+    grouped = list(keys) or ["_all"]
+    values = df.select(*(keys or [F.lit(0).alias("_all")]), value.cast(T.DoubleType()).alias("_v"))
+    counts = values.where(F.col("_v").isNotNull()).groupBy(*grouped, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_b", value_bucket(F.col("_v")))
+
+    group = Window.partitionBy(*grouped)
+    upto = lambda window: window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = counts.groupBy(*grouped, "_b").agg(F.sum("_c").alias("_size"))
+    buckets = buckets.withColumn("_until", F.sum("_size").over(upto(group.orderBy("_b"))))
+    buckets = buckets.withColumn("_n", F.sum("_size").over(group)).withColumn("_before", F.col("_until") - F.col("_size"))
+    holds = lambda rank: (F.col("_before") <= rank) & (rank < F.col("_until"))
+    lower = [_rank(p)[0] for p in fractions.values()]
+    wanted = buckets.where(reduce(or_, (holds(r) | holds(r + 1) for r in lower)))
+
+    inside = _join_groups(counts, wanted.select(*grouped, "_b", "_before", "_n"), [*grouped, "_b"])
+    running = upto(Window.partitionBy(*grouped, "_b").orderBy("_v"))
+    ranked = inside.withColumn("_until", F.col("_before") + F.sum("_c").over(running))
+    ranked = ranked.withColumn("_before", F.col("_until") - F.col("_c"))
+    found = []
     for name, p in fractions.items():
-        num = (n - 1) * _micro(p)
-        lower, rem = divmod(num, MICRO)
-        needed_hi = lower + (1 if rem else 0)
-        lo_v, hi_v = None, None
-        below = 0
-        subset = values
-        size = n
-        while True:
-            width = max(0.002, 4.0 / accuracy)
-            lo_p = max(0.0, (lower - below) / max(size - 1, 1) - width)
-            hi_p = min(1.0, (needed_hi - below) / max(size - 1, 1) + width)
-            a, b = subset.agg(
-                F.percentile_approx("_x", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
-            ).first()[0]
-            checks = values.agg(
-                F.count(F.when(F.col("_x") < F.lit(a), 1)).alias("lt_a"),
-                F.count(F.when(F.col("_x") <= F.lit(b), 1)).alias("le_b"),
-            ).first()
-            lt_a = checks["lt_a"] if checks["lt_a"] <= lower else below
-            a = a if checks["lt_a"] <= lower else lo_v
-            le_b_ok = checks["le_b"] > needed_hi
-            b = b if le_b_ok else hi_v
-            cond = F.lit(True)
-            if a is not None:
-                cond = cond & (F.col("_x") >= F.lit(a))
-            if b is not None:
-                cond = cond & (F.col("_x") <= F.lit(b))
-            new_subset = values.where(cond)
-            new_size = new_subset.count()
-            progressed = new_size < size
-            lo_v, hi_v, below, subset, size = a, b, lt_a, new_subset, new_size
-            if size <= sort_limit or not progressed:
-                break
-        ranked = _ranked_counts(subset.withColumn("_g", F.lit(0)), ["_g"], F.col("_x"), max_distinct=None)
-        ranked = ranked.withColumn("_n", F.lit(n).cast(T.LongType()))
-        row = ranked.groupBy("_g").agg(*_pick({name: p}, offset=F.lit(below))).first()
-        result[name] = row[name]
-    return result
+        rank, above = _rank(p)
+        low, high = F.max(F.when(holds(rank), F.col("_v"))), F.max(F.when(holds(rank + 1), F.col("_v")))
+        part = F.max(above)
+        found.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
+    return ranked.groupBy(*keys).agg(*found)
+
+
+def global_percentiles(df: DataFrame, value: Column, fractions: Mapping[str, float]) -> dict[str, float | None]:
+    """Exact percentiles of a whole column, returned to the caller as numbers (null without values)."""
+    return grouped_percentiles(df, [], value, fractions).first().asDict()

@@ -8,6 +8,8 @@ included) lands on a single task; every later step works on distinct rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,3 +193,38 @@ def beneficiary_conflicts(raw: DataFrame) -> DataFrame:
         .where(F.col("distinct_values") >= 2)
     )
     return values.join(rows, "desynpuf_id").select("desynpuf_id", "attribute", "distinct_values", "rows")
+
+
+def audit_keys(tables: dict[str, tuple[DataFrame, str, str | None]]) -> DataFrame:
+    """Compare the keys of stored tables with those of the tables they were made from.
+
+    ``tables`` maps each table's name to its rows, its key column (a whole
+    number) and the name of its source, if it has one. Per table: rows, rows
+    with a null key, keys on several rows, and keys that it lacks or has beyond
+    its source. All keys are counted in one aggregation, each row tagged with
+    its table, so tables are never joined with each other.
+    """
+    # A source is compared by the key of the table made from it.
+    needed = {(name, key) for name, (_, key, _) in tables.items()}
+    needed |= {(source, key) for _, key, source in tables.values() if source}
+    tags = {entry: i for i, entry in enumerate(sorted(needed))}
+    keys = [
+        tables[name][0].select(F.lit(key).alias("kind"), F.col(key).cast("bigint").alias("key"), F.lit(tag).alias("tag"))
+        for (name, key), tag in tags.items()
+    ]
+    held = [F.count_if(F.col("tag") == tag).alias(f"n{tag}") for tag in tags.values()]
+    per_key = reduce(DataFrame.union, keys).groupBy("kind", "key").agg(*held)
+    known, results = F.col("key").isNotNull(), []
+    for name, (_, key, source) in tables.items():
+        own = F.when(F.col("kind") == key, F.col(f"n{tags[name, key]}")).otherwise(0)
+        there = F.when(F.col("kind") == key, F.col(f"n{tags[source, key]}")).otherwise(0) if source else own
+        counts = {
+            "rows": F.sum(own),
+            "null_keys": F.sum(F.when(~known, own).otherwise(0)),
+            "repeated_keys": F.count_if(known & (own > 1)),
+            "missing_keys": F.count_if(known & (own == 0) & (there > 0)),
+            "unexpected_keys": F.count_if(known & (own > 0) & (there == 0)),
+        }
+        columns = [F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in counts.items()]
+        results.append(F.struct(F.lit(name).alias("table_name"), *columns))
+    return per_key.agg(F.array(*results).alias("found")).select(F.inline("found"))

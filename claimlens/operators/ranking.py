@@ -1,81 +1,45 @@
 """Global row numbering without gathering all rows into one partition.
 
 A plain ``row_number()`` over an unpartitioned window sends every row to one
-task. Here rows are split into ranges of the leading sort key, with range
-boundaries from an approximate quantile; each range is numbered in its own
-task and shifted by the number of rows in the ranges before it. Equal key
-values always fall in the same range, so ties are ordered exactly as in a
-single sort.
+task. Here rows with one score are cut into slices by the second sort key, and
+the slices are counted. Running sums, first within buckets of scores and then
+over the buckets, tell how many rows come before each slice, whose rows are
+then numbered on their own. A score that most rows share is spread over all of
+its slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.operators.percentiles import value_bucket
+
+SLICES = 4096
+
 
-def global_row_number(
-    df: DataFrame,
-    lead: str,
-    order: Sequence[Column],
-    name: str = "row_number",
-    descending: bool = True,
-    tiebreak: str | None = None,
-    rows_per_range: int = 1_000_000,
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """``df`` plus ``name`` = 1, 2, ... in ``order``, whose first key is ``lead`` (numeric).
+def global_row_number(df: DataFrame, score: str, tiebreak: str, name: str = "row_number") -> DataFrame:
+    """``df`` plus ``name`` = 1, 2, ... from the highest score down, equal scores by ascending ``tiebreak``.
 
-    ``descending`` tells whether ``order`` sorts ``lead`` from high to low.
-    ``tiebreak`` names the numeric column that ``order`` sorts next, ascending:
-    a range holding one ``lead`` value tied on more than ``rows_per_range``
-    rows is split again at quantiles of it. Null ``lead`` values are not
-    supported (callers filter them).
+    ``score`` is a double without nulls and ``tiebreak`` a whole number without
+    nulls; rows that share both are numbered in any order.
     """
-    n = df.count()
-    ranges = max(1, -(-n // rows_per_range))
-    key = F.col(lead).cast(T.DoubleType())
-    if ranges == 1:
-        bucketed = df.withColumn("_range", F.lit(0))
-    else:
-        fractions = [i / ranges for i in range(1, ranges)]
-        bounds = df.agg(F.percentile_approx(key, fractions, accuracy)).first()[0]
-        bounds = sorted(set(bounds))
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        below = F.size(F.filter(arr, lambda b: b < key))
-        if descending:
-            below = F.lit(len(bounds)) - below
-        bucketed = df.withColumn("_range", below)
-    if tiebreak is not None and ranges > 1:
-        stats = bucketed.groupBy("_range").agg(
-            F.count(F.lit(1)).alias("_size"), F.min(key).alias("_lo"), F.max(key).alias("_hi")
-        )
-        tied = stats.where((F.col("_size") > rows_per_range) & (F.col("_lo") == F.col("_hi"))).select("_range")
-        pieces = F.array(*[F.lit(i / 64) for i in range(1, 64)])
-        tie_bounds = (
-            bucketed.join(tied, "_range", "left_semi")
-            .groupBy("_range")
-            .agg(F.array_distinct(F.percentile_approx(F.col(tiebreak).cast(T.DoubleType()), pieces, accuracy)).alias("_tb"))
-        )
-        tb = F.col(tiebreak).cast(T.DoubleType())
-        bucketed = bucketed.join(tie_bounds, "_range", "left").withColumn(
-            "_sub", F.coalesce(F.size(F.filter(F.col("_tb"), lambda b: b < tb)), F.lit(0))
-        ).drop("_tb")
-    else:
-        bucketed = bucketed.withColumn("_sub", F.lit(0))
-    # One row per (range, sub-range): at most a few rows per million input rows.
-    sizes = bucketed.groupBy("_range", "_sub").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_size").over(Window.orderBy("_range", "_sub").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_range", "_sub", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    numbered = bucketed.join(F.broadcast(offsets), ["_range", "_sub"]).withColumn(
-        name,
-        (F.col("_offset") + F.row_number().over(Window.partitionBy("_range", "_sub").orderBy(*order))).cast(
-            T.LongType()
-        ),
-    )
-    return numbered.drop("_range", "_sub", "_offset")
+    limits = df.agg(F.min(tiebreak).cast("double").alias("_low"), F.max(tiebreak).cast("double").alias("_high"))
+    place = (F.col(tiebreak).cast("double") - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
+    sliced = df.crossJoin(F.broadcast(limits)).withColumn("_slice", F.floor(place * SLICES)).drop("_low", "_high")
+
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(score, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.withColumn("_bucket", value_bucket(F.col(score)))
+    # One row per bucket of scores, of which there are a few thousand at most.
+    buckets = sizes.groupBy("_bucket").agg(F.sum("_size").alias("_rows"))
+    buckets = buckets.select("_bucket", F.sum("_rows").over(before(Window.orderBy(F.desc("_bucket")))).alias("_above"))
+    in_bucket = Window.partitionBy("_bucket").orderBy(F.desc(score), "_slice")
+    sizes = sizes.withColumn("_earlier", F.sum("_size").over(before(in_bucket))).join(buckets, "_bucket")
+    offset = F.coalesce("_earlier", F.lit(0)) + F.coalesce("_above", F.lit(0))
+    offsets = sizes.select(score, "_slice", offset.alias("_offset"))
+
+    within = F.row_number().over(Window.partitionBy(score, "_slice").orderBy(tiebreak))
+    numbered = sliced.join(offsets, [score, "_slice"]).withColumn(name, (F.col("_offset") + within).cast(T.LongType()))
+    return numbered.select(*df.columns, name)

@@ -93,14 +93,7 @@ QUEUE_COLUMNS = (
 def priority_queue(claims: DataFrame) -> DataFrame:
     """Every priority claim with details and fired rules, numbered by score, then clm_id."""
     queue = claims.where(F.col("is_priority"))
-    numbered = global_row_number(
-        queue,
-        "anomaly_score",
-        [F.col("anomaly_score").desc(), F.col("clm_id").asc()],
-        name="queue_rank",
-        descending=True,
-        tiebreak="clm_id",
-    )
+    numbered = global_row_number(queue, "anomaly_score", "clm_id", "queue_rank")
     return numbered.select(*QUEUE_COLUMNS)
 
 

@@ -36,6 +36,10 @@ from claimlens.sources import raw as raw_source
 from claimlens.sources.raw_claims import RawClaims, delivery_accounts
 from claimlens.sources.tables import TableStore, create_tables, digest, fingerprint
 
+# The set of stage tables that the last full refresh left.
+REFRESHED = "last_refresh"
+
+
 # Loading ------------------------------------------------------------------
 
 
@@ -253,6 +257,9 @@ def refresh(spark: SparkSession, extract_path: str, root: str) -> ScoringRun:
     store.overwrite(quality.key_audit(run.raw, run.versions), "key_audit")
     store.overwrite(quality.quarantined_rows(run.raw, run.versions), "claims_quarantine")
     run.publish_all()
+    # Other deliveries in claims_raw take no part in a refresh.
+    tables = dict.fromkeys(STAGE_TABLES) | {"claims_raw": EXTRACT_SOURCE}
+    store.keep_set(REFRESHED, tables, fingerprint(spark, extract_path))
     return run
 
 
@@ -262,6 +269,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, path, warehouse(spark, path)).store.read("claims_scored")
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stage tables as the last full refresh left them: their keys, and what was lost or added between stages."""
+    path = table_path(data_dir, EXTRACT)
+    store, source = _warehouse(spark, data_dir), fingerprint(spark, path)
+    if store.read_set(REFRESHED, source) is None:
+        refresh(spark, path, store.root)
+    tables = store.read_set(REFRESHED, source)
+    return quality.audit_keys(
+        {
+            "claims_raw": (tables["claims_raw"], "clm_id", None),
+            "claims_clean": (tables["claims_clean"], "clm_id", "claims_raw"),
+            "rule_flags": (tables["rule_flags"], "clm_id", "claims_clean"),
+            "provider_risk": (tables["provider_risk"], "prf_physn_npi_1", "claims_clean"),
+            "claims_scored": (tables["claims_scored"], "clm_id", "claims_clean"),
+        }
+    )
+
+
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five dashboard tables from the stored scoring run; returns the kpis table."""
     return extract_run(spark, data_dir).publish_reports()
@@ -379,6 +404,13 @@ def merge_late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_merge(spark, data_dir).merged
 
 
+def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each claim across the extract and late corrections, with the time it was in force."""
+    history = late_merge(spark, data_dir).history
+    payment = F.col("line_nch_pmt_amt_1").alias("payment")
+    return history.select("clm_id", "version", "valid_from", "valid_to", payment, "is_current")
+
+
 def late_correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each late correction changed in an accepted claim."""
     merge = late_merge(spark, data_dir)

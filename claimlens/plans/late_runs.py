@@ -60,6 +60,13 @@ class LateMerge:
         build = lambda: late_ops.merge_late_claims(self.base.accepted, self.late)
         return self.store.derive("claims_merged", self.source, build)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Every version of each claim with all raw columns; rows whose order is unclear are set aside."""
+        self.store.derive("version_quarantine", self.source, lambda: late_ops.version_conflicts(self.late))
+        build = lambda: late_ops.claim_versions(self.base.accepted, self.late)
+        return self.store.derive("claim_versions", self.source, build)
+
     @cached_property
     def rescored(self) -> ScoringRun:
         """The scoring stages recomputed over the merged claims, in their own tables."""

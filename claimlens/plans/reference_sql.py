@@ -429,6 +429,17 @@ SELECT m.clm_id, m.received_ts, a.line_nch_pmt_amt_1 AS old_payment, m.line_nch_
   CAST({' + '.join(f'CAST(m.{c} IS DISTINCT FROM a.{c} AS INTEGER)' for c in RAW_NAMES if c != 'bene_esrd_ind')} AS INTEGER) AS changed_columns
 FROM merged m JOIN accepted a ON m.clm_id = a.clm_id WHERE m.received_ts IS NOT NULL"""
 
+CHANGES = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in RAW_NAMES if c != "bene_esrd_ind")
+CLAIM_VERSION_HISTORY = f"""WITH {MERGED_CTES},
+unclear AS (SELECT clm_id FROM late_distinct GROUP BY clm_id, received_ts HAVING count(*) > 1),
+arrived AS (SELECT *, CAST(NULL AS TIMESTAMPTZ) AS received_ts FROM accepted UNION ALL SELECT * FROM late_distinct),
+changed AS (
+  SELECT *, row_number() OVER w = 1 OR {CHANGES} AS is_new FROM arrived
+  WHERE clm_id NOT IN (SELECT clm_id FROM unclear) WINDOW w AS (PARTITION BY clm_id ORDER BY received_ts NULLS FIRST))
+SELECT clm_id, CAST(row_number() OVER v AS INTEGER) AS version, received_ts AS valid_from,
+  lead(received_ts) OVER v AS valid_to, line_nch_pmt_amt_1 AS payment, lead(clm_id) OVER v IS NULL AS is_current
+FROM changed WHERE is_new WINDOW v AS (PARTITION BY clm_id ORDER BY received_ts NULLS FIRST)"""
+
 RESCORED = f"WITH {MERGED_CTES},\nmerged_raw AS (SELECT {RAW_COLS} FROM merged),\n{stages_ctes('merged_raw')}\n"
 RESCORE_AFTER_MERGE = RESCORED + "SELECT * FROM calibrated"
 
@@ -506,6 +517,47 @@ INGEST_CSV_DELIVERY = (
     "SELECT " + ", ".join(_csv_column(n, t) for n, t in RAW_COLUMNS) + " FROM data"
 )
 
+CSV_FILE_ROWS = INGEST_CSV_DELIVERY.replace("SELECT p.fields", "SELECT p.file_name, p.fields").replace(" FROM data", ", file_name FROM data")
+LOAD_DELIVERIES = f"""WITH {RAW_CTE},
+{LATE_CTE},
+csv AS ({CSV_FILE_ROWS}),
+deliveries AS (
+  SELECT 1 AS place, 'claim_extract' AS source, 'claim_extract' AS delivery
+  UNION ALL SELECT DISTINCT 2, 'claim_csv_lines', file_name FROM claim_csv_lines
+  UNION ALL SELECT DISTINCT 3, 'claim_extract_late', source_batch FROM claim_extract_late),
+loaded AS (
+  SELECT 1 AS place, 'claim_extract' AS delivery, clm_id, line_nch_pmt_amt_1 AS payment FROM raw
+  UNION ALL SELECT 2, file_name, clm_id, line_nch_pmt_amt_1 FROM csv
+  UNION ALL SELECT 3, source_batch, clm_id, line_nch_pmt_amt_1 FROM late),
+numbered AS (SELECT *, row_number() OVER (ORDER BY place, delivery) AS n FROM deliveries),
+rows_of AS (SELECT n, clm_id, payment FROM loaded JOIN numbered USING (place, delivery)),
+first_seen AS (SELECT clm_id, min(n) AS n FROM rows_of WHERE clm_id IS NOT NULL GROUP BY clm_id),
+new_ones AS (SELECT n, count(*) AS new_claims FROM first_seen GROUP BY n)
+SELECT source, delivery, count(r.n) AS rows, count(DISTINCT clm_id) AS claims, coalesce(any_value(new_claims), 0) AS new_claims,
+  CAST(sum(payment) AS DECIMAL(28,2)) AS payment_total
+FROM numbered d LEFT JOIN rows_of r ON r.n = d.n LEFT JOIN new_ones f ON f.n = d.n GROUP BY source, delivery"""
+
+KEY_SETS = {
+    "claims_raw": ("clm_id", "raw"),
+    "claims_clean": ("clm_id", "clean"),
+    "rule_flags": ("clm_id", "flagged"),
+    "provider_risk": ("prf_physn_npi_1", "risk"),
+    "claims_scored": ("clm_id", "calibrated"),
+}
+
+
+def _key_audit_of(table: str) -> str:
+    key, rows = KEY_SETS[table]
+    source = {"claims_raw": "raw", "claims_clean": "raw"}.get(table, "clean")
+    lacking = lambda a, b: f"(SELECT count(DISTINCT {key}) FROM {a} WHERE {key} NOT IN (SELECT {key} FROM {b} WHERE {key} IS NOT NULL))"
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {rows}) AS rows,
+  (SELECT count(*) FROM {rows} WHERE {key} IS NULL) AS null_keys,
+  (SELECT count(*) FROM (SELECT {key} FROM {rows} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+  {lacking(source, rows)} AS missing_keys, {lacking(rows, source)} AS unexpected_keys"""
+
+
+AUDIT_STORED_TABLES = STAGES + " UNION ALL ".join(map(_key_audit_of, KEY_SETS))
+
 # Final results of the stream jobs once the whole table has arrived.
 STREAM_RULE_FLAGS = f"""WITH {RAW_CTE}
 SELECT clm_id,
@@ -558,6 +610,9 @@ QUERIES: dict[str, str] = {
     "stream_ingest_extract": INGEST_EXTRACT,
     "ingest_late_delivery": INGEST_LATE_DELIVERY,
     "ingest_csv_delivery": INGEST_CSV_DELIVERY,
+    "load_deliveries": LOAD_DELIVERIES,
+    "audit_stored_tables": AUDIT_STORED_TABLES,
+    "claim_version_history": CLAIM_VERSION_HISTORY,
     "header_drift_report": HEADER_DRIFT_REPORT,
     "dataset_preview": DATASET_PREVIEW,
     "key_audit": KEY_AUDIT,

@@ -200,10 +200,33 @@ class TableStore:
         if current is None and not columns:
             raise FileNotFoundError(f"table {name} has no committed contents under {self.root}")
         schema = columns or StructType.fromJson(json.loads(current[1]["schema"]))
-        folders = [part["folder"] for part in self.parts(name) if source is None or part["source"] == source]
-        if not folders:
+        return self._open([part for part in self.parts(name) if source is None or part["source"] == source], schema)
+
+    def _open(self, parts: list[dict], schema: StructType) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[part["folder"] for part in parts])
+
+    def keep_set(self, name: str, tables: dict[str, str | None], source: str | None = None) -> None:
+        """Name the present contents of several tables in one commit, so that readers see them together.
+
+        ``tables`` maps each name to the source whose rows are meant, or to None for all rows.
+        """
+        self.fs.mkdirs(self._manifests(name))
+        held = {table: self._current(table)[1] for table in tables}
+        for table, rows in tables.items():
+            held[table]["parts"] = [p for p in held[table]["parts"] if rows in (None, p["source"])]
+        current = self._current(name)
+        body = json.dumps({"tables": held, "source": source, "committed": time.time()})
+        self.fs.write_text(f"{self._manifests(name)}/{current[0] + 1 if current else 1}.json", body)
+
+    def read_set(self, name: str, source: str | None = None) -> dict[str, DataFrame] | None:
+        """The tables of a set as they were when it was last kept, or None if that was not from ``source``."""
+        current = self._current(name)
+        if current is None or current[1]["source"] != source:
+            return None
+        tables = current[1]["tables"].items()
+        return {table: self._open(held["parts"], StructType.fromJson(json.loads(held["schema"]))) for table, held in tables}
 
     def replaced(self, name: str) -> list[str]:
         """Data folders of the table that its current contents no longer use, oldest first."""

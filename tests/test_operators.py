@@ -23,14 +23,14 @@ def brute_percentile(values, p):
     return v[lo] if frac == 0 else v[lo] + (v[lo + 1] - v[lo]) * frac
 
 
-@pytest.mark.parametrize("max_distinct", [1_000_000, 5])
-def test_grouped_percentiles_match_brute_force(spark, max_distinct):
+def test_grouped_percentiles_match_brute_force(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", "c", None]), rng.choice([None, *range(-5, 40)])) for _ in range(600)]
-    rows += [("hot", 7)] * 300 + [("single", 11)]
-    df = spark.createDataFrame(rows, "k string, v int")
+    rows += [("hot", 7)] * 300 + [("single", 11), ("nothing", None)]
+    rows += [("wide", rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 12))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, v long")
     fractions = {"p25": 0.25, "p95": 0.95, "p50": 0.5}
-    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], F.col("v"), fractions, max_distinct).collect()}
+    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], F.col("v"), fractions).collect()}
     groups = {}
     for k, v in rows:
         if v is not None:
@@ -38,7 +38,7 @@ def test_grouped_percentiles_match_brute_force(spark, max_distinct):
     assert set(got) == set(groups)
     for k, vals in groups.items():
         for name, p in (("p25", 0.25), ("p95", 0.95), ("p50", 0.5)):
-            assert got[k][name] == pytest.approx(brute_percentile(vals, p), abs=1e-9)
+            assert got[k][name] == pytest.approx(brute_percentile(vals, p), rel=1e-12, abs=1e-9)
 
 
 def test_percentile_examples(spark):
@@ -48,13 +48,12 @@ def test_percentile_examples(spark):
     assert grouped_percentiles(neg, [], F.col("v"), {"p": 0.95}).first()["p"] == pytest.approx(-5250)
 
 
-@pytest.mark.parametrize("sort_limit", [10_000_000, 50])
-def test_global_percentiles_bracketing_is_exact(spark, sort_limit):
+def test_global_percentiles_match_brute_force(spark):
     rng = np.random.default_rng(5)
     values = list(rng.gamma(2.0, 3.0, 4000).round(3)) + [5.0] * 500
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     fractions = {"a": 0.0, "b": 0.5, "c": 0.99, "d": 0.999, "e": 1.0}
-    got = global_percentiles(df, F.col("x"), fractions, sort_limit=sort_limit, accuracy=200)
+    got = global_percentiles(df, F.col("x"), fractions)
     for name, p in fractions.items():
         assert got[name] == pytest.approx(brute_percentile(values, p), abs=1e-9)
 
@@ -64,14 +63,14 @@ def test_global_percentiles_empty(spark):
     assert global_percentiles(df, F.col("x"), {"a": 0.5}) == {"a": None}
 
 
-@pytest.mark.parametrize("per_range", [1_000_000, 37])
-def test_global_row_number_matches_a_single_sort(spark, per_range):
+def test_global_row_number_matches_a_single_sort(spark):
     rng = random.Random(11)
-    rows = [(i, float(rng.choice([0.1, 0.2, 0.25, 0.5, 0.9]) + rng.choice([0, 0, 0.01]))) for i in range(400)]
+    ids = rng.sample(range(10**14, 10**14 + 5000), 900)
+    # Two thirds of the rows share one score.
+    rows = [(i, 0.5 if rng.random() < 0.67 else rng.choice([0.0, -1.5, 0.1, 0.50001, 0.9, rng.random()])) for i in ids]
     df = spark.createDataFrame(rows, "id long, score double")
-    numbered = global_row_number(
-        df, "score", [F.col("score").desc(), F.col("id").asc()], name="rk", tiebreak="id", rows_per_range=per_range
-    )
+    numbered = global_row_number(df, "score", "id", "rk")
+    assert global_row_number(df.limit(0), "score", "id").count() == 0
     got = [(r["rk"], r["id"]) for r in numbered.orderBy("rk").collect()]
     expected = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
     assert got == expected
