@@ -26,6 +26,7 @@ from claimlens.plans.stages import (
     LATE_SOURCE,
     ScoringRun,
     extract_run,
+    load_extract,
     open_run,
     table_path,
     warehouse,
@@ -49,9 +50,7 @@ def _warehouse(spark: SparkSession, data_dir: str) -> TableStore:
 
 def ingest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the claim extract into the typed 43-column claims_raw table, repeats kept; returns its rows."""
-    path = table_path(data_dir, EXTRACT)
-    claims = RawClaims(_warehouse(spark, data_dir))
-    return claims.load_whole(lambda: raw_source.ingest(spark, path), EXTRACT_SOURCE, fingerprint(spark, path))
+    return load_extract(spark, table_path(data_dir, EXTRACT))
 
 
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,6 +163,15 @@ class ScoringRun:
         return self.store.read("kpis")
 
 
+def load_extract(spark: SparkSession, path: str, store: TableStore | None = None, again: bool = False) -> DataFrame:
+    """Load an extract, a Parquet table or CSV files, into claims_raw in place of its earlier version; returns its rows.
+
+    An extract that is loaded already is only loaded ``again`` on request.
+    """
+    claims = RawClaims(store or TableStore(spark, warehouse(spark, path)))
+    return claims.load_whole(lambda: raw_source.ingest(spark, path), EXTRACT_SOURCE, fingerprint(spark, path), again)
+
+
 def open_run(spark: SparkSession, extract_path: str, store: TableStore, config: ScoringConfig = DEFAULT_CONFIG) -> ScoringRun:
     """The scoring run over an extract with its tables in ``store``.
 
@@ -171,8 +180,7 @@ def open_run(spark: SparkSession, extract_path: str, store: TableStore, config:
     deliveries stay there.
     """
     source = fingerprint(spark, extract_path)
-    read = lambda: raw_source.ingest(spark, extract_path)
-    raw = RawClaims(store).load_whole(read, EXTRACT_SOURCE, source, again=store.rebuild)
+    raw = load_extract(spark, extract_path, store, again=store.rebuild)
     versions = store.derive("raw_versions", source, lambda: quality.row_versions(raw))
     accepted = store.derive("claims_accepted", source, lambda: quality.accepted_claims(raw, versions))
     run = ScoringRun(accepted, store, config, source)
