@@ -77,10 +77,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about a megabyte of text, so that long texts don't add up in memory."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = _BLOCK) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``size`` bytes of text, a megabyte by default, so that long texts don't add up in memory."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    piece = np.maximum.accumulate((np.cumsum(sizes) - sizes // 2) // _BLOCK) if len(sizes) else sizes
+    piece = np.maximum.accumulate((np.cumsum(sizes) - sizes // 2) // size) if len(sizes) else sizes
     cuts = np.concatenate([[0], np.flatnonzero(piece[1:] != piece[:-1]) + 1, [len(sizes)]])
     for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         if end > start:

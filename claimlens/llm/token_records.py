@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimlens.llm.files import create_file, open_file
+from claimlens.llm.hashing import text_slices
 from claimlens.llm.workspace import Workspace, partitions
 
 _MASK = 0xA282EAD8
@@ -37,8 +38,8 @@ _HEAD_BYTES, _TAIL_BYTES = 12, 4
 _REMEMBERED = 1_000_000
 # New words encoded as one text.
 _JOINED = 200
-# Texts encoded at a time.
-_ROWS = 10_000
+# Bytes of text encoded at a time.
+_TEXT_BYTES = 4 << 20
 
 _INDEX = "shard int, record int, doc_id long, file string, offset long, length long, id_bytes int"
 
@@ -155,8 +156,7 @@ def _writer(tokenizer_file: str, folder: str, end_id: int):
         encoder = WordEncoder(tokenizer)
         shard, record, offset, uri, out = TaskContext.get().partitionId(), 0, 0, None, None
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS)
+            for part in text_slices(batch, size=_TEXT_BYTES):
                 if out is None:
                     uri, out = create_file(folder, f"tokens-{shard:05d}", ".records")
                 ids, counts = encoder.encode(part["text"])
