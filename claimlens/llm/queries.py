@@ -51,10 +51,8 @@ def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """docs with the piece ids of their text, their number, and whether decoding gives the text back."""
     model = sentencepiece_codec.load_model(tokenizer_path("piece_bpe_32k.model"))
-    encoded = sentencepiece_codec.encode(docs, model, Workspace(docs.sparkSession, "pieces"))
-    decoded = sentencepiece_codec.decode(encoded, model)
-    same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
-    return decoded.select(*docs.columns, "ids", F.size("ids").alias("n_tokens"), same)
+    encoded = sentencepiece_codec.encode(docs, model, Workspace(docs.sparkSession, "pieces"), round_trip="round_trip")
+    return encoded.withColumn("n_tokens", F.size("ids"))
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,27 +237,32 @@ def _segments(model: bytes):
     return run
 
 
-def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK, round_trip: str | None = None) -> DataFrame:
     """All columns of docs and ``ids``, the piece ids of the text (an array of int).
 
     Null and empty texts have no ids. Documents of more than ``chunk``
     characters are segmented in chunks. Their ids are those of the whole text;
     only where two segmentations of a unigram model tie at a border, either
-    may be taken.
+    may be taken. With ``round_trip``, a column of that name tells whether the
+    ids decode to the text; they are decoded where they are made.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for texts in batches:
-            found = [pa.array([], pa.list_(pa.int32()))]
+            found, same = [pa.array([], pa.list_(pa.int32()))], []
             for start in range(0, len(texts), _BATCH):
                 part = texts.slice(start, _BATCH).fill_null("").to_pylist()
-                found.append(pa.array(processor.encode(part, num_threads=1), pa.list_(pa.int32())))
-            yield pa.concat_arrays(found)
+                ids = processor.encode(part, num_threads=1)
+                found.append(pa.array(ids, pa.list_(pa.int32())))
+                same += [a == b for a, b in zip(processor.decode(ids), part)] if round_trip else [None] * len(part)
+            yield pa.StructArray.from_arrays([pa.concat_arrays(found), pa.array(same, pa.bool_())], ["ids", "same"])
 
+    flag = lambda same: [same.alias(round_trip)] if round_trip else []
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    whole = docs.where(~is_long).withColumn("ids", encode_whole("text"))
+    whole = docs.where(~is_long).withColumn("_found", encode_whole("text"))
+    whole = whole.select(*docs.columns, "_found.ids", *flag(F.col("_found.same")))
     longer = docs.where(is_long).withColumn("_row_key", F.xxhash64("text"))
     texts = longer.select(F.col("_row_key").alias("row_key"), "text").dropDuplicates(["row_key"])
     spread = partitions(docs.sparkSession)
@@ -274,6 +279,9 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK) -
     parts = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = segments.groupBy("row_key").agg(F.flatten(parts["ids"]).alias("_ids")).withColumnRenamed("row_key", "_row_key")
     longer = longer.join(joined, "_row_key").select(*[longer[c] for c in docs.columns], F.col("_ids").alias("ids"))
+    if round_trip:
+        decoded = decode(longer, model, "_decoded")
+        longer = decoded.select(*docs.columns, "ids", *flag(F.col("_decoded") == F.col("text")))
     return whole.unionByName(longer)
 
 

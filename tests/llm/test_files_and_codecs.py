@@ -110,9 +110,9 @@ def test_merged_pieces_equal_the_library_with_the_unchanged_file(spark, piece_fi
     processor = SentencePieceProcessor(model_file=piece_file)
     model = sentencepiece_codec.load_model(piece_file)
     for chunk in (7, 120, 50_000):
-        encoded = sentencepiece_codec.encode(docs, model, Workspace(spark, "test"), chunk)
+        encoded = sentencepiece_codec.encode(docs, model, Workspace(spark, "test"), chunk, round_trip="same")
         rows = sentencepiece_codec.decode(encoded, model).collect()
-        assert len(rows) == len(texts)
+        assert len(rows) == len(texts) and all(r.same for r in rows)
         for row in rows:
             assert row.ids == processor.encode(row.text or "")
             assert row.decoded == (row.text or "")
