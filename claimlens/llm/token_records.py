@@ -35,11 +35,11 @@ from claimlens.llm.workspace import Workspace, partitions
 _MASK = 0xA282EAD8
 _HEAD_BYTES, _TAIL_BYTES = 12, 4
 # Distinct words whose ids a task remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 # New words encoded as one text.
 _JOINED = 200
 # Bytes of text encoded at a time.
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
 
 _INDEX = "shard int, record int, doc_id long, file string, offset long, length long, id_bytes int"
 
