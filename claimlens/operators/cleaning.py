@@ -1,7 +1,14 @@
-"""The cleaned claim table: typed dates, patient and payment features, provider baselines."""
+"""The cleaned claim table: typed dates, patient and payment features, provider baselines.
+
+Here and in the rules and scores, ``by`` names columns, never null, that split
+the claims into batches. Each batch is then treated as if no other claims
+existed, all of them in one plan.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +25,8 @@ from claimlens.operators.percentiles import grouped_percentiles
 from claimlens.schema import CLEAN_NAMES
 
 
-def provider_baseline(claims: DataFrame) -> DataFrame:
-    """Exact median and 95th percentile of line payments per provider.
+def provider_baseline(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact median and 95th percentile of line payments per provider, or per provider and batch.
 
     One row per non-null provider with at least one non-null payment. The
     percentiles are taken on whole cents, which keeps them exact, and returned
@@ -28,11 +35,12 @@ def provider_baseline(claims: DataFrame) -> DataFrame:
     paid = claims.where(F.col("prf_physn_npi_1").isNotNull())
     stats = grouped_percentiles(
         paid,
-        ["prf_physn_npi_1"],
+        [*by, "prf_physn_npi_1"],
         cents(F.col("line_nch_pmt_amt_1")),
         {"median_c": 0.5, "p95_c": 0.95},
     )
     return stats.select(
+        *by,
         "prf_physn_npi_1",
         (F.col("median_c") / 100.0).alias("provider_median"),
         (F.col("p95_c") / 100.0).alias("provider_p95"),
@@ -72,12 +80,12 @@ def claim_features(accepted: DataFrame) -> DataFrame:
     )
 
 
-def attach_baseline(features: DataFrame, baseline: DataFrame) -> DataFrame:
+def attach_baseline(features: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach provider_median and provider_p95 and the payment-to-p95 ratio."""
-    joined = features.join(baseline, "prf_physn_npi_1", "left")
+    joined = features.join(baseline, [*by, "prf_physn_npi_1"], "left")
     p95 = F.col("provider_p95")
     ratio = F.when(p95 > 0, F.col("line_nch_pmt_amt_1").cast(T.DoubleType()) / p95)
-    return joined.withColumn("amt_to_p95_ratio", ratio).select(*CLEAN_NAMES)
+    return joined.withColumn("amt_to_p95_ratio", ratio).select(*by, *CLEAN_NAMES)
 
 
 def clean_claims(accepted: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ to themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +24,11 @@ from claimlens.operators.percentiles import grouped_percentiles
 from claimlens.schema import FLAG_NAMES, RULE_NAMES
 
 
-def procedure_quartiles_cents(clean: DataFrame) -> DataFrame:
+def procedure_quartiles_cents(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """q1 and q3 of each procedure's payments in whole cents (exact quarter-cent values)."""
     return grouped_percentiles(
         clean.where(F.col("hcpcs_cd_1").isNotNull()),
-        ["hcpcs_cd_1"],
+        [*by, "hcpcs_cd_1"],
         cents(F.col("line_nch_pmt_amt_1")),
         {"q1_c": 0.25, "q3_c": 0.75},
     )
@@ -50,7 +54,7 @@ def previous_end(df: DataFrame) -> Column:
     return F.lag("clm_thru_dt").over(order)
 
 
-def with_overlap(clean: DataFrame) -> DataFrame:
+def with_overlap(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``clean`` plus rule_dup, computed so that no (patient, diagnosis) group has to fit one task.
 
     Within a group, claims sharing a (start, end) pair are adjacent in the
@@ -62,17 +66,18 @@ def with_overlap(clean: DataFrame) -> DataFrame:
     claim counts per pair are combined map-side. Claims without a start date
     sort last, are never flagged and precede only each other.
     """
-    keys = ["bene_id", "icd9_dgns_cd_1", "clm_from_dt", "clm_thru_dt"]
+    group = [*by, "bene_id", "icd9_dgns_cd_1"]
+    keys = [*group, "clm_from_dt", "clm_thru_dt"]
     dated = clean.where(F.col("clm_from_dt").isNotNull())
     pairs = dated.groupBy(*keys).agg(F.min("clm_id").alias("_first"))
-    order = Window.partitionBy("bene_id", "icd9_dgns_cd_1").orderBy(
+    order = Window.partitionBy(*group).orderBy(
         F.col("clm_from_dt").asc(), F.col("clm_thru_dt").asc_nulls_last()
     )
     pairs = pairs.withColumn("_prev_pair_thru", F.lag("clm_thru_dt").over(order)).select(
         *[F.col(k).alias(f"_p_{k}") for k in keys], "_first", "_prev_pair_thru"
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
-    joined = clean.join(pairs, cond[0] & cond[1] & cond[2] & cond[3], "left")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys))
+    joined = clean.join(pairs, same, "left")
     prev_thru = F.when(F.col("clm_id") == F.col("_first"), F.col("_prev_pair_thru")).otherwise(F.col("clm_thru_dt"))
     return joined.withColumn("rule_dup", overlap_rule(prev_thru)).select(*clean.columns, "rule_dup")
 
@@ -119,10 +124,10 @@ def liability_rule(low: str = "0.02", high: str = "0.50") -> Column:
     return F.coalesce(pay.isNotNull() & (pay != 0) & outside, F.lit(False))
 
 
-def with_rules(clean: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def with_rules(clean: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
     """``clean`` plus the five rule flags and rule_count."""
-    quartiles = procedure_quartiles_cents(clean)
-    df = with_overlap(clean).join(quartiles, "hcpcs_cd_1", "left")
+    quartiles = procedure_quartiles_cents(clean, by)
+    df = with_overlap(clean, by).join(quartiles, [*by, "hcpcs_cd_1"], "left")
     df = df.withColumns(
         {
             "rule_cov": coverage_rule(),

@@ -20,12 +20,12 @@ from claimlens.operators.percentiles import global_percentiles, grouped_percenti
 from claimlens.schema import RISK_NAMES, SCORED_NAMES
 
 
-def with_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` plus ``_min_<c>`` and ``_max_<c>`` over all rows, for each column."""
+def with_bounds(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``df`` plus ``_min_<c>`` and ``_max_<c>`` over all rows, or those of a batch, for each column."""
     aggs = []
     for c in columns:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    return df.crossJoin(F.broadcast(df.agg(*aggs)))
+    return df.join(df.groupBy(*by).agg(*aggs), list(by)) if by else df.crossJoin(F.broadcast(df.agg(*aggs)))
 
 
 def scaled(c: str) -> Column:
@@ -35,7 +35,7 @@ def scaled(c: str) -> Column:
     return F.when(hi != lo, (x - lo) / (hi - lo))
 
 
-def provider_profile(flagged: DataFrame) -> DataFrame:
+def provider_profile(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per non-null provider: claims, median payment, flag rate, distinct procedures.
 
     ``flagged`` is the clean claims with their rule_count. The median comes
@@ -43,26 +43,27 @@ def provider_profile(flagged: DataFrame) -> DataFrame:
     procedures from a (provider, procedure) aggregation, so a provider holding
     a large share of all claims is split across tasks before it is combined.
     """
+    provider = [*by, "prf_physn_npi_1"]
     claims = flagged.where(F.col("prf_physn_npi_1").isNotNull())
-    volume = claims.groupBy("prf_physn_npi_1").agg(
+    volume = claims.groupBy(*provider).agg(
         F.count(F.lit(1)).cast(T.IntegerType()).alias("claims_cnt"),
         F.avg(F.when(F.col("rule_count") > 0, 1.0).otherwise(0.0)).alias("flag_rate"),
     )
     median = grouped_percentiles(
-        claims, ["prf_physn_npi_1"], cents(F.col("line_nch_pmt_amt_1")), {"median_c": 0.5}
-    ).select("prf_physn_npi_1", (F.col("median_c") / 100.0).alias("median_payment"))
+        claims, provider, cents(F.col("line_nch_pmt_amt_1")), {"median_c": 0.5}
+    ).select(*provider, (F.col("median_c") / 100.0).alias("median_payment"))
     variety = (
         claims.where(F.col("hcpcs_cd_1").isNotNull())
-        .groupBy("prf_physn_npi_1", "hcpcs_cd_1")
+        .groupBy(*provider, "hcpcs_cd_1")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("prf_physn_npi_1")
+        .groupBy(*provider)
         .agg(F.count(F.lit(1)).cast(T.IntegerType()).alias("unique_hcpcs_cnt"))
     )
     return (
-        volume.join(median, "prf_physn_npi_1", "left")
-        .join(variety, "prf_physn_npi_1", "left")
+        volume.join(median, provider, "left")
+        .join(variety, provider, "left")
         .select(
-            "prf_physn_npi_1",
+            *provider,
             "claims_cnt",
             "median_payment",
             "flag_rate",
@@ -85,7 +86,7 @@ def provider_scaled_features(profile: DataFrame) -> DataFrame:
     )
 
 
-def provider_risk(profile: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+def provider_risk(profile: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
     """Provider risk 0-100 from scaled median payment, flag rate and procedure variety.
 
     With ``variety="step"`` (the default, where the scaled variety is a whole
@@ -93,7 +94,7 @@ def provider_risk(profile: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) ->
     procedures when the maximum exceeds the minimum, else 0; with
     ``"continuous"`` it is the fractional scaled value.
     """
-    b = with_bounds(profile, PROFILE_MEASURES)
+    b = with_bounds(profile, PROFILE_MEASURES, by)
     if config.variety == "step":
         lo, hi = F.col("_min_unique_hcpcs_cnt"), F.col("_max_unique_hcpcs_cnt")
         s_unique = F.when((hi > lo) & (F.col("unique_hcpcs_cnt") == hi), 1.0).otherwise(0.0)
@@ -106,7 +107,7 @@ def provider_risk(profile: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) ->
         + F.lit(config.risk_weight_flag_rate) * F.coalesce(scaled("flag_rate"), F.lit(0.0))
         + F.lit(config.risk_weight_variety) * F.coalesce(s_unique, F.lit(0.0))
     )
-    return b.withColumn("risk_score", risk).select(*RISK_NAMES)
+    return b.withColumn("risk_score", risk).select(*by, *RISK_NAMES)
 
 
 def residual_ratio() -> Column:
@@ -124,7 +125,11 @@ def claim_residuals(clean: DataFrame) -> DataFrame:
 
 
 def score_components(
-    flagged: DataFrame, risk: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()
+    flagged: DataFrame,
+    risk: DataFrame,
+    config: ScoringConfig = DEFAULT_CONFIG,
+    keep: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """s_resid, s_rules and s_prisk per claim (plus rule_count for scoring).
 
@@ -132,11 +137,10 @@ def score_components(
     risk table. ``keep`` names further columns of ``flagged`` to carry along,
     so callers that want the scores beside the claim details need no join.
     """
-    extra = [c for c in keep if c not in ("clm_id", "prf_physn_npi_1", "rule_count")]
-    base = flagged.select(
-        "clm_id", "prf_physn_npi_1", "rule_count", residual_ratio().alias("resid_ratio"), *extra
-    ).join(risk.select("prf_physn_npi_1", "risk_score"), "prf_physn_npi_1", "left")
-    b = with_bounds(base, ["resid_ratio"])
+    extra = [*by, *(c for c in keep if c not in ("clm_id", "prf_physn_npi_1", "rule_count", *by))]
+    base = flagged.select("clm_id", "prf_physn_npi_1", "rule_count", residual_ratio().alias("resid_ratio"), *extra)
+    provider = [*by, "prf_physn_npi_1"]
+    b = with_bounds(base, ["resid_ratio"], by).join(risk.select(*provider, "risk_score"), provider, "left")
     cap = config.rule_count_cap
     return b.select(
         *extra,

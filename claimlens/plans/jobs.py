@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches
+from claimlens.operators import cleaning, episodes, late, models, quality, reports, rules, scoring, sketches, what_if
 from claimlens.plans.late_runs import late_merge, load_late_batches
 from claimlens.plans.stages import (
     CSV_LINES,
@@ -360,6 +360,23 @@ def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.priority_sweep(extract_run(spark, data_dir).scored_wide)
 
 
+def monthly_queue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's claims scored as a batch of their own, and its review queue compared with the full run's."""
+    run = extract_run(spark, data_dir)
+    flagged = run.store.derive("monthly_flagged", run.source, lambda: what_if.flag_months(run.accepted, run.config))
+    build = lambda: what_if.score_months(flagged, run.claims, run.config)
+    found = what_if.compare_queues(run.store.derive("monthly_scored", run.source, build), run.config)
+    month = F.when(F.col("batch") != "", F.to_date("batch")).alias("service_month")
+    return found.select(month, "claims", "p_cut", "priority", "priority_full", "priority_both")
+
+
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fraud rule does to the review queue: claims that leave or enter it when the rule is switched off."""
+    run = extract_run(spark, data_dir)
+    build = lambda: what_if.score_without_rules(run.claims, run.profile, run.config)
+    return what_if.rule_impact(run.store.derive("scored_without_rules", run.source, build), run.config)
+
+
 def queue_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which providers the review queue draws on, with shares of their claims."""
     return reports.queue_by_provider(extract_run(spark, data_dir).claims)

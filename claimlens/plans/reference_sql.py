@@ -11,7 +11,7 @@ table expressions that the queries below combine.
 from __future__ import annotations
 
 from claimlens.config import DIALYSIS_CODES, MISSING_MARKERS
-from claimlens.schema import RAW_COLUMNS, RAW_NAMES
+from claimlens.schema import RAW_COLUMNS, RAW_NAMES, RULE_NAMES
 
 MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in MISSING_MARKERS)
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -556,6 +556,19 @@ def _key_audit_of(table: str) -> str:
   {lacking(source, rows)} AS missing_keys, {lacking(rows, source)} AS unexpected_keys"""
 
 
+# The whole scoring once more for each rule, with that rule left out of the count.
+_OFF = [
+    f"{r}_off AS ({STAGES.replace(f'CAST({r} AS INTEGER)', '0')} SELECT s.*, p_cut FROM calibrated s CROSS JOIN cutoff)"
+    for r in RULE_NAMES
+]
+RULE_IMPACT = STAGES + ",\n" + ",\n".join(_OFF) + " UNION ALL ".join(
+    f"""
+SELECT '{r}' AS rule, (SELECT count(*) FROM flagged WHERE {r}) AS flagged, max(o.p_cut) AS p_cut,
+  count(*) FILTER (WHERE o.is_priority) AS priority, count(*) FILTER (WHERE w.is_priority AND NOT o.is_priority) AS left_queue,
+  count(*) FILTER (WHERE o.is_priority AND NOT w.is_priority) AS entered_queue FROM {r}_off o JOIN calibrated w USING (clm_id)"""
+    for r in RULE_NAMES
+)
+
 AUDIT_STORED_TABLES = STAGES + " UNION ALL ".join(map(_key_audit_of, KEY_SETS))
 
 # Final results of the stream jobs once the whole table has arrived.
@@ -611,6 +624,7 @@ QUERIES: dict[str, str] = {
     "ingest_late_delivery": INGEST_LATE_DELIVERY,
     "ingest_csv_delivery": INGEST_CSV_DELIVERY,
     "load_deliveries": LOAD_DELIVERIES,
+    "rule_impact": RULE_IMPACT,
     "audit_stored_tables": AUDIT_STORED_TABLES,
     "claim_version_history": CLAIM_VERSION_HISTORY,
     "header_drift_report": HEADER_DRIFT_REPORT,
