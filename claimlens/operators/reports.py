@@ -319,3 +319,23 @@ def queue_by_provider(claims: DataFrame) -> DataFrame:
         .withColumn("priority_share", F.col("priority_claims") / F.col("claims"))
         .select("prf_physn_npi_1", "claims", "priority_claims", "priority_share", "priority_paid", "max_score")
     )
+
+
+def duplicate_billing(clean: DataFrame) -> DataFrame:
+    """Services billed under several claim numbers: same patient, procedure and start date, and what the repeats cost.
+
+    repeat_cost is what was paid beyond the highest payment of the group;
+    payments of zero or less don't count. Claims are summed up per provider
+    first, so that distinct providers are counted without a list of them.
+    """
+    service = ["bene_id", "hcpcs_cd_1", "clm_from_dt"]
+    paid = F.when(F.col("line_nch_pmt_amt_1") > 0, F.col("line_nch_pmt_amt_1"))
+    claims = clean.dropna(subset=service).groupBy(*service, "prf_physn_npi_1")
+    claims = claims.agg(F.count("*").alias("n"), F.min("clm_id").alias("first"), F.sum(paid).alias("paid"), F.max(paid).alias("most"))
+    found = claims.groupBy(*service).agg(
+        F.sum("n").alias("claims"),
+        F.count("prf_physn_npi_1").alias("providers"),
+        F.min("first").alias("first_clm_id"),
+        F.coalesce(F.sum("paid") - F.max("most"), F.lit(0)).cast(MONEY_TOTAL).alias("repeat_cost"),
+    )
+    return found.where(F.col("claims") > 1)

@@ -382,6 +382,11 @@ def queue_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.queue_by_provider(extract_run(spark, data_dir).claims)
 
 
+def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services billed more than once under different claim numbers, and what the repeats cost."""
+    return reports.duplicate_billing(extract_run(spark, data_dir).clean)
+
+
 def overlap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's overlapping claims for one diagnosis merged into episodes."""
     return episodes.overlap_episodes(extract_run(spark, data_dir).clean)

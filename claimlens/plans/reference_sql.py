@@ -389,6 +389,12 @@ SELECT sp_state_code, bene_county_cd, CAST(count(*) AS BIGINT) AS claims,
   quantile_cont(CAST(CAST(line_nch_pmt_amt_1 * 100 AS BIGINT) AS DOUBLE), 0.95) / 100.0 AS p95_payment
 FROM clean WHERE sp_state_code IS NOT NULL AND bene_county_cd IS NOT NULL GROUP BY 1, 2"""
 
+DUPLICATE_BILLING = STAGES + """
+SELECT bene_id, hcpcs_cd_1, clm_from_dt, count(*) AS claims, count(DISTINCT prf_physn_npi_1) AS providers, min(clm_id) AS first_clm_id,
+  CAST(coalesce(sum(line_nch_pmt_amt_1) FILTER (WHERE line_nch_pmt_amt_1 > 0)
+    - max(line_nch_pmt_amt_1) FILTER (WHERE line_nch_pmt_amt_1 > 0), 0) AS DECIMAL(28,2)) AS repeat_cost
+FROM clean WHERE bene_id IS NOT NULL AND hcpcs_cd_1 IS NOT NULL AND clm_from_dt IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
 PROVIDER_PROCEDURE_MIX = STAGES + """,
 pairs AS (SELECT prf_physn_npi_1, hcpcs_cd_1, CAST(count(*) AS BIGINT) AS claims,
   CAST(sum(line_nch_pmt_amt_1) AS DECIMAL(28,2)) AS paid_total FROM clean WHERE prf_physn_npi_1 IS NOT NULL GROUP BY 1, 2)
@@ -624,6 +630,7 @@ QUERIES: dict[str, str] = {
     "ingest_late_delivery": INGEST_LATE_DELIVERY,
     "ingest_csv_delivery": INGEST_CSV_DELIVERY,
     "load_deliveries": LOAD_DELIVERIES,
+    "duplicate_billing": DUPLICATE_BILLING,
     "rule_impact": RULE_IMPACT,
     "audit_stored_tables": AUDIT_STORED_TABLES,
     "claim_version_history": CLAIM_VERSION_HISTORY,

@@ -150,7 +150,10 @@ class ScoringRun:
         return self.publish_scored(calibrated=True)
 
     def publish_reports(self, high_flag_min_rate: float = 0.90) -> DataFrame:
-        """Write the dashboard tables of this run; returns the kpis table."""
+        """Write the dashboard tables of this run; returns the kpis table.
+
+        The set "dashboard" names all of them in one commit: who reads it never sees tables of two runs.
+        """
         claims = self.claims
         tables = {
             "top_providers": reports.top_providers(self.risk),
@@ -160,7 +163,8 @@ class ScoringRun:
             "kpis": reports.kpis(claims),
         }
         self.store.overwrite_all(tables, self.source)
-        return self.store.read("kpis")
+        self.store.keep_set("dashboard", dict.fromkeys(tables), self.source)
+        return self.store.read_set("dashboard", self.source)["kpis"]
 
 
 def load_extract(spark: SparkSession, path: str, store: TableStore | None = None, again: bool = False) -> DataFrame:
