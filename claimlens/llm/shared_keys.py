@@ -20,7 +20,7 @@ from claimlens.llm.hashing import mix
 from claimlens.llm.workspace import partitions
 
 # Entries a task packs at a time.
-SLICE_ENTRIES = 1_000_000
+SLICE_ENTRIES = 400_000
 # Key ranges per shuffle partition; a task resolves one at a time.
 _RANGES = 3
 
