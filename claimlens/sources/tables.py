@@ -136,6 +136,10 @@ class TableStore:
         """The sources of the table's rows, in the order they were added."""
         return [part["source"] for part in self.parts(name) if part["source"] is not None]
 
+    def commit(self, name: str, parts: list[dict], schema: StructType) -> None:
+        """Make these parts, each made by :meth:`write_part`, the contents of the table."""
+        self._commit(name, parts, schema.json())
+
     def _commit(self, name: str, parts: list[dict], schema_json: str) -> None:
         current = self._current(name)
         self.fs.mkdirs(self._manifests(name))
@@ -147,6 +151,13 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return {"folder": folder, "source": source}
 
+    def write_part(self, df: DataFrame, name: str, source: str, bucket: str) -> dict:
+        """Write rows in one folder for each value of a column; they only count once they are committed."""
+        folder = f"{self.root}/{name}/data-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(bucket).parquet(folder)
+        buckets = sorted(n for n in self.fs.list_names(folder) if n.startswith(f"{bucket}="))
+        return {"folder": folder, "source": source, "buckets": buckets}
+
     def overwrite(self, df: DataFrame, name: str, source: str | None = None) -> DataFrame:
         """Replace the table's contents with ``df``; returns the committed table."""
         self.overwrite_all({name: df}, source)

@@ -9,7 +9,7 @@ twice. The jobs here run with an available-now trigger (process what has
 arrived, then stop), which is how a scheduled loader runs; the same queries
 run continuously with a processing-time trigger.
 
-Stateful results (running totals, daily intake, overlap flags) are kept as a
+Running totals and daily intake are kept as a
 log of per-batch updates keyed by batch id; the current result is the latest
 update per key, read with one grouped pass.
 """
@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.features import coverage_months, patient_liability
-from claimlens.operators import quality, rules
-from claimlens.operators.cleaning import claim_features
+from claimlens.operators import rules
 from claimlens.operators.scoring import residual_ratio
 from claimlens.plans.stages import EXTRACT, LATE, extract_run, table_path
 from claimlens.session import work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore, digest, fingerprint
+from claimlens.streaming.overlap import OverlapState
 
-STREAM_VERSION = "3"
+STREAM_VERSION = "4"
 
 
 def stream_location(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -293,74 +293,15 @@ def stream_received_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Overlap flags kept current -----------------------------------------------------
 
-OVERLAP_RESULT = T.StructType(
-    [
-        T.StructField("bene_id", T.StringType()),
-        T.StructField("icd9_dgns_cd_1", T.StringType()),
-        T.StructField("clm_id", T.LongType()),
-        T.StructField("rule_dup", T.BooleanType()),
-    ]
-)
-
-
-def _group_keys(df: DataFrame) -> DataFrame:
-    return df.select(F.col("desynpuf_id").alias("bene_id"), "icd9_dgns_cd_1").distinct()
-
-
-def _in_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.select(F.col("bene_id").alias("g_bene"), F.col("icd9_dgns_cd_1").alias("g_dx"))
-    cond = df["desynpuf_id"].eqNullSafe(g["g_bene"]) & df["icd9_dgns_cd_1"].eqNullSafe(g["g_dx"])
-    return df.join(g, cond, "left_semi")
-
-
-def overlap_update(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fresh overlap flags for every (patient, diagnosis) group a micro-batch touches.
-
-    ``seen`` holds every conformed row so far (the batch included). A group is
-    touched when a batch row lands in it or when a batch row shares a clm_id
-    with a row of the group (a new version can put that key in conflict). The
-    touched groups are recomputed from all their rows: key conflicts set
-    aside, claims ordered, each compared with its predecessor.
-    """
-    keys = batch.where(F.col("clm_id").isNotNull()).select("clm_id").distinct()
-    related = seen.join(keys, "clm_id", "left_semi")
-    touched = _group_keys(batch.where(F.col("clm_id").isNotNull())).unionByName(_group_keys(related)).distinct()
-    rows = _in_groups(seen, touched)
-    claim_keys = rows.select("clm_id").distinct()
-    all_versions = seen.join(claim_keys, "clm_id", "left_semi")
-    accepted = quality.accepted_claims(all_versions)
-    features = claim_features(_in_groups(accepted, touched))
-    current = rules.with_overlap(features).select("bene_id", "icd9_dgns_cd_1", "clm_id", "rule_dup")
-    present = current.select(F.col("bene_id").alias("p_bene"), F.col("icd9_dgns_cd_1").alias("p_dx")).distinct()
-    cond = touched["bene_id"].eqNullSafe(present["p_bene"]) & touched["icd9_dgns_cd_1"].eqNullSafe(present["p_dx"])
-    emptied = touched.join(present, cond, "left_anti").select(
-        "bene_id",
-        "icd9_dgns_cd_1",
-        F.lit(None).cast(T.LongType()).alias("clm_id"),
-        F.lit(None).cast(T.BooleanType()).alias("rule_dup"),
-    )
-    return current.unionByName(emptied)
-
 
 def stream_overlap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the overlapping-claim flag current per claim as claims arrive in any order.
 
-    Every micro-batch is appended to a log of seen rows; the (patient,
-    diagnosis) groups it touches are recomputed and written as that batch's
-    update. The current flags are the latest update of each group, so a claim
-    arriving late and earlier in service order corrects its neighbours' flags.
+    The claims seen so far are filed by bucket (see :class:`OverlapState`), so
+    the cost of a micro-batch follows the patients it touches.
     """
     path = table_path(data_dir, EXTRACT)
     location = stream_location(spark, "overlap", path)
-    store = TableStore(spark, location)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, "seen", batch_id)
-        seen = store.read("seen").drop("_batch")
-        this_batch = store.read("seen", f"batch-{batch_id}").drop("_batch")
-        write_batch(overlap_update(seen, this_batch), store, "updates", batch_id)
-
-    run_batches(raw_source.conform(read_stream(spark, path)), location, handle, mode="append")
-    updates = read_log(store, "updates", OVERLAP_RESULT)
-    current = latest_per_key(updates, ["bene_id", "icd9_dgns_cd_1"])
-    return current.where(F.col("clm_id").isNotNull()).select("clm_id", "rule_dup")
+    state = OverlapState(TableStore(spark, location))
+    run_batches(raw_source.conform(read_stream(spark, path)), location, state.update, mode="append")
+    return state.flags()
