@@ -9,9 +9,9 @@ twice. The jobs here run with an available-now trigger (process what has
 arrived, then stop), which is how a scheduled loader runs; the same queries
 run continuously with a processing-time trigger.
 
-Running totals and daily intake are kept as a
-log of per-batch updates keyed by batch id; the current result is the latest
-update per key, read with one grouped pass.
+Running totals and daily intake are kept as a log of per-batch updates keyed by
+batch id; the current result is the latest update per key, read with one
+grouped pass.
 """
 
 from __future__ import annotations
