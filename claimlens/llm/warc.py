@@ -33,7 +33,7 @@ _READ = 1 << 20
 _STEP = 1 << 14
 _MAGIC = b"\x1f\x8b\x08"
 _RECORD = b"WARC/"
-_DATE = "WARC-Date: 1970-01-01T00:00:00Z"
+_DATE = "1970-01-01T00:00:00Z"
 
 _FILES = "file string, size long"
 _RECORDS = (
@@ -48,22 +48,35 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(url: str | None, page_id: int | None, payload: bytes, revisit: bool, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None, payload_digest: str) -> str:
+    """The id of a response record, which its revisits can tell without having seen it."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{payload_digest}')}>"
+
+
+def record(
+    url: str | None, page_id: int | None, payload: bytes, revisit: bool, refers_to: int | None, refers_to_url: str | None = None
+) -> bytes:
     """One capture as a gzip member. A revisit keeps the HTTP headers and the digest but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if revisit else http + payload
+    payload_digest = digest(payload)
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+        f"WARC-Record-ID: {f'<urn:uuid:{uuid.uuid4()}>' if revisit else record_id(page_id, payload_digest)}",
         "WARC-Target-URI: " + " ".join((url or "").split()),
-        _DATE,
-        f"WARC-Payload-Digest: sha1:{digest(payload)}",
+        f"WARC-Date: {_DATE}",
+        f"WARC-Payload-Digest: sha1:{payload_digest}",
     ]
     if page_id is not None:
         lines.append(f"Page-ID: {page_id}")
     if revisit:
-        lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
+        lines += [
+            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            f"WARC-Refers-To: {record_id(refers_to, payload_digest)}",
+            "WARC-Refers-To-Target-URI: " + " ".join((refers_to_url or "").split()),
+            f"WARC-Refers-To-Date: {_DATE}",
+        ]
         if refers_to is not None:
             lines.append(f"Refers-To-Page-ID: {refers_to}")
     lines += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}"]
@@ -109,8 +122,8 @@ def _writer(folder: str):
         for batch in batches:
             if out is None:
                 uri, out = create_file(folder, f"pages-{TaskContext.get().partitionId():05d}", ".warc.gz")
-            for url, page_id, html, revisit, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                size += len(member := record(url, page_id, (html or "").encode(), revisit, refers_to))
+            for url, page_id, html, revisit, *original in zip(*(c.to_pylist() for c in batch.columns)):
+                size += len(member := record(url, page_id, (html or "").encode(), revisit, *original))
                 out.write(member)
         if out is not None:
             out.close()
@@ -128,17 +141,23 @@ def write_warc(pages: DataFrame, work: Workspace, least_bytes: int = 0) -> DataF
     response, the others revisit it.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("url", "page_id", "html", F.sha1(payload.cast("binary")).alias("sha1"))
-    # Rows may share even their page_id; the first of those counts.
-    copy = F.row_number().over(Window.partitionBy("sha1", "page_id").orderBy("url"))
-    rows = rows.withColumn("copy", copy)
-    captured = pages.select("page_id", F.sha1(payload.cast("binary")).alias("sha1"), F.octet_length(payload).alias("size"))
-    repeated = captured.where(F.col("size") >= least_bytes).groupBy("sha1")
-    repeated = repeated.agg(F.count("*").alias("copies"), F.min("page_id").alias("first")).where("copies > 1")
-    rows = rows.join(repeated, "sha1", "left")
-    is_first = F.col("page_id").eqNullSafe(F.col("first")) & (F.col("copy") == 1)
-    revisit = F.col("copies").isNotNull() & ~is_first
-    rows = rows.select("url", "page_id", "html", revisit.alias("revisit"), "first")
+    sha1 = F.sha1(payload.cast("binary")).alias("sha1")
+    capture = F.sha1(F.to_json(F.struct("sha1", "page_id", "url"))).alias("capture")
+    # What a record becomes is decided without the html, which then travels once.
+    captured = pages.select("page_id", "url", sha1, F.octet_length(payload).alias("size")).where(F.col("size") >= least_bytes)
+    captured = captured.groupBy("sha1", "page_id", "url").agg(F.count("*").alias("copies"))
+    place = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")
+    repeated = captured.groupBy("sha1").agg(F.sum("copies").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    repeated = captured.drop("copies").join(repeated, "sha1")
+    repeated = repeated.select(capture, "first", (place == F.col("first")).alias("is_first"))
+
+    # Rows may even share page_id and url; one of them is the response.
+    copy = F.row_number().over(Window.partitionBy("capture").orderBy("page_id"))
+    rows = pages.select("url", "page_id", "html", sha1).select("url", "page_id", "html", capture).withColumn("copy", copy)
+    rows = rows.join(repeated, "capture", "left")
+    revisit = F.col("first").isNotNull() & ~(F.col("is_first") & (F.col("copy") == 1))
+    original = [F.col(f"first.{c}").alias(f"first_{c}") for c in ("page_id", "url")]
+    rows = rows.select("url", "page_id", "html", revisit.alias("revisit"), *original)
     return work.keep(rows.mapInArrow(_writer(f"{work.path}/warc"), _FILES), "archives")
 
 
