@@ -132,4 +132,4 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item and the share of it that they hold."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
-    return decontamination.find_benchmark_items(docs, benchmark).select("doc_id", "item_id", "covered")
+    return decontamination.find_benchmark_items(docs, benchmark, Workspace(spark, "leaks")).select("doc_id", "item_id", "covered")

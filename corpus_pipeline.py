@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = decontamination.find_benchmark_items(docs, queries.table(spark, data_dir, "benchmark"))
+    found = decontamination.find_benchmark_items(docs, queries.table(spark, data_dir, "benchmark"), Workspace(spark, "leaks"))
     leaks = found.select(F.col("row_key").alias("_row_key")).distinct()
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     return keyed.join(leaks, "_row_key", "left_anti").select(*docs.columns)

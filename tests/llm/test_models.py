@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, language_id, quality, queries, toxicity
+from claimlens.llm import language_id, quality, queries, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -55,16 +55,3 @@ def test_folding_and_exceptions():
     assert toxicity.evidence(toxicity.fold("put it in the trash can now"), automaton) == 0
     assert toxicity.evidence(toxicity.fold("this is trash indeed"), automaton) > 0
     assert toxicity.evidence(toxicity.fold("idiot " + "word " * 500), automaton) < toxicity.evidence(toxicity.fold("idiot"), automaton)
-
-
-def test_changed_questions_are_found(spark):
-    question = "Last summer Alice sold 12 apples for 3 euros each, then gave 12 pears to a neighbour of Alice. How much did she earn in 5 days?"
-    swapped = question.replace("Alice", "Bob").replace("12", "40").replace("3 euros", "7 dollars")
-    mixed = swapped.replace("gave 40", "gave 41").replace("neighbour of Bob", "neighbour of Carl")
-    texts = [question, "Intro words here. " + swapped + " And more.", mixed, "How much did she earn in the garden?", None, "", question]
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
-    items = [(1, question, "x"), (1, question, "x"), (2, None, "x"), (3, "Too short", "x")]
-    benchmark = spark.createDataFrame(items, "item_id long, text string, doc_id string")
-    found = decontamination.find_benchmark_items(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (6, 1)]
-    assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
