@@ -10,7 +10,7 @@ inside exception phrases, are summed and set against its length.
 from __future__ import annotations
 
 import math
-import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.labelled import fit_logistic, labelled_sample, probability
@@ -32,11 +32,18 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "class clown", "pond scum"
 
 # Letters of other scripts, and the Latin letters that they look like.
 _LOOKALIKES = str.maketrans(
-    "аеорсухіѕјԁһαεικνορτυχ",
-    "aeopcyxisjdhaeikvoptux",
+    "аеорсухіѕјԁһвкмнтгпԛԝүαεικνορτυχβηγωɑɡıſ",
+    "aeopcyxisjdhbkmhtrnqwyaeikvoptuxbnywagis",
 )
 _FULL_WIDTH = {code: code - 0xFEE0 for code in range(0xFF01, 0xFF5F)}
-_FOREIGN = re.compile("[Ͱ-ԯ！-～]")
+# Accented Latin letters lose their accents, written as one sign or as two.
+_ACCENTED = {
+    code: base for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)) if (base := unicodedata.normalize("NFKD", chr(code))[0]).isascii()
+}
+_ACCENTS = dict.fromkeys(range(0x300, 0x370))
+# Soft hyphen, zero-width spaces and joiners, marks of writing direction, variation selectors, byte order mark.
+_INVISIBLE = dict.fromkeys([0xAD, *range(0x200B, 0x2010), *range(0x202A, 0x202F), *range(0x2060, 0x2065), *range(0xFE00, 0xFE10), 0xFEFF])
+_FOLDED = _ACCENTED | _ACCENTS | _INVISIBLE | _FULL_WIDTH | _LOOKALIKES
 
 
 def _byte_table() -> bytes:
@@ -54,8 +61,8 @@ _BYTES = _byte_table()
 def fold(text: str | None) -> str:
     """Folded words, each after a space. Non-ASCII letters are kept as their UTF-8 bytes, one character each."""
     text = (text or "").lower()
-    if not text.isascii() and _FOREIGN.search(text):
-        text = text.translate(_FULL_WIDTH).translate(_LOOKALIKES)
+    if not text.isascii():
+        text = text.translate(_FOLDED)
     return " " + text.encode().translate(_BYTES).decode("latin-1") + " "
 
 
@@ -156,7 +163,7 @@ def train_toxicity(
     # A beginning needs a share of toxic texts that chance alone does not give.
     seen = counts.where((F.col("toxic") >= max(3, toxic // 100)) & (F.col("toxic") * clean > F.col("clean") * toxic * 8))
     model = ToxicityModel(choose([tuple(r) for r in seen.collect()], toxic, clean), exceptions)
-    found = _with_evidence(sample, model).select("evidence", "label").toPandas()
+    found = sample.select(_evidence(model).alias("evidence"), "label").toPandas()
     if found["label"].nunique() == 2:
         model.slope, model.offset = fit_logistic(found["evidence"].to_numpy(), (found["label"] > 0).to_numpy(float))
     else:
@@ -164,18 +171,20 @@ def train_toxicity(
     return model
 
 
-def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _evidence(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = model.automaton()
         for texts in batches:
             yield pa.array([evidence(fold(t.as_py()), automaton) for t in texts], pa.float64())
 
-    return docs.withColumn("evidence", measure("text"))
+    return measure("text")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of docs and ``score``, the probability that the text is toxic. A null text counts as empty."""
-    scored = _with_evidence(docs, model)
-    value = F.lit(model.slope) * F.col("evidence") + F.lit(model.offset)
-    return scored.withColumn("score", 1 / (1 + F.exp(-value))).drop("evidence")
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """All columns of docs and, as ``column``, the probability that the text is toxic.
+
+    A null text counts as empty. A column of docs that has the name is replaced.
+    """
+    value = F.lit(model.slope) * _evidence(model) + F.lit(model.offset)
+    return docs.withColumn(column, 1 / (1 + F.exp(-value)))
