@@ -126,13 +126,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` rows of docs, drawn by a hash of doc_id, that have a lang and a text."""
+    """Fit on at most ``rows`` rows of docs, drawn by a hash of doc_id, that have a lang and a text.
+
+    Without any, the model finds no language in any text.
+    """
     known = docs.where("lang is not null and text is not null")
     chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(rows).distinct()
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
     totals: dict[str, np.ndarray] = {}
     for lang, counts in sample.repartition(8).mapInArrow(_count_grams, "lang string, counts binary").toLocalIterator():
         totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
+    if not totals:
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((1 << GRAM_BITS, 1), np.float32))
     languages = sorted(totals)
     return fit(languages, np.array([totals[x] for x in languages]).reshape(len(languages), -1))
 
@@ -140,7 +145,8 @@ def train_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of docs and lang_pred, lang_score (0 to 1) and ambiguous.
 
-    Texts that are null or hold no letter get ``und`` and the score 0.
+    Texts that are null or hold no letter get ``und`` and the score 0. Columns
+    of docs that have these names are replaced.
     """
     @F.arrow_udf("struct<lang_pred: string, lang_score: double, ambiguous: boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,4 +161,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.StructArray.from_arrays(columns, names=["lang_pred", "lang_score", "ambiguous"])
 
     found = docs.withColumn("_found", identify("text"))
-    return found.select(*[found[c] for c in docs.columns], "_found.lang_pred", "_found.lang_score", "_found.ambiguous")
+    names = ["lang_pred", "lang_score", "ambiguous"]
+    return found.select(*[found[c] for c in docs.columns if c not in names], *[f"_found.{c}" for c in names])

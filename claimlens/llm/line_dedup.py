@@ -177,15 +177,17 @@ def line_groups(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int
     return components_by_keys(keys, verify, work, "lines", may_link)
 
 
-def dedup_lines(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:
-    """docs with repeated lines removed, and ``removed_lines``, how many each row lost.
+def dedup_lines(
+    docs: DataFrame, work: Workspace, edits: int = EDITS, least: int = LEAST_BYTES, column: str = "removed_lines"
+) -> DataFrame:
+    """docs with repeated lines removed and, as ``column``, how many each row lost.
 
     Of all lines that are equal or linked by steps of at most ``edits`` edits,
     the first one stays: the one of the smallest doc_id (nulls last), then the
     earliest in its text. Rows equal in doc_id and text count as one document.
     Lines shorter than ``least`` bytes are only compared for equality, and
     stay if they are blank. Null texts stay null; a text may
-    become empty.
+    become empty. A column of docs that has the name of the new one is replaced.
     """
     groups = line_groups(docs, work, edits, least)
     row_key = F.xxhash64("doc_id", "text")
@@ -201,5 +203,5 @@ def dedup_lines(docs: DataFrame, work: Workspace, edits: int = EDITS, least: int
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_places", i))
     marked = docs.withColumn("_row_key", row_key).join(extra, "_row_key", "left")
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else marked[c] for c in docs.columns]
-    return marked.select(*columns, F.coalesce(F.size("_places"), F.lit(0)).alias("removed_lines"))
+    columns = [text.alias(c) if c == "text" else marked[c] for c in docs.columns if c != column]
+    return marked.select(*columns, F.coalesce(F.size("_places"), F.lit(0)).alias(column))

@@ -145,10 +145,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", ro
     )
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of docs and ``score``, the probability that the text is good.
+def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """All columns of docs and, as ``column``, the probability that the text is good.
 
     A null text counts as empty; texts without tokens get the score of no evidence.
+    A column of docs that has the name is replaced.
     """
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,4 +160,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 parts.append(probability(values, model.slope, model.offset))
             yield pa.array(np.concatenate(parts))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))

@@ -244,8 +244,10 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK, r
     characters are segmented in chunks. Their ids are those of the whole text;
     only where two segmentations of a unigram model tie at a border, either
     may be taken. With ``round_trip``, a column of that name tells whether the
-    ids decode to the text; they are decoded where they are made.
+    ids decode to the text; they are decoded where they are made. Columns of
+    docs that have the names of new ones are replaced.
     """
+    docs = docs.drop("ids", *([round_trip] if round_trip else []))
 
     @F.arrow_udf("struct<ids: array<int>, same: boolean>")
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -278,7 +280,9 @@ def encode(docs: DataFrame, model: bytes, work: Workspace, chunk: int = CHUNK, r
     segments = bordered.mapInArrow(_segments(model), "row_key long, chunk int, ids array<int>")
     parts = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = segments.groupBy("row_key").agg(F.flatten(parts["ids"]).alias("_ids")).withColumnRenamed("row_key", "_row_key")
-    longer = longer.join(joined, "_row_key").select(*[longer[c] for c in docs.columns], F.col("_ids").alias("ids"))
+    longer = longer.join(joined, "_row_key", "left")
+    # A piece file may turn a blank text into no pieces at all.
+    longer = longer.select(*docs.columns, F.coalesce("_ids", F.array().cast("array<int>")).alias("ids"))
     if round_trip:
         decoded = decode(longer, model, "_decoded")
         longer = decoded.select(*docs.columns, "ids", *flag(F.col("_decoded") == F.col("text")))

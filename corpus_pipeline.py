@@ -22,13 +22,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Drop the documents that are more likely bad than good."""
     labels = queries.table(spark, data_dir, "labels").where(remainder(4) != 2)
     model = quality.train_quality(queries.table(spark, data_dir, "documents"), labels)
-    return quality.score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    return quality.score_quality(docs, model, "_quality").where("_quality >= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of all near-equal lines; documents that lose their whole text go."""
-    cleaned = line_dedup.dedup_lines(docs, Workspace(spark, "lines"))
-    changed = F.col("removed_lines") > 0
+    cleaned = line_dedup.dedup_lines(docs, Workspace(spark, "lines"), column="_removed_lines")
+    changed = F.col("_removed_lines") > 0
     cleaned = cleaned.where(~(changed & (F.trim("text") == "")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))

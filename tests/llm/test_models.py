@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import language_id, quality, queries, toxicity
+from claimlens.llm import language_id, line_dedup, quality, queries, sentencepiece_codec, toxicity
+from claimlens.llm.workspace import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,28 @@ def test_folding_and_exceptions():
     assert toxicity.evidence(toxicity.fold("put it in the trash can now"), automaton) == 0
     assert toxicity.evidence(toxicity.fold("this is trash indeed"), automaton) > 0
     assert toxicity.evidence(toxicity.fold("idiot " + "word " * 500), automaton) < toxicity.evidence(toxicity.fold("idiot"), automaton)
+
+
+def test_disguised_words_are_folded():
+    # An accented letter, a Cyrillic one, a separate accent, a zero-width space and full-width letters.
+    for text in ("idíot", "idioт", "idíot", "idi​ot", "ｉｄｉｏｔ"):
+        assert toxicity.fold(text) == " idiot "
+
+
+def test_columns_with_clashing_names_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "some plain text", "mine")], "doc_id long, text string, other string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    piece_file = sentencepiece_codec.load_model(queries.tokenizer_path("piece_bpe_32k.model"))
+    named = lambda name: docs.withColumnRenamed("other", name)
+    results = {
+        "score": toxicity.score_toxicity(named("score"), toxicity.train_toxicity(docs, labels)),
+        "lang_pred": language_id.identify_languages(
+            named("lang_pred"), language_id.train_languages(docs.limit(0).withColumnRenamed("other", "lang"))
+        ),
+        "removed_lines": line_dedup.dedup_lines(named("removed_lines"), Workspace(spark, "test")),
+        "ids": sentencepiece_codec.encode(named("ids"), piece_file, Workspace(spark, "test")),
+    }
+    for name, result in results.items():
+        assert result.columns.count(name) == 1 and result.first()[name] != "mine"
+    kept = toxicity.score_toxicity(named("evidence"), toxicity.train_toxicity(docs, labels)).first()
+    assert kept.evidence == "mine"
