@@ -60,7 +60,7 @@ def test_folding_and_exceptions():
 
 def test_disguised_words_are_folded():
     # An accented letter, a Cyrillic one, a separate accent, a zero-width space and full-width letters.
-    for text in ("idíot", "idioт", "idíot", "idi​ot", "ｉｄｉｏｔ"):
+    for text in ("id\u00edot", "idio\u0442", "idi\u0301ot", "idi\u200bot", "\uff49\uff44\uff49\uff4f\uff54"):
         assert toxicity.fold(text) == " idiot "
 
 
