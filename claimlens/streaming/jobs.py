@@ -32,6 +32,8 @@ from claimlens.sources.tables import FileSystem, TableStore, digest, fingerprint
 from claimlens.streaming.overlap import OverlapState
 
 STREAM_VERSION = "4"
+# What one micro-batch reads of the files that have arrived.
+BATCH_BYTES = 1 << 30
 
 
 def stream_location(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -45,15 +47,17 @@ def stream_location(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/claimlens/streams/{job}-v{STREAM_VERSION}-{key}"
 
 
-def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over a delivery folder, or over one delivered Parquet file.
 
     A single file is addressed through a glob that matches only it, because a
-    file stream needs a folder or a pattern.
+    file stream needs a folder or a pattern. A micro-batch takes files up to
+    ``batch_bytes``, and one at least: each has fixed costs (its commit, the
+    state of every partition), which are paid per volume and not per file.
     """
     schema = spark.read.parquet(path).schema
     source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark).is_file(path) else path
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def run_to_sink(df: DataFrame, location: str) -> DataFrame:

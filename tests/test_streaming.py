@@ -70,3 +70,18 @@ def test_streams_go_on_when_files_arrive(spark, data_root):
     again = jobs.stream_score_against_baseline(spark, folder).collect()
     assert not set(screened) - set(again), "baselines stay frozen, so earlier rows keep their results"
     assert len(again) > len(screened)
+
+
+def test_a_micro_batch_takes_files_by_volume(spark, data_root):
+    landing, pieces = split_delivery(spark, f"{data_root}/sf0.001/claim_extract.parquet", 3)
+    for piece in pieces:
+        piece.coalesce(1).write.mode("append").parquet(f"{landing}/claims")
+
+    def batches(**limits) -> list[int]:
+        seen = []
+        stream = read_stream(spark, f"{landing}/claims", **limits)
+        jobs.run_batches(stream, tempfile.mkdtemp(prefix="batches-"), lambda batch, number: seen.append(batch.count()), "append")
+        return seen
+
+    whole, single = batches(), batches(batch_bytes=1)
+    assert len(whole) == 1 and len(single) == 3 and sum(single) == whole[0]
