@@ -8,8 +8,9 @@ import pytest
 
 from claimlens.operators import quality, rules, scoring
 from claimlens.operators.cleaning import clean_claims
-from claimlens.sources.raw import ingest
+from claimlens.sources.raw import conform, ingest
 from claimlens.sources.tables import TableStore
+from tests.conftest import text_delivery
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -55,3 +56,20 @@ def test_overlap_rule_is_one_window_without_self_join(frames):
     text = plan(frames["flagged"])
     assert text.count("Window [lag(") == 1
     assert "SortMergeJoin [clm_id" not in text
+
+
+def test_whole_rows_are_not_shuffled_to_find_repeats(spark, data_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    raw = store.overwrite(ingest(spark, f"{data_root}/sf0.001/claim_extract.parquet"), "raw")
+    assert "hashpartitioning(desynpuf_id" not in plan(quality.row_versions(raw))
+    repeated = store.overwrite(quality.repeated_keys(raw), "repeated")
+    assert "SortMergeJoin" not in plan(quality.accepted_claims(raw, repeated))
+
+
+def test_repeats_that_differ_only_in_where_a_value_stands_disagree(spark):
+    """Made-up rows: one claim twice alike, one whose value moved to the next column, one without a number."""
+    rows = [{"clm_id": 1, "hcpcs_cd_1": "A"}] * 2 + [{"clm_id": 2, "hcpcs_cd_1": "A"}, {"clm_id": 2, "icd9_dgns_cd_1": "A"}, {"hcpcs_cd_1": "A"}, {"clm_id": 3}]
+    raw = conform(text_delivery(spark, rows))
+    assert sorted(r.clm_id for r in quality.accepted_claims(raw).collect()) == [1, 3]
+    assert [tuple(r) for r in quality.quarantined_keys(raw).collect()] == [(2, 2, 2)]
+    assert quality.quarantined_rows(raw).count() == 2
