@@ -12,7 +12,9 @@ from claimlens.operators.quality import audit_keys
 from claimlens.plans import jobs
 from claimlens.plans.stages import warehouse
 from claimlens.schema import RAW_NAMES
+from claimlens.sources import raw
 from claimlens.sources.raw import conform
+from claimlens.sources.raw_claims import delivery_accounts
 from claimlens.sources.tables import TableStore
 
 from .conftest import text_delivery
@@ -135,3 +137,19 @@ def test_versions_follow_each_other(spark):
     compared = [c for c in RAW_NAMES if c != "bene_esrd_ind"]
     merged = merge_late_claims(accepted, late).where("clm_id <> 2").select(compared)
     assert sorted(map(str, versions.where("is_current").select(compared).collect())) == sorted(map(str, merged.collect()))
+
+
+def test_no_delivery_has_to_fit_one_task(spark):
+    rows = spark.createDataFrame([("s", "d", 1, 2.0)], "source string, delivery string, clm_id long, line_nch_pmt_amt_1 double")
+    accounts = delivery_accounts(rows, [("s", "d")])
+    assert "SortMergeJoin [source" not in accounts._jdf.queryExecution().executedPlan().toString()
+    assert [r.claims for r in accounts.collect()] == [1]
+
+
+def test_a_delivery_is_spread_without_sorting_it(spark, monkeypatch):
+    monkeypatch.setattr(raw, "SPREAD_MIN_BYTES", 0)
+    rows = spark.range(100).coalesce(1)
+    spread = raw.spread(rows)
+    assert "RoundRobinPartitioning" not in spread._jdf.queryExecution().executedPlan().toString()
+    sizes = [len(part) for part in spread.rdd.glom().collect()]
+    assert sum(sizes) == 100 and min(sizes) > 10 and spread.columns == ["id"]
