@@ -81,3 +81,10 @@ def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, monkeypatch):
     block = csv_files._Block("f.csv", 0, False)
     with pytest.raises(ValueError, match="f.csv"):
         list(block.add(csv_files.pa.array(['a,"b', "x" * 200, "y"])))
+
+
+def test_no_file_has_to_fit_one_task(spark):
+    found = spark.createDataFrame([("f", 0, 0, "a"), ("f", 0, 1, "1")], "file_name string, block long, place long, record string")
+    table = csv_files.read_table(found)
+    assert "SortMergeJoin [file_name" not in table._jdf.queryExecution().executedPlan().toString()
+    assert table.collect() == [("1",)]
