@@ -57,7 +57,7 @@ def compare_queues(scored: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) ->
     """Per batch: claims, its own cutoff, its queue (priority), those in the queue in use (priority_full), and in both."""
     cuts = grouped_percentiles(scored, _BY, F.col("anomaly_score"), {"p_cut": config.priority_quantile})
     queued, in_queue = F.col("anomaly_score") >= F.col("p_cut"), F.coalesce("in_queue", F.lit(False))
-    return scored.join(cuts, _BY).groupBy(*_BY).agg(
+    return scored.join(F.broadcast(cuts), _BY).groupBy(*_BY).agg(
         F.count("*").alias("claims"),
         F.max("p_cut").alias("p_cut"),
         F.count_if(queued).alias("priority"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from claimlens.operators import scoring, what_if
 from claimlens.plans import jobs
 from claimlens.plans.reference_sql import ACCEPTED_CTES, stages_ctes
 
@@ -29,3 +30,11 @@ def test_each_month_equals_a_run_of_its_own(spark, data_root, folder):
         row = found[month]
         assert (row.claims, row.p_cut) == (claims, pytest.approx(cut, rel=1e-9))
         assert [row.priority, row.priority_full, row.priority_both] == queue
+
+
+def test_no_batch_has_to_fit_one_task(spark):
+    """A few batches share all claims, so a join by batch must not shuffle them."""
+    scored = spark.createDataFrame([("a", 0.5, True)], "batch string, anomaly_score double, in_queue boolean")
+    for joined in (scoring.with_bounds(scored, ["anomaly_score"], ["batch"]), what_if.compare_queues(scored)):
+        text = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [batch" in text and "SortMergeJoin [batch" not in text
