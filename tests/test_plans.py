@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
 
 from claimlens.operators import quality, rules, scoring
 from claimlens.operators.cleaning import clean_claims
+from claimlens.plans.stages import open_run
 from claimlens.sources.raw import conform, ingest
 from claimlens.sources.tables import TableStore
 from tests.conftest import text_delivery
@@ -73,3 +75,26 @@ def test_repeats_that_differ_only_in_where_a_value_stands_disagree(spark):
     assert sorted(r.clm_id for r in quality.accepted_claims(raw).collect()) == [1, 3]
     assert [tuple(r) for r in quality.quarantined_keys(raw).collect()] == [(2, 2, 2)]
     assert quality.quarantined_rows(raw).count() == 2
+
+
+@pytest.fixture
+def outgrown(spark):
+    """Every table is past Spark's own limit for a join without a shuffle."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffled_by(df) -> list[str]:
+    return re.findall(r"hashpartitioning\((.*)", plan(df))
+
+
+def test_claims_are_flagged_where_they_are(spark, data_root, outgrown):
+    run = open_run(spark, f"{data_root}/sf0.001/claim_extract.parquet", TableStore(spark, tempfile.mkdtemp(prefix="plans-")))
+    flagged = run._flag()
+    assert not any("prf_physn_npi_1" in keys or "bene_id" in keys for keys in shuffled_by(flagged))
+    assert run.store.parts("claims_clean") == []
+    assert run.clean.count() == run.flagged.count()
+    assert run.store.parts("claims_clean") == run.store.parts("claims_flagged")
+    assert run.store.read("claims_clean").columns == run.clean.columns
