@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.schema import RAW_NAMES
+from claimlens.sources.tables import lookup
 
 
 def latest_late_versions(late: DataFrame) -> DataFrame:
@@ -24,27 +25,29 @@ def latest_late_versions(late: DataFrame) -> DataFrame:
     return at_latest.join(versions, "clm_id")
 
 
-def late_conflicts(late: DataFrame) -> DataFrame:
-    """Late clm_ids whose rows at the latest receipt disagree: they get no merged row."""
+def late_conflicts(late: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Late clm_ids whose rows at the latest receipt disagree: they get no merged row.
+
+    Here and in the merge, ``versions`` is :func:`latest_late_versions` of ``late`` when the caller has it stored.
+    """
+    versions = versions if versions is not None else latest_late_versions(late)
     return (
-        latest_late_versions(late)
-        .where(F.col("versions") > 1)
+        versions.where(F.col("versions") > 1)
         .groupBy("clm_id")
         .agg(F.max("received_ts").alias("received_ts"), F.max("versions").cast(T.LongType()).alias("versions"))
     )
 
 
-def merge_late_claims(accepted: DataFrame, late: DataFrame) -> DataFrame:
+def merge_late_claims(accepted: DataFrame, late: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Accepted claims with a late delivery upserted: per claim the latest received row wins.
 
     A late winner also replaces an extract key conflict; a late key whose
     latest rows disagree gets no row. Untouched claims keep their row with a
     null received_ts. Applying the same delivery again gives the same rows.
     """
-    versions = latest_late_versions(late)
+    versions = versions if versions is not None else latest_late_versions(late)
     winners = versions.where(F.col("versions") == 1).select(*RAW_NAMES, "received_ts")
-    late_keys = versions.select("clm_id").distinct()
-    kept = accepted.join(late_keys, "clm_id", "left_anti").select(
+    kept = accepted.join(lookup(versions.select("clm_id")), "clm_id", "left_anti").select(
         *RAW_NAMES, F.lit(None).cast(T.TimestampType()).alias("received_ts")
     )
     return kept.unionByName(winners)

@@ -56,8 +56,9 @@ class LateMerge:
     @cached_property
     def merged(self) -> DataFrame:
         """One row per clm_id after the upsert, with received_ts (null for extract rows)."""
-        self.store.derive("late_quarantine", self.source, lambda: late_ops.late_conflicts(self.late))
-        build = lambda: late_ops.merge_late_claims(self.base.accepted, self.late)
+        latest = self.store.derive("late_versions", self.source, lambda: late_ops.latest_late_versions(self.late))
+        self.store.derive("late_quarantine", self.source, lambda: late_ops.late_conflicts(self.late, latest))
+        build = lambda: late_ops.merge_late_claims(self.base.accepted, self.late, latest)
         return self.store.derive("claims_merged", self.source, build)
 
     @cached_property

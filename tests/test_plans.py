@@ -7,10 +7,10 @@ import tempfile
 
 import pytest
 
-from claimlens.operators import quality, rules, scoring
+from claimlens.operators import late, quality, rules, scoring
 from claimlens.operators.cleaning import clean_claims
 from claimlens.plans.stages import open_run
-from claimlens.sources.raw import conform, ingest
+from claimlens.sources.raw import conform, ingest, ingest_late
 from claimlens.sources.tables import TableStore
 from tests.conftest import text_delivery
 
@@ -98,3 +98,13 @@ def test_claims_are_flagged_where_they_are(spark, data_root, outgrown):
     assert run.clean.count() == run.flagged.count()
     assert run.store.parts("claims_clean") == run.store.parts("claims_flagged")
     assert run.store.read("claims_clean").columns == run.clean.columns
+
+
+def test_merge_leaves_accepted_claims_where_they_are(spark, data_root, outgrown):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    accepted = store.overwrite(quality.accepted_claims(ingest(spark, f"{data_root}/sf0.001/claim_extract.parquet")), "accepted")
+    rows = ingest_late(spark, f"{data_root}/sf0.001/claim_extract_late.parquet")
+    versions = store.overwrite(late.latest_late_versions(rows), "versions")
+    merged = late.merge_late_claims(accepted, rows, versions)
+    assert shuffled_by(merged) == []
+    assert sorted(merged.collect(), key=str) == sorted(late.merge_late_claims(accepted, rows).collect(), key=str)
