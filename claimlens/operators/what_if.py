@@ -19,12 +19,28 @@ from claimlens.schema import RULE_NAMES
 _BY = ["batch"]
 
 
-def flag_months(accepted: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Accepted claims cleaned and flagged month by month; ``batch`` is the first day of service's month, or '' if unknown."""
+def monthly_features(accepted: DataFrame) -> DataFrame:
+    """The features of accepted claims with ``batch``, the first day of service's month, or '' if unknown."""
     features = claim_features(accepted)
     month = F.date_format(F.trunc("clm_from_dt", "month"), "yyyy-MM-dd")
-    features = features.withColumn("batch", F.coalesce(month, F.lit("")))
-    return rules.with_rules(attach_baseline(features, provider_baseline(features, _BY), _BY), config, _BY)
+    return features.withColumn("batch", F.coalesce(month, F.lit("")))
+
+
+def overlaps_in_months(accepted: DataFrame) -> DataFrame:
+    """The periods whose claims overlap an earlier one of their month."""
+    return rules.overlap_periods(monthly_features(accepted), _BY)
+
+
+def flag_months(accepted: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, periods: DataFrame | None = None) -> DataFrame:
+    """Accepted claims cleaned and flagged month by month, with the columns that :func:`score_months` reads.
+
+    ``periods`` is :func:`overlaps_in_months` when the caller has it stored.
+    """
+    features = monthly_features(accepted)
+    cleaned = attach_baseline(features, provider_baseline(features, _BY), _BY)
+    flagged = rules.with_rules(cleaned, config, _BY, periods)
+    scored_by = ["prf_physn_npi_1", "hcpcs_cd_1", "line_nch_pmt_amt_1", "provider_median", "provider_p95"]
+    return flagged.select(*_BY, "clm_id", *scored_by, *RULE_NAMES, "rule_count")
 
 
 def score_months(flagged: DataFrame, queue: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

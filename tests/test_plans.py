@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from claimlens.operators import late, quality, rules, scoring
+from claimlens.operators import late, quality, rules, scoring, what_if
 from claimlens.operators.cleaning import clean_claims
 from claimlens.plans.stages import open_run
 from claimlens.sources.raw import conform, ingest, ingest_late
@@ -108,3 +108,13 @@ def test_merge_leaves_accepted_claims_where_they_are(spark, data_root, outgrown)
     merged = late.merge_late_claims(accepted, rows, versions)
     assert shuffled_by(merged) == []
     assert sorted(merged.collect(), key=str) == sorted(late.merge_late_claims(accepted, rows).collect(), key=str)
+
+
+def test_months_are_flagged_without_columns_that_no_score_reads(spark, data_root, outgrown):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    accepted = store.overwrite(quality.accepted_claims(ingest(spark, f"{data_root}/sf0.001/claim_extract.parquet")), "accepted")
+    periods = store.overwrite(what_if.overlaps_in_months(accepted), "periods")
+    flagged = what_if.flag_months(accepted, periods=periods)
+    assert not any("bene_id" in keys for keys in shuffled_by(flagged))
+    assert "sp_state_code" not in plan(flagged)
+    assert sorted(flagged.collect(), key=str) == sorted(what_if.flag_months(accepted).collect(), key=str)
