@@ -26,7 +26,7 @@ from claimlens.functions.features import coverage_months, patient_liability
 from claimlens.operators import rules
 from claimlens.operators.scoring import residual_ratio
 from claimlens.plans.stages import EXTRACT, LATE, extract_run, table_path
-from claimlens.session import work_root
+from claimlens.session import small_functions, work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore, digest, fingerprint
 from claimlens.streaming.overlap import OverlapState
@@ -81,13 +81,14 @@ def run_to_sink(df: DataFrame, location: str) -> DataFrame:
 
 def run_batches(df: DataFrame, location: str, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
     """Run a stream with a per-batch handler until the arrived input is consumed."""
-    query = (
+    writer = (
         df.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{location}/checkpoint")
         .outputMode(mode)
         .trigger(availableNow=True)
-        .start()
     )
+    with small_functions(df.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimlens.sources import raw as raw_source
 from claimlens.streaming import jobs
@@ -85,3 +87,23 @@ def test_a_micro_batch_takes_files_by_volume(spark, data_root):
 
     whole, single = batches(), batches(batch_bytes=1)
     assert len(whole) == 1 and len(single) == 3 and sum(single) == whole[0]
+
+
+def test_loads_run_as_functions_that_the_jvm_compiles(spark, data_root, monkeypatch):
+    limits = []
+    key = "spark.sql.codegen.hugeMethodLimit"
+
+    def watch(writer, name):
+        run = getattr(writer, name)
+
+        def watched(self, *args, **kwargs):
+            limits.append(self._spark.conf.get(key))
+            return run(self, *args, **kwargs)
+
+        monkeypatch.setattr(writer, name, watched)
+
+    watch(DataStreamWriter, "start")
+    watch(DataFrameWriter, "parquet")
+    source, before = f"{data_root}/sf0.001/claim_extract.parquet", spark.conf.get(key)
+    restartable_load(spark, source, tempfile.mkdtemp(prefix="warehouse-"))
+    assert limits == ["8000", "8000"] and spark.conf.get(key) == before
