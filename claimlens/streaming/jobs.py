@@ -67,14 +67,15 @@ def run_to_sink(df: DataFrame, location: str) -> DataFrame:
     sees only committed files and a restarted stream never appends twice.
     """
     spark = df.sparkSession
-    query = (
+    writer = (
         df.writeStream.format("parquet")
         .option("checkpointLocation", f"{location}/checkpoint")
         .option("path", f"{location}/sink")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with small_functions(spark):
+        query = writer.start()
     query.awaitTermination()
     return spark.read.schema(df.schema).parquet(f"{location}/sink")
 

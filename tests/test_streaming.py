@@ -107,3 +107,5 @@ def test_loads_run_as_functions_that_the_jvm_compiles(spark, data_root, monkeypa
     source, before = f"{data_root}/sf0.001/claim_extract.parquet", spark.conf.get(key)
     restartable_load(spark, source, tempfile.mkdtemp(prefix="warehouse-"))
     assert limits == ["8000", "8000"] and spark.conf.get(key) == before
+    run_to_sink(raw_source.conform(read_stream(spark, source)), tempfile.mkdtemp(prefix="sink-"))
+    assert limits == ["8000"] * 3 and spark.conf.get(key) == before
