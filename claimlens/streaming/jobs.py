@@ -17,6 +17,7 @@ grouped pass.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from claimlens.functions.features import coverage_months, patient_liability
 from claimlens.operators import rules
 from claimlens.operators.scoring import residual_ratio
 from claimlens.plans.stages import EXTRACT, LATE, extract_run, table_path
-from claimlens.session import small_functions, work_root
+from claimlens.session import bounded_state, small_functions, work_root
 from claimlens.sources import raw as raw_source
 from claimlens.sources.tables import FileSystem, TableStore, digest, fingerprint
 from claimlens.streaming.overlap import OverlapState
@@ -60,11 +61,12 @@ def read_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
-def run_to_sink(df: DataFrame, location: str) -> DataFrame:
+def run_to_sink(df: DataFrame, location: str, stateful: bool = False) -> DataFrame:
     """Append a stream to a Parquet sink until the arrived input is consumed; read the sink.
 
     The file sink commits each micro-batch in its metadata log, so a reader
     sees only committed files and a restarted stream never appends twice.
+    ``stateful`` says that the stream remembers rows from batch to batch.
     """
     spark = df.sparkSession
     writer = (
@@ -74,21 +76,24 @@ def run_to_sink(df: DataFrame, location: str) -> DataFrame:
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    with small_functions(spark):
+    with small_functions(spark), bounded_state(spark) if stateful else nullcontext():
         query = writer.start()
     query.awaitTermination()
     return spark.read.schema(df.schema).parquet(f"{location}/sink")
 
 
-def run_batches(df: DataFrame, location: str, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
-    """Run a stream with a per-batch handler until the arrived input is consumed."""
+def run_batches(
+    df: DataFrame, location: str, handle: Callable[[DataFrame, int], None], mode: str = "update", stateful: bool = False
+) -> None:
+    """Run a stream with a per-batch handler until the arrived input is consumed; for stateful see :func:`run_to_sink`."""
+    spark = df.sparkSession
     writer = (
         df.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{location}/checkpoint")
         .outputMode(mode)
         .trigger(availableNow=True)
     )
-    with small_functions(df.sparkSession):
+    with small_functions(spark), bounded_state(spark) if stateful else nullcontext():
         query = writer.start()
     query.awaitTermination()
 
@@ -254,7 +259,7 @@ def stream_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     store = TableStore(spark, location)
-    run_batches(totals, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id))
+    run_batches(totals, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id), stateful=True)
     return latest_per_key(read_log(store, "updates", PROVIDER_TOTALS), ["prf_physn_npi_1"])
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimlens import session
 from claimlens.sources import raw as raw_source
 from claimlens.streaming import jobs
 from claimlens.streaming.jobs import read_stream, restartable_load, run_to_sink
@@ -109,3 +112,19 @@ def test_loads_run_as_functions_that_the_jvm_compiles(spark, data_root, monkeypa
     assert limits == ["8000", "8000"] and spark.conf.get(key) == before
     run_to_sink(raw_source.conform(read_stream(spark, source)), tempfile.mkdtemp(prefix="sink-"))
     assert limits == ["8000"] * 3 and spark.conf.get(key) == before
+
+
+@pytest.mark.parametrize(
+    "job, name, source",
+    [
+        (jobs.stream_provider_totals, "provider_totals", "claim_extract.parquet"),
+    ],
+)
+def test_state_is_dealt_over_a_bounded_number_of_partitions(spark, data_root, monkeypatch, tmp_path, job, name, source):
+    monkeypatch.setattr(session, "STATE_PARTITIONS", 3)
+    spark.read.parquet(f"{data_root}/sf0.001/{source}").limit(20).write.parquet(f"{tmp_path}/{source}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert job(spark, str(tmp_path)).count() > 0
+    location = jobs.stream_location(spark, name, f"{tmp_path}/{source}")
+    assert len([x for x in os.listdir(f"{location}/checkpoint/state/0") if x.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
