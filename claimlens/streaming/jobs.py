@@ -293,7 +293,7 @@ def stream_received_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(day.alias("received_day"), "clm_id", "rows", "paid_total")
     )
     store = TableStore(spark, location)
-    run_batches(per_claim, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id))
+    run_batches(per_claim, location, lambda batch, batch_id: write_batch(batch, store, "updates", batch_id), stateful=True)
     current = latest_per_key(read_log(store, "updates", DAILY_CLAIMS), ["received_day", "clm_id"])
     return current.groupBy("received_day").agg(
         F.sum("rows").cast(T.LongType()).alias("rows"),
