@@ -229,7 +229,7 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving = read_stream(spark, path)
     distinct = arriving.dropDuplicates(arriving.columns)
     conformed = raw_source.conform(distinct, keep=("source_batch", "received_ts"))
-    return run_to_sink(conformed, stream_location(spark, "dedup", path))
+    return run_to_sink(conformed, stream_location(spark, "dedup", path), stateful=True)
 
 
 # Stateful aggregation ---------------------------------------------------------

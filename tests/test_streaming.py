@@ -119,6 +119,7 @@ def test_loads_run_as_functions_that_the_jvm_compiles(spark, data_root, monkeypa
     [
         (jobs.stream_provider_totals, "provider_totals", "claim_extract.parquet"),
         (jobs.stream_received_daily, "received_daily", "claim_extract_late.parquet"),
+        (jobs.stream_dedup_deliveries, "dedup", "claim_extract_late.parquet"),
     ],
 )
 def test_state_is_dealt_over_a_bounded_number_of_partitions(spark, data_root, monkeypatch, tmp_path, job, name, source):
