@@ -102,16 +102,21 @@ def hinge_descent(
 
 
 def fit(numbers: np.ndarray, counts: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit on four fifths of the texts and calibrate on the rest."""
+    """Fit on four fifths of the texts and calibrate on the rest.
+
+    The features of a text are distinct. They are walked text by text, so that
+    no array as long as all features is made beside those of the linear model.
+    """
     size = 1 << FEATURE_BITS
     limits = np.concatenate([[0], np.cumsum(counts)])
     test = np.arange(len(good)) % 5 == 0
     if len(np.unique(good[~test])) < 2:
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.ones(size, np.float32), np.zeros(size, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
-    owner = np.repeat(np.arange(len(good)), counts)
-    held = lambda wanted: np.bincount(numbers[(wanted & ~test)[owner]], minlength=size) + 1.0
-    pros, cons = held(good > 0), held(good == 0)
+    held = np.ones((2, size))
+    for i in np.flatnonzero(~test):
+        held[int(good[i] > 0), numbers[limits[i] : limits[i + 1]]] += 1
+    cons, pros = held
     ratios = np.log(pros / pros.sum()) - np.log(cons / cons.sum())
     rows = []
     for i in np.flatnonzero(~test):
@@ -120,7 +125,8 @@ def fit(numbers: np.ndarray, counts: np.ndarray, good: np.ndarray) -> QualityMod
         rows.append((own, ratios[own] / max(length, 1e-6)))
     weights, bias = hinge_descent(rows, np.where(good[~test] > 0, 1.0, -1.0), size)
     model = QualityModel(ratios.astype(np.float32), (weights * ratios).astype(np.float32), bias)
-    model.slope, model.offset = fit_logistic(model.values(numbers, counts)[test], good[test].astype(float))
+    values = model.values(numbers[np.repeat(test, counts)], counts[test])
+    model.slope, model.offset = fit_logistic(values, good[test].astype(float))
     return model
 
 
@@ -136,10 +142,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", ro
     """Fit on at most ``rows`` of the labelled documents (label 1 for good texts, 0 for bad ones)."""
     sample = labelled_sample(docs, labels, label, rows)
     found = sample.mapInArrow(_sample_features, "doc_id long, label int, numbers array<int>").toArrow()
-    found = found.sort_by("doc_id").combine_chunks()
+    found = found.sort_by("doc_id")
     lists = found["numbers"].combine_chunks()
     return fit(
-        lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
+        lists.flatten().to_numpy(zero_copy_only=False),
         lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
         found["label"].to_numpy(),
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +84,16 @@ def test_columns_with_clashing_names_are_replaced(spark):
         assert result.columns.count(name) == 1 and result.first()[name] != "mine"
     kept = toxicity.score_toxicity(named("evidence"), toxicity.train_toxicity(docs, labels)).first()
     assert kept.evidence == "mine"
+
+
+def test_fitting_quality_takes_little_more_memory_than_its_features():
+    draw = np.random.default_rng(3)
+    numbers = np.concatenate([draw.choice(1 << quality.FEATURE_BITS, 5000, replace=False) for _ in range(400)])
+    counts, good = np.full(400, 5000), np.arange(400) // 7 % 2
+    tracemalloc.start()
+    model = quality.fit(numbers, counts, good)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * len(numbers)
+    train = np.arange(400) % 5 > 0
+    assert ((model.values(numbers, counts) > 0) == good)[train].all()
